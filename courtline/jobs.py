@@ -10,14 +10,25 @@ checkpoint folder) and return the table read back.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans import cleaning, statistics
+from courtline.operators import quality
+from courtline.operators.sampling import exact_split, sample_rows
+from courtline.plans import cleaning, exploration, statistics
+from courtline.plans import match_info as info
 from courtline.plans.match_table import match_features
 from courtline.plans.net import net_missing_side as _net_missing_side
 from courtline.plans.net import net_points as _net_points
-from courtline.sources import readers
+from courtline.session import output_path
+from courtline.sources import readers, sinks
+
+SPLIT_SEED = "10000"
+TRAIN_FRACTION = 0.8
+AUDIT_SIZE = 10
 
 
 def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +171,144 @@ def match_table_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table with null for 0/0 break-point shares on one scale."""
     return match_features(points_table(spark, data_dir), net_stats_table(spark, data_dir),
                           mode="corrected")
+
+
+def output_for(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Output folder of job ``name`` for the input tables in ``data_dir``."""
+    tag = hashlib.md5(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    base = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return output_path(spark, f"{name}/{base}-{tag}")
+
+
+# Loading ---------------------------------------------------------------------
+
+def points_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed point rows; invalid rows go to a quarantine with a reason.
+
+    The quarantine is written next to the job's output so a rerun replaces it.
+    """
+    result = readers.points_load(spark, readers.table_path(data_dir, "points"))
+    sinks.save_table(result.quarantine, output_for(spark, "points_quarantine", data_dir))
+    return result.valid
+
+
+def net_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the net table, typed as declared."""
+    return readers.net_stats_load(spark, readers.table_path(data_dir, "net_stats")).distinct
+
+
+def match_info_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the match descriptions into a keyed table; the latest load wins."""
+    target = output_for(spark, "match_info_current", data_dir)
+    return sinks.merge_versioned(spark, match_info_table(spark, data_dir), target,
+                                 info.merge_current)
+
+
+def clean_points_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed points of clean matches partitioned by year and read them back."""
+    target = output_for(spark, "clean_points_snapshot", data_dir)
+    cols = ["match_id", "point_seq", "Svr", "PtWinner", "PtsAfter", "TB", "X1stIn", "X2ndIn",
+            "isAce", "isDouble", "isUnret", "isRallyWinner", "isForced", "isUnforced", "Notes",
+            "year"]
+    snapshot = cleaning.clean_points(points_table(spark, data_dir)).select(*cols)
+    sinks.save_table(snapshot, target, partition_by=["year"], mode="overwrite")
+    return sinks.load_table(spark, target).select(*cols)
+
+
+# Quality ---------------------------------------------------------------------
+
+def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per column of the raw point log."""
+    return quality.missing_by_column(points_table(spark, data_dir))
+
+
+def raw_missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing cells over all columns of the raw point log."""
+    return quality.missing_fraction(points_table(spark, data_dir))
+
+
+def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows of the raw net table."""
+    return quality.duplicate_check(net_stats_table(spark, data_dir))
+
+
+def match_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the match table, then write its quality report beside it."""
+    base = output_for(spark, "match_table", data_dir)
+    sinks.save_table(match_table_build(spark, data_dir), base + "/table")
+    table = sinks.load_table(spark, base + "/table")
+    repeated = quality.duplicate_check(table).first()["n_repeated"]
+    report = quality.missing_by_column(table).withColumn(
+        "duplicate_rows", F.lit(repeated).cast("long"))
+    sinks.save_table(report, base + "/quality")
+    return sinks.load_table(spark, base + "/quality")
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten match ids of the match table for a manual check."""
+    return sample_rows(match_table_build(spark, data_dir), "match_id", AUDIT_SIZE, SPLIT_SEED)
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 80/20 split of the clean matches."""
+    ids = match_table_build(spark, data_dir).select("match_id")
+    return exact_split(ids, "match_id", TRAIN_FRACTION, SPLIT_SEED)
+
+
+# Exploration -----------------------------------------------------------------
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.player_outcomes(match_table_build(spark, data_dir))
+
+
+def player_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two rows per clean match, one per player, with W or L."""
+    return _outcomes(spark, data_dir)
+
+
+def sorted_player_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player rows written in match order, loser before winner."""
+    target = output_for(spark, "sorted_player_outcomes", data_dir)
+    sinks.write_ordered(_outcomes(spark, data_dir), target, ["match_id", "WL"])
+    return sinks.load_table(spark, target).select("match_id", "WL").orderBy("match_id", "WL")
+
+
+def winner_loser_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location and spread of each statistic for winners and losers."""
+    return exploration.outcome_distributions(_outcomes(spark, data_dir))
+
+
+def outcome_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each statistic for winners and losers."""
+    return exploration.outcome_quartiles_approx(_outcomes(spark, data_dir))
+
+
+def outcome_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of each statistic for winners and losers on shared edges."""
+    return exploration.outcome_histograms(_outcomes(spark, data_dir))
+
+
+def yearly_stat_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each statistic per year and outcome."""
+    return exploration.yearly_stat_means(_outcomes(spark, data_dir))
+
+
+def winner_loser_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners' mean minus losers' mean per statistic."""
+    return exploration.winner_loser_mean_gap(_outcomes(spark, data_dir))
+
+
+def _info_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return info.current_match_info(match_info_table(spark, data_dir))
+
+
+def surface_outcome_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each statistic per surface and outcome."""
+    return info.surface_outcome_means(match_table_build(spark, data_dir),
+                                      _info_current(spark, data_dir))
+
+
+def player_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, wins and mean serve statistics per player."""
+    return info.player_career_stats(match_table_build(spark, data_dir),
+                                    _info_current(spark, data_dir))

@@ -1,0 +1,67 @@
+"""Column selection and renaming by name patterns, and key-based joins.
+
+Selections work on the schema only (no job runs); joins are plain DataFrame
+joins so that Catalyst chooses broadcast or sort-merge from sizes.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def select_matching(df: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = (),
+                    keep: Sequence[str] = (), ignore_case: bool = True) -> DataFrame:
+    """Columns in ``keep`` plus those whose name contains one of ``include``
+    (all columns when ``include`` is empty) and none of ``exclude``.
+    """
+    def has(name: str, parts: Sequence[str]) -> bool:
+        if ignore_case:
+            return any(p.lower() in name.lower() for p in parts)
+        return any(p in name for p in parts)
+
+    chosen = [c for c in df.columns
+              if c in keep or ((not include or has(c, include)) and not has(c, exclude))]
+    return df.select(*chosen)
+
+
+def rename_matching(df: DataFrame, pattern: str, to: str) -> DataFrame:
+    """Rewrite every column name with a regular expression substitution."""
+    return df.toDF(*[re.sub(pattern, to, c) for c in df.columns])
+
+
+def exclude_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``keys`` (a left-anti join).
+
+    Unlike ``NOT IN``, a null key in ``keys`` does not empty the result.
+    """
+    return df.join(keys, on, "left_anti")
+
+
+def join_all(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
+    """Inner equi-join of several frames on the same key."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.join(frame, on, "inner")
+    return out
+
+
+def complete_sides(df: DataFrame, key: str, side: str, fill: dict,
+                   sides: Sequence[int] = (1, 2)) -> DataFrame:
+    """Add a row for every side missing from a key, with ``fill`` values.
+
+    Existing rows are untouched; only added rows get the fill values.
+    """
+    grid = df.select(key).distinct().select(
+        key, F.explode(F.array(*[F.lit(s) for s in sides])).alias(side))
+    present = df.select(key, side).distinct().withColumn("_present", F.lit(True))
+    missing = grid.join(present, [key, side], "left").where(F.col("_present").isNull())
+    added = missing.select(
+        key, side, *[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in fill.items()])
+    for c in df.columns:
+        if c not in added.columns:
+            added = added.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
+    return df.unionByName(added.select(*df.columns))

@@ -1,0 +1,23 @@
+"""Per-group windows: last row of a group and the group's size on each row."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def last_per_group(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the highest ``order`` in each group.
+
+    Spark inserts a partial group limit before the shuffle, so only one
+    candidate per group and map task is exchanged.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def with_group_size(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
+    """Add the number of rows of each row's group."""
+    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))

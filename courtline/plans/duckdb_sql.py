@@ -349,3 +349,160 @@ JOIN """ + _sub(FORCED_POINTS_SQL) + """ fp USING (match_id)
 JOIN """ + _sub(UNRETURNABLE_SERVES_SQL) + """ ur USING (match_id)
 JOIN """ + _sub(MATCH_WINNER_SQL) + """ mw USING (match_id)
 """
+
+
+# Exploration: one row per match and player, 2015-2020 by the first
+# four-digit run of the id.
+_STEMS = ["points", "pointsPt", "firstSvPct", "fstSvWon", "retFstWon", "sndSvWon", "retSndWon",
+          "aces", "df", "win", "UE", "WUEratio", "bkPtFc", "bkPtsSave", "bkSavePct", "bkPtsWon",
+          "net_pts", "netPts_won", "net_ptsPct", "forcedPointsWon", "unRetSvr"]
+
+
+def _side_select(side: int) -> str:
+    cols = ", ".join(f"{s}{side} AS {s}" for s in _STEMS)
+    wl = f"CASE WHEN winner = {side} THEN 'W' ELSE 'L' END"
+    return f"SELECT match_id, {wl} AS WL, winner, {cols}, {side} AS side FROM mt"
+
+
+PLAYER_SIDES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT * FROM (" + _side_select(1)
+                    + " UNION ALL " + _side_select(2) + ") "
+                    "WHERE regexp_extract(match_id, '[0-9]{4}') "
+                    "IN ('2015', '2016', '2017', '2018', '2019', '2020')")
+
+PLAYER_OUTCOMES_SQL = ("SELECT match_id, WL, winner, " + ", ".join(_STEMS)
+                       + " FROM (" + PLAYER_SIDES_SQL + ")")
+
+_STACKED = ("SELECT match_id, WL, metric, CAST(value AS DOUBLE) AS value FROM (UNPIVOT (SELECT match_id, WL, "
+            + ", ".join(f"CAST({s} AS DOUBLE) AS {s}" for s in _STEMS)
+            + " FROM (" + PLAYER_OUTCOMES_SQL + ")) ON " + ", ".join(_STEMS)
+            + " INTO NAME metric VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)")
+
+WINNER_LOSER_DISTRIBUTIONS_SQL = """
+SELECT metric, WL, count(value) AS n, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS sd, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM (""" + _STACKED + """) GROUP BY metric, WL
+"""
+
+YEARLY_STAT_MEANS_SQL = """
+SELECT substr(match_id, 1, 4) AS year, metric, WL, count(value) AS n, avg(value) AS mean
+FROM (""" + _STACKED + """) GROUP BY 1, 2, 3
+"""
+
+WINNER_LOSER_MEAN_GAP_SQL = """
+SELECT metric, count(*) FILTER (WHERE WL = 'W') AS n_w, count(*) FILTER (WHERE WL = 'L') AS n_l,
+       avg(value) FILTER (WHERE WL = 'W') AS mean_w, avg(value) FILTER (WHERE WL = 'L') AS mean_l,
+       avg(value) FILTER (WHERE WL = 'W') - avg(value) FILTER (WHERE WL = 'L') AS gap
+FROM (""" + _STACKED + """) GROUP BY metric
+"""
+
+# Histograms: bin edges lo + (b - 1) * w with w = (max - min) / 20.
+OUTCOME_HISTOGRAMS_SQL = """
+WITH s AS (""" + _STACKED + """),
+r AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM s GROUP BY metric),
+b AS (
+    SELECT s.metric, s.WL, s.value, r.lo, r.hi, (r.hi - r.lo) / 20 AS w,
+           CASE WHEN r.hi = r.lo THEN 1
+                ELSE (SELECT max(k) FROM range(1, 21) t(k)
+                      WHERE s.value >= r.lo + (k - 1) * ((r.hi - r.lo) / 20)) END AS bin
+    FROM s JOIN r USING (metric)
+)
+SELECT metric, WL, CAST(bin AS INTEGER) AS bin,
+       CASE WHEN hi = lo OR bin = 1 THEN lo ELSE lo + (bin - 1) * w END AS lo,
+       CASE WHEN hi = lo OR bin = 20 THEN hi ELSE lo + bin * w END AS hi,
+       count(*) AS n
+FROM b GROUP BY metric, WL, bin, lo, hi, w
+"""
+
+MISSING_BY_COLUMN_SQL = """
+SELECT column_name AS "column", n_missing, n_rows FROM (
+  SELECT * FROM (SELECT count(*) AS n_rows,
+    count(*) FILTER (WHERE match_id IS NULL) AS match_id,
+    count(*) FILTER (WHERE point_seq IS NULL) AS point_seq,
+    count(*) FILTER (WHERE Pt IS NULL) AS Pt,
+    count(*) FILTER (WHERE Set1 IS NULL) AS Set1,
+    count(*) FILTER (WHERE Set2 IS NULL) AS Set2,
+    count(*) FILTER (WHERE Gm1 IS NULL) AS Gm1,
+    count(*) FILTER (WHERE Gm2 IS NULL) AS Gm2,
+    count(*) FILTER (WHERE TB IS NULL) AS TB,
+    count(*) FILTER (WHERE Svr IS NULL) AS Svr,
+    count(*) FILTER (WHERE first_serve IS NULL) AS first_serve,
+    count(*) FILTER (WHERE second_serve IS NULL) AS second_serve,
+    count(*) FILTER (WHERE X1stIn IS NULL) AS X1stIn,
+    count(*) FILTER (WHERE X2ndIn IS NULL) AS X2ndIn,
+    count(*) FILTER (WHERE isAce IS NULL) AS isAce,
+    count(*) FILTER (WHERE isUnret IS NULL) AS isUnret,
+    count(*) FILTER (WHERE isRallyWinner IS NULL) AS isRallyWinner,
+    count(*) FILTER (WHERE isForced IS NULL) AS isForced,
+    count(*) FILTER (WHERE isUnforced IS NULL) AS isUnforced,
+    count(*) FILTER (WHERE isDouble IS NULL) AS isDouble,
+    count(*) FILTER (WHERE rallyCount IS NULL) AS rallyCount,
+    count(*) FILTER (WHERE PtWinner IS NULL) AS PtWinner,
+    count(*) FILTER (WHERE PtsAfter IS NULL) AS PtsAfter,
+    count(*) FILTER (WHERE Notes IS NULL) AS Notes,
+    count(*) FILTER (WHERE ingested_at IS NULL) AS ingested_at
+  FROM points)
+  UNPIVOT (n_missing FOR column_name IN (match_id, point_seq, Pt, Set1, Set2, Gm1, Gm2, TB, Svr,
+    first_serve, second_serve, X1stIn, X2ndIn, isAce, isUnret, isRallyWinner, isForced,
+    isUnforced, isDouble, rallyCount, PtWinner, PtsAfter, Notes, ingested_at))
+)
+"""
+
+RAW_MISSING_SHARE_SQL = """
+SELECT max(n_rows) AS n_rows, CAST(count(*) AS BIGINT) AS n_columns,
+       CAST(sum(n_missing) AS BIGINT) AS n_missing,
+       sum(n_missing) / (max(n_rows) * count(*)) AS missing_share
+FROM (""" + MISSING_BY_COLUMN_SQL + """)
+"""
+
+DUPLICATE_CHECK_SQL = """
+WITH t AS (SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM net_stats)) AS n_distinct
+           FROM net_stats)
+SELECT n_rows, n_distinct, n_rows - n_distinct AS n_repeated, n_rows > n_distinct AS has_duplicates
+FROM t
+"""
+
+NET_STATS_LOAD_SQL = """
+SELECT match_id, player, "row", net_pts, pts_won, ingested_at
+FROM (SELECT DISTINCT * FROM net_stats)
+"""
+
+POINTS_LOAD_SQL = """
+SELECT match_id, point_seq, Svr, PtWinner, PtsAfter, TB, X1stIn, X2ndIn, Notes, ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id, point_seq ORDER BY ingested_at DESC) AS rn
+  FROM points
+  WHERE match_id IS NOT NULL AND point_seq IS NOT NULL AND Svr IN (1, 2) AND PtWinner IN (1, 2)
+    AND X1stIn IN (0, 1) AND (X2ndIn IS NULL OR X2ndIn IN (0, 1)) AND TB IN (0, 1)
+) WHERE rn = 1
+"""
+
+MATCH_INFO_CURRENT_SQL = """
+WITH ranked AS (
+  SELECT DISTINCT * FROM match_info
+  WHERE (match_id, ingested_at) IN (SELECT match_id, max(ingested_at) FROM match_info GROUP BY 1)
+)
+SELECT match_id, player1, player2, replace(match_date, '-', '') AS match_date, tournament, round,
+       upper(substr(trim(surface), 1, 1)) || lower(substr(trim(surface), 2)) AS surface,
+       best_of, ingested_at
+FROM ranked
+"""
+
+SURFACE_OUTCOME_MEANS_SQL = """
+WITH info AS (""" + MATCH_INFO_CURRENT_SQL + """),
+s AS (""" + _STACKED + """)
+SELECT coalesce(i.surface, 'Unknown') AS surface, s.metric, s.WL, count(s.value) AS n,
+       avg(s.value) AS mean
+FROM s LEFT JOIN info i USING (match_id) GROUP BY 1, 2, 3
+"""
+
+PLAYER_CAREER_STATS_SQL = """
+WITH info AS (""" + MATCH_INFO_CURRENT_SQL + """),
+ps AS (""" + PLAYER_SIDES_SQL + """)
+SELECT CASE WHEN ps.side = 1 THEN trim(i.player1) ELSE trim(i.player2) END AS player,
+       count(*) AS n_matches, count(*) FILTER (WHERE ps.WL = 'W') AS n_wins,
+       avg(ps.firstSvPct) AS firstSvPct, avg(ps.fstSvWon) AS fstSvWon, avg(ps.sndSvWon) AS sndSvWon,
+       avg(ps.aces) AS aces, avg(ps.df) AS df, avg(ps.bkSavePct) AS bkSavePct
+FROM ps JOIN info i USING (match_id) GROUP BY 1
+"""
