@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import quality
-from courtline.operators.sampling import exact_split, sample_rows
-from courtline.plans import cleaning, exploration, statistics
+from courtline.operators.sampling import sample_rows
+from courtline.plans import cleaning, exploration, modelling, statistics
 from courtline.plans import match_info as info
 from courtline.plans.match_table import match_features
 from courtline.plans.net import net_missing_side as _net_missing_side
@@ -251,8 +251,8 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 80/20 split of the clean matches."""
-    ids = match_table_build(spark, data_dir).select("match_id")
-    return exact_split(ids, "match_id", TRAIN_FRACTION, SPLIT_SEED)
+    return modelling.train_test_split(match_table_build(spark, data_dir), SPLIT_SEED,
+                                      TRAIN_FRACTION)
 
 
 # Exploration -----------------------------------------------------------------
@@ -312,3 +312,116 @@ def player_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, wins and mean serve statistics per player."""
     return info.player_career_stats(match_table_build(spark, data_dir),
                                     _info_current(spark, data_dir))
+
+
+# Modelling -------------------------------------------------------------------
+
+def _match_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_table_build(spark, data_dir)
+
+
+def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and the 13 difference predictors per clean match."""
+    return modelling.difference_features(_match_table(spark, data_dir))
+
+
+def individual_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and the 26 per-side predictors per clean match."""
+    return modelling.individual_features(_match_table(spark, data_dir))
+
+
+def _split(spark: SparkSession, data_dir: str, which: str = "difference") -> modelling.Split:
+    return modelling.prepare(_match_table(spark, data_dir), which)
+
+
+def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-RSS subset of the 13 differences for every size."""
+    split = _split(spark, data_dir)
+    path = modelling.selection_path(split.train, modelling.DIFFERENCE_PREDICTORS, "exhaustive")
+    return modelling.path_frame(spark, path)
+
+
+def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy forward path over the 26 per-side predictors."""
+    split = _split(spark, data_dir, "individual")
+    path = modelling.selection_path(split.train, modelling.INDIVIDUAL_PREDICTORS, "forward")
+    return modelling.path_frame(spark, path, with_added=True)
+
+
+def select_by_bic(spark: SparkSession, data_dir: str, path: str = "exhaustive") -> DataFrame:
+    """Least-squares coefficients of the lowest-BIC model on a selection path."""
+    which, candidates = (("difference", modelling.DIFFERENCE_PREDICTORS) if path == "exhaustive"
+                         else ("individual", modelling.INDIVIDUAL_PREDICTORS))
+    split = _split(spark, data_dir, which)
+    step, coefs = modelling.bic_choice(split.train, candidates, path)
+    return modelling.coefficient_frame(spark, step, coefs)
+
+
+def logistic_fit(spark: SparkSession, data_dir: str,
+                 predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Logistic regression of the label on ``predictors`` over the training rows."""
+    split = _split(spark, data_dir).complete(predictors)
+    return modelling.logistic.fit(split.train, modelling.LABEL, list(predictors)).summary(spark)
+
+
+def logistic_predictions(spark: SparkSession, data_dir: str,
+                         predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Holdout probabilities and classes of the logistic model."""
+    return modelling.logistic_predictions(_split(spark, data_dir), list(predictors))
+
+
+def lda_fit(spark: SparkSession, data_dir: str,
+            predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Holdout predictions of linear discriminant analysis."""
+    return modelling.discriminant_predictions(_split(spark, data_dir), list(predictors), "lda")
+
+
+def qda_fit(spark: SparkSession, data_dir: str,
+            predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Holdout predictions of quadratic discriminant analysis."""
+    return modelling.discriminant_predictions(_split(spark, data_dir), list(predictors), "qda")
+
+
+def decision_tree_fit(spark: SparkSession, data_dir: str,
+                      predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Holdout predictions of the unpruned deviance tree."""
+    _, scored = modelling.tree_predictions(_split(spark, data_dir), list(predictors))
+    return scored
+
+
+def decision_tree_holdout_error(spark: SparkSession, data_dir: str,
+                                predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Size and holdout error of the unpruned deviance tree."""
+    return modelling.tree_holdout_error(spark, _split(spark, data_dir), list(predictors))
+
+
+def classifier_holdout_errors(spark: SparkSession, data_dir: str,
+                              predictors=tuple(modelling.FINAL_PREDICTORS)) -> DataFrame:
+    """Test-set errors of the four classifiers with the same predictors."""
+    errors = modelling.classifier_errors(_split(spark, data_dir), list(predictors))
+    return modelling.errors_frame(spark, errors)
+
+
+def final_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set errors of the four classifiers with the six final predictors."""
+    return classifier_holdout_errors(spark, data_dir, tuple(modelling.FINAL_PREDICTORS))
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BIC-selected differences against BIC-selected per-side predictors."""
+    return modelling.feature_set_comparison(spark, _match_table(spark, data_dir))
+
+
+def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and fit of the six-predictor logistic model."""
+    return logistic_fit(spark, data_dir).select(*modelling.FINAL_REPORT_COLUMNS)
+
+
+def predictor_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General dominance of the six final predictors, ranked."""
+    return modelling.dominance_ranking(spark, _split(spark, data_dir).train)
+
+
+def dominance_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General, conditional and complete dominance for every pair of final predictors."""
+    return modelling.dominance_pairs(spark, _split(spark, data_dir).train)
