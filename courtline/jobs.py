@@ -25,6 +25,7 @@ from courtline.plans.net import net_missing_side as _net_missing_side
 from courtline.plans.net import net_points as _net_points
 from courtline.session import output_path
 from courtline.sources import readers, sinks
+from courtline.streaming import ingest
 
 SPLIT_SEED = "10000"
 TRAIN_FRACTION = 0.8
@@ -212,7 +213,8 @@ def clean_points_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             "year"]
     snapshot = cleaning.clean_points(points_table(spark, data_dir)).select(*cols)
     sinks.save_table(snapshot, target, partition_by=["year"], mode="overwrite")
-    return sinks.load_table(spark, target).select(*cols)
+    # The declared schema keeps ``year`` a string instead of an inferred number.
+    return spark.read.schema(snapshot.schema).parquet(target).select(*cols)
 
 
 # Quality ---------------------------------------------------------------------
@@ -425,3 +427,26 @@ def predictor_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominance_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """General, conditional and complete dominance for every pair of final predictors."""
     return modelling.dominance_pairs(spark, _split(spark, data_dir).train)
+
+
+# Streaming -------------------------------------------------------------------
+
+def points_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the point log into a typed table with a quarantine, then read it.
+
+    The query's checkpoint sits beside its output, so running the job again
+    resumes from the files already consumed and writes nothing twice.
+    """
+    base = output_for(spark, "points_stream", data_dir)
+    ingest.ingest_points(spark, readers.table_path(data_dir, "points"), base + "/table",
+                         base + "/checkpoint")
+    return ingest.ingested_points(spark, base + "/table")
+
+
+def match_info_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream match descriptions into the keyed table; the latest load wins."""
+    base = output_for(spark, "match_info_stream", data_dir)
+    ingest.upsert_match_info(spark, readers.table_path(data_dir, "match_info"),
+                             base + "/table", base + "/checkpoint")
+    return ingest.current_match_info(spark, base + "/table") \
+        .select("match_id", "surface", "ingested_at")

@@ -506,3 +506,50 @@ SELECT CASE WHEN ps.side = 1 THEN trim(i.player1) ELSE trim(i.player2) END AS pl
        avg(ps.aces) AS aces, avg(ps.df) AS df, avg(ps.bkSavePct) AS bkSavePct
 FROM ps JOIN info i USING (match_id) GROUP BY 1
 """
+
+# Modelling inputs: the label (1 when side 1 won) and the two predictor sets.
+_DIFFERENCES = ["fstSvPctDiff", "fstSvWonDiff", "sndSvWonDiff", "acesDiff", "dfDiff", "winDiff",
+                "UEdiff", "WUEratioDiff", "bkWonDiff", "bkPtFcDiff", "netPtsDiff",
+                "forcedPointsDiff", "unRetDiff"]
+_SIDES = ["firstSvPct", "fstSvWon", "sndSvWon", "aces", "df", "win", "UE", "WUEratio", "bkPtFc",
+          "bkPtsWon", "net_pts", "net_ptsPct", "unRetSvr"]
+_LABEL = "CASE WHEN winner = 1 THEN 1.0 ELSE 0.0 END::DOUBLE AS label"
+
+DIFFERENCE_FEATURES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL
+                           + ", " + ", ".join(_DIFFERENCES) + " FROM mt")
+
+INDIVIDUAL_FEATURES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL
+                           + ", " + ", ".join(f"{s}1, {s}2" for s in _SIDES) + " FROM mt")
+
+# Exact split: rank matches by md5('10000:' || match_id), then match_id; the
+# first floor(0.8 n) train.
+TRAIN_TEST_SPLIT_SQL = """
+WITH mt AS (""" + MATCH_TABLE_SQL + """),
+ranked AS (
+  SELECT match_id, row_number() OVER (ORDER BY md5('10000:' || match_id), match_id) AS rn,
+         count(*) OVER () AS n
+  FROM mt
+)
+SELECT match_id, rn <= floor(0.8 * n) AS is_train FROM ranked
+"""
+
+# The ten matches of lowest digest, the sample audit_sample draws.
+AUDIT_SAMPLE_SQL = """
+WITH mt AS (""" + MATCH_TABLE_SQL + """)
+SELECT match_id FROM mt ORDER BY md5('10000:' || match_id), match_id LIMIT 10
+"""
+
+SORTED_PLAYER_OUTCOMES_SQL = ("SELECT match_id, WL FROM (" + PLAYER_OUTCOMES_SQL
+                              + ") ORDER BY match_id, WL")
+
+CLEAN_POINTS_SNAPSHOT_SQL = CLEAN_POINTS_CTE + """
+SELECT match_id, point_seq, Svr, PtWinner, PtsAfter, TB, X1stIn, X2ndIn, isAce, isDouble,
+       isUnret, isRallyWinner, isForced, isUnforced, Notes, substr(match_id, 1, 4) AS year
+FROM clean
+"""
+
+# The streamed tables end equal to their batch loads.
+POINTS_STREAM_INGEST_SQL = POINTS_LOAD_SQL
+
+MATCH_INFO_STREAM_UPSERT_SQL = ("SELECT match_id, surface, ingested_at FROM ("
+                                + MATCH_INFO_CURRENT_SQL + ")")
