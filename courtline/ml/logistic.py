@@ -122,13 +122,6 @@ class LogisticFit:
         return spark.createDataFrame(self.summary_rows(), SUMMARY_SCHEMA)
 
 
-def _layout(k: int) -> tuple[int, np.ndarray]:
-    """Length of the packed (information, gradient, deviance) vector and the
-    upper-triangle indices of the information matrix."""
-    iu = np.triu_indices(k)
-    return len(iu[0]) + k + 1, iu
-
-
 def _partials_fn(label: str, features: Sequence[str], specs: list[tuple[int, list[int], list[float]]]):
     """Per-task accumulator over Arrow batches for every model in ``specs``.
 
@@ -189,7 +182,8 @@ def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
     out = {}
     for m, idx, _ in specs:
         k = len(idx)
-        size, iu = _layout(k)
+        iu = np.triu_indices(k)
+        size = len(iu[0]) + k + 1
         got = packed.get(m, {})
         vec = np.array([got.get(i, 0.0) for i in range(size)])
         info = np.zeros((k, k))

@@ -15,8 +15,10 @@ and a side with no qualifying points gets nulls.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -234,6 +236,27 @@ def point_blocks(mode: str = "reference") -> list[Block]:
             match_winner_block()]
 
 
+def derived_layers(derived: Sequence[tuple[str, Column]]) -> list[dict[str, Column]]:
+    """Group derived columns into layers that can each be added in one step.
+
+    A column starts a new layer when its expression names a column of the
+    layer being filled. Adding a layer with one ``withColumns`` call keeps
+    plan analysis to a few passes instead of one per column.
+    """
+    layers: list[dict[str, Column]] = []
+    current: dict[str, Column] = {}
+    for name, expr in derived:
+        text = str(expr)
+        if any(re.search(rf"(?<![A-Za-z0-9_]){re.escape(n)}(?![A-Za-z0-9_])", text)
+               for n in current):
+            layers.append(current)
+            current = {}
+        current[name] = expr
+    if current:
+        layers.append(current)
+    return layers
+
+
 def match_statistics(points: DataFrame, blocks: Sequence[Block],
                      years: Sequence[str] = CLEAN_YEARS,
                      words: Sequence[str] = TEAM_EVENT_WORDS,
@@ -249,13 +272,12 @@ def match_statistics(points: DataFrame, blocks: Sequence[Block],
         agg_cols += block.aggs
     table = (points.where(in_scope(years, words)).groupBy("match_id").agg(*agg_cols)
              .where(clean_condition()))
-    for block in blocks:
-        for name, expr in block.derived:
-            table = table.withColumn(name, expr)
+    for layer in derived_layers([d for block in blocks for d in block.derived]):
+        table = table.withColumns(layer)
     if require_all:
-        for block in blocks:
-            if block.present is not None:
-                table = table.where(block.present)
+        present = [block.present for block in blocks if block.present is not None]
+        if present:
+            table = table.where(reduce(lambda a, b: a & b, present))
     columns = ["match_id"] + [col for block in blocks for col in block.columns]
     return table.select(*columns)
 

@@ -15,18 +15,22 @@ def build_session(master: str | None = None, app: str = "courtline",
     Adaptive execution stays on so that Spark can coalesce small shuffle
     partitions, split skewed ones and switch joins to broadcast at run time
     from measured sizes. The session time zone is UTC because load times are
-    stored in UTC. The web UI is off.
+    stored in UTC. The web UI and the console progress bar are off.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Jobs build thousands of column expressions; recording the Python
+        # call site of each one costs a JVM round trip per call.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
