@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.ml.moments import class_moments
+from courtline.ml.moments import Moments, class_moments
 
 
 class SingularCovariance(ValueError):
@@ -45,7 +45,8 @@ class DiscriminantModel:
         return df.withColumn(prediction, F.when(self.score_diff > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def _classes(df: DataFrame, label: str, features: Sequence[str]):
+def class_pair(df: DataFrame, label: str, features: Sequence[str]) -> tuple[Moments, Moments]:
+    """Moments of class 0 and class 1 of ``label``, from one pair of Spark passes."""
     per = class_moments(df, label, features)
     if set(per) != {0.0, 1.0}:
         raise ValueError("discriminant analysis needs both classes 0 and 1 in the training rows")
@@ -54,7 +55,11 @@ def _classes(df: DataFrame, label: str, features: Sequence[str]):
 
 def fit_lda(df: DataFrame, label: str, features: Sequence[str]) -> DiscriminantModel:
     """Shared covariance: within-class scatter / (n - 2); priors from class shares."""
-    m0, m1 = _classes(df, label, features)
+    return lda_from_moments(*class_pair(df, label, features), features)
+
+
+def lda_from_moments(m0: Moments, m1: Moments, features: Sequence[str]) -> DiscriminantModel:
+    """LDA from the moments of class 0 and class 1."""
     n = m0.n + m1.n
     cov = (m0.scatter + m1.scatter) / (n - 2)
     _check(cov, "pooled")
@@ -79,7 +84,11 @@ def _quadratic_score(mean: np.ndarray, cov: np.ndarray, prior: float,
 
 def fit_qda(df: DataFrame, label: str, features: Sequence[str]) -> DiscriminantModel:
     """One covariance per class: its scatter / (n_c - 1)."""
-    m0, m1 = _classes(df, label, features)
+    return qda_from_moments(*class_pair(df, label, features), features)
+
+
+def qda_from_moments(m0: Moments, m1: Moments, features: Sequence[str]) -> DiscriminantModel:
+    """QDA from the moments of class 0 and class 1."""
     n = m0.n + m1.n
     scores = []
     for m, name in ((m0, "class 0"), (m1, "class 1")):

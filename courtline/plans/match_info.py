@@ -29,11 +29,15 @@ def normalise_surface(col: Column) -> Column:
 def latest_rows(df: DataFrame, key: str, ts: str, what: str) -> DataFrame:
     """Rows with the latest ``ts`` per ``key``; exact repeats count once.
 
-    Both windows and the de-duplication share the partitioning on ``key``,
-    so the plan has a single shuffle.
+    Exact repeats are removed first: ``distinct`` aggregates partially on the
+    map side, so even a group of copies holding a large share of all rows
+    leaves each task as one row. The rank window then sees distinct rows only,
+    and Spark's partial group limit keeps just the top-ranked ones per task.
     """
-    top = (df.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(F.col(ts).desc())))
-           .where(F.col("_rank") == 1).drop("_rank").distinct())
+    unique = df.distinct()
+    top = (unique.withColumn("_rank", F.rank().over(
+        Window.partitionBy(key).orderBy(F.col(ts).desc())))
+           .where(F.col("_rank") == 1).drop("_rank"))
     counted = top.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
     message = F.concat(F.lit(f"two different {what} rows share the latest load time for "),
                        F.col(key).cast("string"))

@@ -7,8 +7,9 @@ taken from the match whose winner they describe, so the models explain
 outcomes rather than forecast them.
 
 Every pass over rows is a Spark job: the moments that least squares, subset
-search and discriminant analysis need come from one aggregate; logistic
-regression runs one aggregate pass per Newton step; the tree is MLlib's.
+search and discriminant analysis need come from two passes (means, then
+centred cross-products); logistic regression runs one aggregate pass per
+Newton step; the tree is MLlib's.
 Training and test rows are written to the checkpoint folder once, so each
 iterative fit re-reads a small table instead of the raw point log.
 """
@@ -116,7 +117,7 @@ def selection_path(train: DataFrame, candidates: Sequence[str],
     """Best subset per size (``exhaustive``) or the greedy ``forward`` path.
 
     Rows with a null among the candidates are dropped; the search itself
-    runs on the moments of one Spark aggregate.
+    runs on moments computed by Spark.
     """
     rows = train.dropna(subset=[LABEL, *candidates])
     m = moments(rows, [LABEL, *candidates])
@@ -169,19 +170,12 @@ ERRORS_SCHEMA = StructType([
     StructField("n_test", LongType(), False),
 ])
 
-PREDICTION_SCHEMA = ["match_id", LABEL, "prediction"]
-
-
 def error_rate(scored: DataFrame, prediction: str = "prediction") -> float | None:
     """1 - share of rows predicted correctly, rounded to five places."""
     v = scored.agg(F.avg((F.col(prediction) == F.col(LABEL)).cast("double"))).first()[0]
     return None if v is None else round(1.0 - float(v), 5)
 
 
-def logistic_model(split: Split, predictors: Sequence[str]) -> logistic.LogisticFit:
-    return logistic.fit(split.complete(predictors).train, LABEL, predictors)
-
-
 def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
     """Test-set error of logistic, LDA, QDA and tree fitted on the training rows.
 
@@ -196,11 +190,17 @@ def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
         models["Logistic"] = logistic.fit(data.train, LABEL, predictors)
     except ValueError:
         pass
-    for name, fitter in (("LDA", discriminant.fit_lda), ("QDA", discriminant.fit_qda)):
-        try:
-            models[name] = fitter(data.train, LABEL, predictors)
-        except ValueError:
-            pass
+    try:
+        classes = discriminant.class_pair(data.train, LABEL, predictors)
+    except ValueError:
+        classes = None
+    if classes is not None:
+        for name, build in (("LDA", discriminant.lda_from_moments),
+                            ("QDA", discriminant.qda_from_moments)):
+            try:
+                models[name] = build(*classes, predictors)
+            except ValueError:
+                pass
     try:
         models["DecisionTree"] = tree.fit_tree(data.train, LABEL, predictors)
     except Exception:  # MLlib reports an unusable training set in several ways.
