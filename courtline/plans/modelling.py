@@ -170,6 +170,7 @@ ERRORS_SCHEMA = StructType([
     StructField("n_test", LongType(), False),
 ])
 
+
 def error_rate(scored: DataFrame, prediction: str = "prediction") -> float | None:
     """1 - share of rows predicted correctly, rounded to five places."""
     v = scored.agg(F.avg((F.col(prediction) == F.col(LABEL)).cast("double"))).first()[0]

@@ -30,16 +30,36 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def _csv_twin(spark: SparkSession, path: str) -> str | None:
+    """``<name>.csv`` beside a missing ``<name>.parquet``, if it exists."""
+    if path.endswith(".parquet") and not _exists(spark, path):
+        twin = path[:-len(".parquet")] + ".csv"
+        if _exists(spark, twin):
+            return twin
+    return None
+
+
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, POINTS_SCHEMA)
+    """The point log; a missing Parquet table falls back to its CSV export."""
+    twin = _csv_twin(spark, path)
+    return read_points_csv(spark, twin) if twin else read_table(spark, path, POINTS_SCHEMA)
 
 
 def read_net_stats(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, NET_STATS_SCHEMA)
+    twin = _csv_twin(spark, path)
+    return read_net_stats_csv(spark, twin) if twin else read_table(spark, path, NET_STATS_SCHEMA)
 
 
 def read_match_info(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, MATCH_INFO_SCHEMA)
+    twin = _csv_twin(spark, path)
+    return (read_csv_typed(spark, twin, MATCH_INFO_SCHEMA) if twin
+            else read_table(spark, path, MATCH_INFO_SCHEMA))
 
 
 def _cast_text(col: Column, kind) -> Column:
