@@ -89,3 +89,31 @@ def first_chars(c: str | Column, n: int) -> Column:
 def other_side(c: str | Column) -> Column:
     """The opponent of side 1 or 2."""
     return F.when(col_of(c) == 1, F.lit(2)).otherwise(F.lit(1))
+
+
+def double_literal(x: float) -> str:
+    """A Spark SQL double literal that parses back to exactly ``x``."""
+    v = float(x)
+    if v != v or v in (float("inf"), float("-inf")):
+        raise ValueError(f"no finite SQL literal for {v!r}")
+    return f"({v!r}D)"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def linear_form_sql(weights: Iterable[float], cols: Iterable[str], const: float) -> str:
+    """SQL text of ``const + sum(w * col)`` over double-cast columns."""
+    terms = [double_literal(const)]
+    terms += [f"{double_literal(w)} * CAST({quoted(c)} AS DOUBLE)" for c, w in zip(cols, weights)]
+    return "(" + " + ".join(terms) + ")"
+
+
+def linear_form(weights: Iterable[float], cols: Iterable[str], const: float) -> Column:
+    """``const + sum(w * col)`` as one column.
+
+    The expression is handed to Spark as SQL text, so a form over many
+    columns costs one call into the JVM instead of several per term.
+    """
+    return F.expr(linear_form_sql(weights, cols, const))

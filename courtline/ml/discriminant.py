@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.functions.scalar import double_literal, linear_form, linear_form_sql
 from courtline.ml.moments import Moments, class_moments
 
 
@@ -23,13 +24,6 @@ class SingularCovariance(ValueError):
     """A covariance matrix has no inverse, so discriminant scores are undefined."""
 
 
-def _linear(coefs: np.ndarray, cols: Sequence[str], const: float) -> Column:
-    expr = F.lit(float(const))
-    for c, w in zip(cols, coefs):
-        expr = expr + F.lit(float(w)) * F.col(c).cast("double")
-    return expr
-
-
 def _check(cov: np.ndarray, what: str) -> None:
     if not np.all(np.isfinite(cov)) or np.linalg.matrix_rank(cov) < cov.shape[0]:
         raise SingularCovariance(f"{what} covariance is singular")
@@ -67,7 +61,7 @@ def lda_from_moments(m0: Moments, m1: Moments, features: Sequence[str]) -> Discr
     w = inv @ (m1.mean - m0.mean)
     const = (-0.5 * (m1.mean @ inv @ m1.mean - m0.mean @ inv @ m0.mean)
              + math.log(m1.n / n) - math.log(m0.n / n))
-    return DiscriminantModel(list(features), _linear(w, features, const))
+    return DiscriminantModel(list(features), linear_form(w, features, const))
 
 
 def _quadratic_score(mean: np.ndarray, cov: np.ndarray, prior: float,
@@ -75,11 +69,12 @@ def _quadratic_score(mean: np.ndarray, cov: np.ndarray, prior: float,
     chol = np.linalg.cholesky(cov)
     whiten = np.linalg.inv(chol)
     logdet = 2.0 * float(np.sum(np.log(np.diag(chol))))
-    total = None
+    squares = []
     for row in whiten:
-        z = _linear(row, features, -float(row @ mean))
-        total = z * z if total is None else total + z * z
-    return F.lit(math.log(prior) - 0.5 * logdet) - 0.5 * total
+        z = linear_form_sql(row, features, -float(row @ mean))
+        squares.append(f"{z} * {z}")
+    return F.expr(f"{double_literal(math.log(prior) - 0.5 * logdet)} - (0.5D) * ("
+                  + " + ".join(squares) + ")")
 
 
 def fit_qda(df: DataFrame, label: str, features: Sequence[str]) -> DiscriminantModel:

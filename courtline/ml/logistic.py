@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from courtline.functions.scalar import linear_form
+
 INTERCEPT = "(Intercept)"
 
 PARTIAL_SCHEMA = StructType([
@@ -90,10 +92,7 @@ class LogisticFit:
         return 1.0 - self.deviance / self.null_deviance
 
     def linear_predictor(self) -> Column:
-        expr = F.lit(float(self.coefficients[0]))
-        for name, b in zip(self.features, self.coefficients[1:]):
-            expr = expr + F.lit(float(b)) * F.col(name).cast("double")
-        return expr
+        return linear_form(self.coefficients[1:], self.features, self.coefficients[0])
 
     def probability(self) -> Column:
         """Fitted probability of class 1, as a Spark expression."""
