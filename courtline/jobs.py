@@ -450,3 +450,58 @@ def match_info_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                              base + "/table", base + "/checkpoint")
     return ingest.current_match_info(spark, base + "/table") \
         .select("match_id", "surface", "ingested_at")
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+MISSING_BY_COLUMN_SQL = """
+SELECT column_name AS "column", n_missing, n_rows FROM (
+  SELECT * FROM (SELECT count(*) AS n_rows,
+    count(*) FILTER (WHERE match_id IS NULL) AS match_id,
+    count(*) FILTER (WHERE point_seq IS NULL) AS point_seq,
+    count(*) FILTER (WHERE Pt IS NULL) AS Pt,
+    count(*) FILTER (WHERE Set1 IS NULL) AS Set1,
+    count(*) FILTER (WHERE Set2 IS NULL) AS Set2,
+    count(*) FILTER (WHERE Gm1 IS NULL) AS Gm1,
+    count(*) FILTER (WHERE Gm2 IS NULL) AS Gm2,
+    count(*) FILTER (WHERE TB IS NULL) AS TB,
+    count(*) FILTER (WHERE Svr IS NULL) AS Svr,
+    count(*) FILTER (WHERE first_serve IS NULL) AS first_serve,
+    count(*) FILTER (WHERE second_serve IS NULL) AS second_serve,
+    count(*) FILTER (WHERE X1stIn IS NULL) AS X1stIn,
+    count(*) FILTER (WHERE X2ndIn IS NULL) AS X2ndIn,
+    count(*) FILTER (WHERE isAce IS NULL) AS isAce,
+    count(*) FILTER (WHERE isUnret IS NULL) AS isUnret,
+    count(*) FILTER (WHERE isRallyWinner IS NULL) AS isRallyWinner,
+    count(*) FILTER (WHERE isForced IS NULL) AS isForced,
+    count(*) FILTER (WHERE isUnforced IS NULL) AS isUnforced,
+    count(*) FILTER (WHERE isDouble IS NULL) AS isDouble,
+    count(*) FILTER (WHERE rallyCount IS NULL) AS rallyCount,
+    count(*) FILTER (WHERE PtWinner IS NULL) AS PtWinner,
+    count(*) FILTER (WHERE PtsAfter IS NULL) AS PtsAfter,
+    count(*) FILTER (WHERE Notes IS NULL) AS Notes,
+    count(*) FILTER (WHERE ingested_at IS NULL) AS ingested_at
+  FROM points)
+  UNPIVOT (n_missing FOR column_name IN (match_id, point_seq, Pt, Set1, Set2, Gm1, Gm2, TB, Svr,
+    first_serve, second_serve, X1stIn, X2ndIn, isAce, isUnret, isRallyWinner, isForced,
+    isUnforced, isDouble, rallyCount, PtWinner, PtsAfter, Notes, ingested_at))
+)
+"""
+
+RAW_MISSING_SHARE_SQL = """
+SELECT max(n_rows) AS n_rows, CAST(count(*) AS BIGINT) AS n_columns,
+       CAST(sum(n_missing) AS BIGINT) AS n_missing,
+       sum(n_missing) / (max(n_rows) * count(*)) AS missing_share
+FROM (""" + MISSING_BY_COLUMN_SQL + """)
+"""
+
+DUPLICATE_CHECK_SQL = """
+WITH t AS (SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM net_stats)) AS n_distinct
+           FROM net_stats)
+SELECT n_rows, n_distinct, n_rows - n_distinct AS n_repeated, n_rows > n_distinct AS has_duplicates
+FROM t
+"""

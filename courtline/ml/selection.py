@@ -51,6 +51,26 @@ def rss_of(m: Moments, label: str, cols: Sequence[str]) -> float | None:
     return float(max(s_yy - s_ay @ beta, 0.0))
 
 
+def rss_of_many(m: Moments, label: str, combos: Sequence[Sequence[str]]) -> list[float | None]:
+    """``rss_of`` for many subsets of one size, with stacked solves."""
+    if not combos:
+        return []
+    y = m.names.index(label)
+    idx = np.array([m.index(c) for c in combos], dtype=np.intp)
+    if idx.shape[1] == 0:
+        return [float(m.scatter[y, y])] * len(combos)
+    s_aa = m.scatter[idx[:, :, None], idx[:, None, :]]
+    s_ay = m.scatter[idx, y]
+    full = np.linalg.matrix_rank(s_aa) == idx.shape[1]
+    out: list[float | None] = [None] * len(combos)
+    if full.any():
+        beta = np.linalg.solve(s_aa[full], s_ay[full][..., None])[..., 0]
+        fitted = np.einsum("ij,ij->i", s_ay[full], beta)
+        for pos, value in zip(np.flatnonzero(full), fitted):
+            out[pos] = float(max(m.scatter[y, y] - value, 0.0))
+    return out
+
+
 def bic(n: int, rss: float, tss: float, k: int) -> float:
     """Schwarz criterion relative to the intercept-only model."""
     if rss <= 0:
@@ -75,8 +95,8 @@ def best_subsets(m: Moments, label: str, candidates: Sequence[str]) -> list[Step
     out = []
     for k in range(1, len(candidates) + 1):
         best, best_cols = None, None
-        for combo in itertools.combinations(candidates, k):
-            rss = rss_of(m, label, combo)
+        combos = list(itertools.combinations(candidates, k))
+        for combo, rss in zip(combos, rss_of_many(m, label, combos)):
             if rss is not None and _better(rss, best, tss):
                 best, best_cols = rss, list(combo)
         if best_cols is not None:

@@ -174,3 +174,100 @@ def match_point_profile(points: DataFrame) -> DataFrame:
                  F.min("ingested_at").alias("first_loaded"),
                  F.max("ingested_at").alias("last_loaded"),
                  F.avg("rallyCount").alias("mean_rally")))
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# Points of clean matches: season 2014-2019, no team event, and a last point
+# (highest point_seq) that is a finished game without a retirement note.
+CLEAN_POINTS_CTE = """
+WITH last_seq AS (
+    SELECT match_id, max(point_seq) AS last_seq FROM points GROUP BY match_id
+), last_pt AS (
+    SELECT p.match_id, p.point_seq, p.Notes, p.PtsAfter, p.PtWinner
+    FROM points p JOIN last_seq l ON p.match_id = l.match_id AND p.point_seq = l.last_seq
+), clean_ids AS (
+    SELECT match_id FROM last_pt
+    WHERE substr(match_id, 1, 4) IN ('2014', '2015', '2016', '2017', '2018', '2019')
+      AND NOT contains(match_id, 'Laver') AND NOT contains(match_id, 'Davis')
+      AND NOT coalesce(contains(lower(Notes), 'retire'), false)
+      AND coalesce(PtsAfter = 'GM', false)
+), clean AS (
+    SELECT * FROM points WHERE match_id IN (SELECT match_id FROM clean_ids)
+), clean_matches AS (
+    SELECT DISTINCT match_id FROM clean
+)"""
+
+LAST_POINT_PER_MATCH_SQL = """
+WITH last_seq AS (
+    SELECT match_id, max(point_seq) AS last_seq, count(*) AS n_points
+    FROM points GROUP BY match_id
+)
+SELECT p.match_id, p.point_seq, p.PtsAfter, p.Notes, p.PtWinner, l.n_points
+FROM points p JOIN last_seq l ON p.match_id = l.match_id AND p.point_seq = l.last_seq
+"""
+
+RETIRED_MATCHES_SQL = """
+WITH last_seq AS (SELECT match_id, max(point_seq) AS s FROM points GROUP BY match_id)
+SELECT p.match_id FROM points p JOIN last_seq l ON p.match_id = l.match_id AND p.point_seq = l.s
+WHERE coalesce(contains(lower(p.Notes), 'retire'), false)
+"""
+
+UNFINISHED_MATCHES_SQL = """
+WITH last_seq AS (SELECT match_id, max(point_seq) AS s FROM points GROUP BY match_id)
+SELECT p.match_id FROM points p JOIN last_seq l ON p.match_id = l.match_id AND p.point_seq = l.s
+WHERE NOT coalesce(contains(lower(p.Notes), 'retire'), false)
+  AND NOT coalesce(p.PtsAfter = 'GM', false)
+"""
+
+CLEAN_MATCH_STATUS_SQL = """
+WITH last_seq AS (SELECT match_id, max(point_seq) AS s FROM points GROUP BY match_id),
+last_pt AS (
+    SELECT p.* FROM points p JOIN last_seq l ON p.match_id = l.match_id AND p.point_seq = l.s
+)
+SELECT match_id,
+       CASE WHEN substr(match_id, 1, 4) NOT IN ('2014', '2015', '2016', '2017', '2018', '2019')
+                 THEN 'out_of_years'
+            WHEN contains(match_id, 'Laver') OR contains(match_id, 'Davis') THEN 'team_event'
+            WHEN coalesce(contains(lower(Notes), 'retire'), false) THEN 'retired'
+            WHEN NOT coalesce(PtsAfter = 'GM', false) THEN 'unfinished'
+            ELSE 'kept' END AS status
+FROM last_pt
+"""
+
+REJECTED_MATCHES_SUMMARY_SQL = """
+SELECT status, substr(match_id, 1, 4) AS year, count(*) AS n
+FROM (""" + CLEAN_MATCH_STATUS_SQL + """) GROUP BY 1, 2
+"""
+
+MATCHES_PER_YEAR_SQL = CLEAN_POINTS_CTE + """
+SELECT substr(match_id, 1, 4) AS year, count(DISTINCT match_id) AS n_matches
+FROM clean GROUP BY 1
+"""
+
+TEAM_EVENT_FILTER_SQL = """
+SELECT match_id, point_seq FROM points
+WHERE NOT contains(match_id, 'Laver') AND NOT contains(match_id, 'Davis')
+"""
+
+SEASON_FILTER_SQL = """
+SELECT match_id, point_seq, substr(match_id, 1, 4) AS year FROM points
+WHERE substr(match_id, 1, 4) IN ('2014', '2015', '2016', '2017', '2018', '2019')
+"""
+
+MATCH_POINT_PROFILE_SQL = """
+SELECT match_id, count(*) AS n_points, count(*) FILTER (WHERE TB = 1) AS n_tiebreak,
+       min(ingested_at) AS first_loaded, max(ingested_at) AS last_loaded,
+       avg(rallyCount) AS mean_rally
+FROM points GROUP BY match_id
+"""
+
+CLEAN_POINTS_SNAPSHOT_SQL = CLEAN_POINTS_CTE + """
+SELECT match_id, point_seq, Svr, PtWinner, PtsAfter, TB, X1stIn, X2ndIn, isAce, isDouble,
+       isUnret, isRallyWinner, isForced, isUnforced, Notes, substr(match_id, 1, 4) AS year
+FROM clean
+"""

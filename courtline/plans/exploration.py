@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.scalar import first_chars, regex_extract
 from courtline.operators.reshape import stack_metrics, unpivot_sides
-from courtline.plans.match_table import SIDE_STEMS
+from courtline.plans.match_table import MATCH_TABLE_SQL, SIDE_STEMS
 
 # Seasons the comparisons look at, by the first four-digit run of the id.
 OUTCOME_YEARS = ("2015", "2016", "2017", "2018", "2019", "2020")
@@ -127,3 +127,77 @@ def winner_loser_mean_gap(outcomes: DataFrame,
                  F.avg(F.when(w, F.col("value"))).alias("mean_w"),
                  F.avg(F.when(l_, F.col("value"))).alias("mean_l"))
             .withColumn("gap", F.col("mean_w") - F.col("mean_l")))
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# Exploration: one row per match and player, 2015-2020 by the first
+# four-digit run of the id.
+_STEMS = ["points", "pointsPt", "firstSvPct", "fstSvWon", "retFstWon", "sndSvWon", "retSndWon",
+          "aces", "df", "win", "UE", "WUEratio", "bkPtFc", "bkPtsSave", "bkSavePct", "bkPtsWon",
+          "net_pts", "netPts_won", "net_ptsPct", "forcedPointsWon", "unRetSvr"]
+
+
+def _side_select(side: int) -> str:
+    cols = ", ".join(f"{s}{side} AS {s}" for s in _STEMS)
+    wl = f"CASE WHEN winner = {side} THEN 'W' ELSE 'L' END"
+    return f"SELECT match_id, {wl} AS WL, winner, {cols}, {side} AS side FROM mt"
+
+
+PLAYER_SIDES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT * FROM (" + _side_select(1)
+                    + " UNION ALL " + _side_select(2) + ") "
+                    "WHERE regexp_extract(match_id, '[0-9]{4}') "
+                    "IN ('2015', '2016', '2017', '2018', '2019', '2020')")
+
+PLAYER_OUTCOMES_SQL = ("SELECT match_id, WL, winner, " + ", ".join(_STEMS)
+                       + " FROM (" + PLAYER_SIDES_SQL + ")")
+
+STACKED_OUTCOMES_SQL = ("SELECT match_id, WL, metric, CAST(value AS DOUBLE) AS value FROM (UNPIVOT (SELECT match_id, WL, "
+            + ", ".join(f"CAST({s} AS DOUBLE) AS {s}" for s in _STEMS)
+            + " FROM (" + PLAYER_OUTCOMES_SQL + ")) ON " + ", ".join(_STEMS)
+            + " INTO NAME metric VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)")
+
+WINNER_LOSER_DISTRIBUTIONS_SQL = """
+SELECT metric, WL, count(value) AS n, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS sd, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM (""" + STACKED_OUTCOMES_SQL + """) GROUP BY metric, WL
+"""
+
+YEARLY_STAT_MEANS_SQL = """
+SELECT substr(match_id, 1, 4) AS year, metric, WL, count(value) AS n, avg(value) AS mean
+FROM (""" + STACKED_OUTCOMES_SQL + """) GROUP BY 1, 2, 3
+"""
+
+WINNER_LOSER_MEAN_GAP_SQL = """
+SELECT metric, count(*) FILTER (WHERE WL = 'W') AS n_w, count(*) FILTER (WHERE WL = 'L') AS n_l,
+       avg(value) FILTER (WHERE WL = 'W') AS mean_w, avg(value) FILTER (WHERE WL = 'L') AS mean_l,
+       avg(value) FILTER (WHERE WL = 'W') - avg(value) FILTER (WHERE WL = 'L') AS gap
+FROM (""" + STACKED_OUTCOMES_SQL + """) GROUP BY metric
+"""
+
+# Histograms: bin edges lo + (b - 1) * w with w = (max - min) / 20.
+OUTCOME_HISTOGRAMS_SQL = """
+WITH s AS (""" + STACKED_OUTCOMES_SQL + """),
+r AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM s GROUP BY metric),
+b AS (
+    SELECT s.metric, s.WL, s.value, r.lo, r.hi, (r.hi - r.lo) / 20 AS w,
+           CASE WHEN r.hi = r.lo THEN 1
+                ELSE (SELECT max(k) FROM range(1, 21) t(k)
+                      WHERE s.value >= r.lo + (k - 1) * ((r.hi - r.lo) / 20)) END AS bin
+    FROM s JOIN r USING (metric)
+)
+SELECT metric, WL, CAST(bin AS INTEGER) AS bin,
+       CASE WHEN hi = lo OR bin = 1 THEN lo ELSE lo + (bin - 1) * w END AS lo,
+       CASE WHEN hi = lo OR bin = 20 THEN hi ELSE lo + bin * w END AS hi,
+       count(*) AS n
+FROM b GROUP BY metric, WL, bin, lo, hi, w
+"""
+
+SORTED_PLAYER_OUTCOMES_SQL = ("SELECT match_id, WL FROM (" + PLAYER_OUTCOMES_SQL
+                              + ") ORDER BY match_id, WL")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.plans.exploration import side_outcomes, stacked_outcomes
+from courtline.plans.exploration import (PLAYER_SIDES_SQL, STACKED_OUTCOMES_SQL, side_outcomes,
+                                         stacked_outcomes)
 
 MATCH_INFO_CURRENT_COLUMNS = ["match_id", "player1", "player2", "match_date", "tournament",
                               "round", "surface", "best_of", "ingested_at"]
@@ -93,3 +94,39 @@ def player_career_stats(features: DataFrame, info_current: DataFrame) -> DataFra
             .agg(F.count(F.lit(1)).alias("n_matches"),
                  F.count_if(F.col("WL") == "W").alias("n_wins"),
                  *[F.avg(F.col(s).cast("double")).alias(s) for s in CAREER_STEMS]))
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+MATCH_INFO_CURRENT_SQL = """
+WITH ranked AS (
+  SELECT DISTINCT * FROM match_info
+  WHERE (match_id, ingested_at) IN (SELECT match_id, max(ingested_at) FROM match_info GROUP BY 1)
+)
+SELECT match_id, player1, player2, replace(match_date, '-', '') AS match_date, tournament, round,
+       upper(substr(trim(surface), 1, 1)) || lower(substr(trim(surface), 2)) AS surface,
+       best_of, ingested_at
+FROM ranked
+"""
+
+SURFACE_OUTCOME_MEANS_SQL = """
+WITH info AS (""" + MATCH_INFO_CURRENT_SQL + """),
+s AS (""" + STACKED_OUTCOMES_SQL + """)
+SELECT coalesce(i.surface, 'Unknown') AS surface, s.metric, s.WL, count(s.value) AS n,
+       avg(s.value) AS mean
+FROM s LEFT JOIN info i USING (match_id) GROUP BY 1, 2, 3
+"""
+
+PLAYER_CAREER_STATS_SQL = """
+WITH info AS (""" + MATCH_INFO_CURRENT_SQL + """),
+ps AS (""" + PLAYER_SIDES_SQL + """)
+SELECT CASE WHEN ps.side = 1 THEN trim(i.player1) ELSE trim(i.player2) END AS player,
+       count(*) AS n_matches, count(*) FILTER (WHERE ps.WL = 'W') AS n_wins,
+       avg(ps.firstSvPct) AS firstSvPct, avg(ps.fstSvWon) AS fstSvWon, avg(ps.sndSvWon) AS sndSvWon,
+       avg(ps.aces) AS aces, avg(ps.df) AS df, avg(ps.bkSavePct) AS bkSavePct
+FROM ps JOIN info i USING (match_id) GROUP BY 1
+"""

@@ -27,6 +27,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from courtline.ml import discriminant, dominance, logistic, selection, tree
 from courtline.ml.moments import moments
 from courtline.operators.sampling import exact_split
+from courtline.plans.match_table import MATCH_TABLE_SQL
 from courtline.session import materialize
 
 LABEL = "label"
@@ -347,3 +348,38 @@ def dominance_pairs(spark: SparkSession, train: DataFrame,
                          all(a > b for a, b in zip(cond[x], cond[y])), wins, total,
                          wins == total))
     return spark.createDataFrame(rows, PAIR_SCHEMA)
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# Modelling inputs: the label (1 when side 1 won) and the two predictor sets.
+_DIFFERENCES = ["fstSvPctDiff", "fstSvWonDiff", "sndSvWonDiff", "acesDiff", "dfDiff", "winDiff",
+                "UEdiff", "WUEratioDiff", "bkWonDiff", "bkPtFcDiff", "netPtsDiff",
+                "forcedPointsDiff", "unRetDiff"]
+
+_SIDES = ["firstSvPct", "fstSvWon", "sndSvWon", "aces", "df", "win", "UE", "WUEratio", "bkPtFc",
+          "bkPtsWon", "net_pts", "net_ptsPct", "unRetSvr"]
+
+_LABEL = "CASE WHEN winner = 1 THEN 1.0 ELSE 0.0 END::DOUBLE AS label"
+
+DIFFERENCE_FEATURES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL
+                           + ", " + ", ".join(_DIFFERENCES) + " FROM mt")
+
+INDIVIDUAL_FEATURES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL
+                           + ", " + ", ".join(f"{s}1, {s}2" for s in _SIDES) + " FROM mt")
+
+# Exact split: rank matches by md5('10000:' || match_id), then match_id; the
+# first floor(0.8 n) train.
+TRAIN_TEST_SPLIT_SQL = """
+WITH mt AS (""" + MATCH_TABLE_SQL + """),
+ranked AS (
+  SELECT match_id, row_number() OVER (ORDER BY md5('10000:' || match_id), match_id) AS rn,
+         count(*) OVER () AS n
+  FROM mt
+)
+SELECT match_id, rn <= floor(0.8 * n) AS is_train FROM ranked
+"""

@@ -81,3 +81,49 @@ def net_missing_side(net_stats: DataFrame) -> DataFrame:
     return (summary.where(one)
             .select("match_id", present.alias("present_player"),
                     (3 - present).alias("missing_player")))
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# Net points: exact repeats count once; a missing player gets zeros.
+NET_POINTS_SQL = """
+WITH np AS (
+    SELECT DISTINCT match_id, player, net_pts, pts_won FROM net_stats
+    WHERE row = 'NetPoints' AND player IN (1, 2)
+), ids AS (SELECT DISTINCT match_id FROM np)
+, wide AS (
+    SELECT ids.match_id,
+      CASE WHEN a.match_id IS NULL THEN 0 ELSE a.net_pts END AS net_pts1,
+      CASE WHEN b.match_id IS NULL THEN 0 ELSE b.net_pts END AS net_pts2,
+      CASE WHEN a.match_id IS NULL THEN 0 ELSE a.pts_won END AS netPts_won1,
+      CASE WHEN b.match_id IS NULL THEN 0 ELSE b.pts_won END AS netPts_won2
+    FROM ids
+    LEFT JOIN np a ON a.match_id = ids.match_id AND a.player = 1
+    LEFT JOIN np b ON b.match_id = ids.match_id AND b.player = 2
+)
+, pct AS (
+    SELECT *,
+      CASE WHEN netPts_won1 = 0 THEN 0.0 WHEN net_pts1 = 0 THEN NULL
+           ELSE CAST(netPts_won1 * 100 AS DOUBLE) / net_pts1 END AS net_ptsPct1,
+      CASE WHEN netPts_won2 = 0 THEN 0.0 WHEN net_pts2 = 0 THEN NULL
+           ELSE CAST(netPts_won2 * 100 AS DOUBLE) / net_pts2 END AS net_ptsPct2
+    FROM wide
+)
+SELECT match_id, CAST(net_pts1 AS BIGINT) AS net_pts1, CAST(net_pts2 AS BIGINT) AS net_pts2,
+       CAST(netPts_won1 AS BIGINT) AS netPts_won1, CAST(netPts_won2 AS BIGINT) AS netPts_won2,
+       net_ptsPct1, net_ptsPct2, net_ptsPct1 - net_ptsPct2 AS netPtsDiff
+FROM pct
+"""
+
+NET_MISSING_SIDE_SQL = """
+WITH np AS (
+    SELECT DISTINCT match_id, player FROM net_stats
+    WHERE row = 'NetPoints' AND player IN (1, 2)
+)
+SELECT match_id, min(player) AS present_player, 3 - min(player) AS missing_player
+FROM np GROUP BY match_id HAVING count(DISTINCT player) = 1
+"""

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.aggregates import strict_count, strict_mean
 from courtline.functions.scalar import ratio
-from courtline.plans.cleaning import (CLEAN_YEARS, TEAM_EVENT_WORDS, clean_condition,
-                                      in_scope, last_point_flag_aggs)
+from courtline.plans.cleaning import (CLEAN_POINTS_CTE, CLEAN_YEARS, TEAM_EVENT_WORDS,
+                                      clean_condition, in_scope, last_point_flag_aggs)
 
 SIDES = (1, 2)
 
@@ -285,3 +285,193 @@ def match_statistics(points: DataFrame, blocks: Sequence[Block],
 def block_table(points: DataFrame, block: Block, **kwargs) -> DataFrame:
     """One statistic block over the clean matches, one row per match."""
     return match_statistics(points, [block], **kwargs)
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# Points won: half-even rounding of the share to three places, done exactly
+# on integers.
+POINTS_WON_SQL = CLEAN_POINTS_CTE + """
+, by_side AS (SELECT match_id, PtWinner AS side, count(*) AS n FROM clean GROUP BY 1, 2)
+, tot AS (SELECT match_id, count(*) AS n FROM clean GROUP BY 1)
+, wide AS (
+    SELECT t.match_id, t.n, coalesce(a.n, 0) AS p1, coalesce(b.n, 0) AS p2
+    FROM tot t
+    LEFT JOIN by_side a ON a.match_id = t.match_id AND a.side = 1
+    LEFT JOIN by_side b ON b.match_id = t.match_id AND b.side = 2
+)
+, q AS (
+    SELECT *, (p1 * 1000) // n AS q1, (p1 * 1000) % n AS r1,
+              (p2 * 1000) // n AS q2, (p2 * 1000) % n AS r2 FROM wide
+)
+, r AS (
+    SELECT match_id, p1, p2,
+      CAST(q1 + CASE WHEN 2 * r1 > n THEN 1 WHEN 2 * r1 = n THEN q1 % 2 ELSE 0 END AS DOUBLE)
+          / 1000.0 * 100.0 AS pointsPt1,
+      CAST(q2 + CASE WHEN 2 * r2 > n THEN 1 WHEN 2 * r2 = n THEN q2 % 2 ELSE 0 END AS DOUBLE)
+          / 1000.0 * 100.0 AS pointsPt2
+    FROM q
+)
+SELECT match_id, CAST(p1 AS BIGINT) AS points1, CAST(p2 AS BIGINT) AS points2,
+       pointsPt1, pointsPt2, pointsPt1 - pointsPt2 AS pointsDiff
+FROM r
+"""
+
+FIRST_SERVE_IN_SQL = CLEAN_POINTS_CTE + """
+, g AS (SELECT match_id, Svr, avg(X1stIn) * 100 AS pct FROM clean GROUP BY 1, 2)
+SELECT m.match_id, a.pct AS firstSvPct1, b.pct AS firstSvPct2, a.pct - b.pct AS fstSvPctDiff
+FROM clean_matches m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+FIRST_SERVE_WON_SQL = CLEAN_POINTS_CTE + """
+, rows_ AS (SELECT * FROM clean WHERE X1stIn = 1)
+, g AS (SELECT match_id, Svr, avg(CASE WHEN Svr = PtWinner THEN 1 ELSE 0 END) * 100 AS pct
+        FROM rows_ GROUP BY 1, 2)
+SELECT m.match_id, a.pct AS fstSvWon1, b.pct AS fstSvWon2, a.pct - b.pct AS fstSvWonDiff,
+       100 - b.pct AS retFstWon1, 100 - a.pct AS retFstWon2,
+       (100 - b.pct) - (100 - a.pct) AS retFstWondiff
+FROM (SELECT DISTINCT match_id FROM rows_) m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+SECOND_SERVE_WON_SQL = CLEAN_POINTS_CTE + """
+, rows_ AS (SELECT * FROM clean WHERE X2ndIn IS NOT NULL)
+, g AS (SELECT match_id, Svr, avg(CASE WHEN Svr = PtWinner THEN 1 ELSE 0 END) * 100 AS pct
+        FROM rows_ GROUP BY 1, 2)
+SELECT m.match_id, a.pct AS sndSvWon1, b.pct AS sndSvWon2, a.pct - b.pct AS sndSvWonDiff,
+       100 - b.pct AS retSndWon1, 100 - a.pct AS retSndWon2,
+       (100 - b.pct) - (100 - a.pct) AS retSndWondiff
+FROM (SELECT DISTINCT match_id FROM rows_) m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+# A sum over flags is missing when any flag in the group is missing.
+ACES_DOUBLE_FAULTS_SQL = CLEAN_POINTS_CTE + """
+, g AS (
+    SELECT match_id, Svr,
+      CASE WHEN bool_or(isAce IS NULL) THEN NULL ELSE count(*) FILTER (WHERE isAce) END AS aces,
+      CASE WHEN bool_or(isDouble IS NULL) THEN NULL ELSE count(*) FILTER (WHERE isDouble) END AS df
+    FROM clean GROUP BY 1, 2
+)
+SELECT m.match_id, CAST(a.aces AS BIGINT) AS aces1, CAST(b.aces AS BIGINT) AS aces2,
+       CAST(a.df AS BIGINT) AS df1, CAST(b.df AS BIGINT) AS df2,
+       CAST(a.aces - b.aces AS BIGINT) AS acesDiff, CAST(a.df - b.df AS BIGINT) AS dfDiff
+FROM clean_matches m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+WINNERS_ERRORS_SQL = CLEAN_POINTS_CTE + """
+, flags AS (
+    SELECT match_id,
+      CASE WHEN (isRallyWinner OR isAce) AND PtWinner = 1 THEN 1
+           WHEN NOT ((isRallyWinner OR isAce) AND PtWinner = 1) THEN 0 END AS w1,
+      CASE WHEN (isRallyWinner OR isAce) AND PtWinner = 2 THEN 1
+           WHEN NOT ((isRallyWinner OR isAce) AND PtWinner = 2) THEN 0 END AS w2,
+      CASE WHEN isUnforced AND PtWinner = 2 THEN 1
+           WHEN NOT (isUnforced AND PtWinner = 2) THEN 0 END AS u1,
+      CASE WHEN isUnforced AND PtWinner = 1 THEN 1
+           WHEN NOT (isUnforced AND PtWinner = 1) THEN 0 END AS u2
+    FROM clean
+)
+, s AS (
+    SELECT match_id,
+      CASE WHEN bool_or(w1 IS NULL) THEN NULL ELSE sum(w1) END AS win1,
+      CASE WHEN bool_or(w2 IS NULL) THEN NULL ELSE sum(w2) END AS win2,
+      CASE WHEN bool_or(u1 IS NULL) THEN NULL ELSE sum(u1) END AS UE1,
+      CASE WHEN bool_or(u2 IS NULL) THEN NULL ELSE sum(u2) END AS UE2
+    FROM flags GROUP BY 1
+)
+SELECT match_id, CAST(win1 AS BIGINT) AS win1, CAST(win2 AS BIGINT) AS win2,
+       CAST(UE1 AS BIGINT) AS UE1, CAST(UE2 AS BIGINT) AS UE2,
+       CAST(win1 - win2 AS BIGINT) AS winDiff, CAST(UE1 - UE2 AS BIGINT) AS UEdiff,
+       CASE WHEN win1 + UE1 = 0 THEN NULL ELSE CAST(win1 AS DOUBLE) / (win1 + UE1) END AS WUEratio1,
+       CASE WHEN win2 + UE2 = 0 THEN NULL ELSE CAST(win2 AS DOUBLE) / (win2 + UE2) END AS WUEratio2,
+       (CASE WHEN win1 + UE1 = 0 THEN NULL ELSE CAST(win1 AS DOUBLE) / (win1 + UE1) END)
+     - (CASE WHEN win2 + UE2 = 0 THEN NULL ELSE CAST(win2 AS DOUBLE) / (win2 + UE2) END)
+       AS WUEratioDiff
+FROM s
+"""
+
+# Break points outside tiebreaks. Advantage matches keep break-point scores
+# and finished games; no-ad matches (id contains NextGen_) keep every point.
+BREAK_POINTS_SQL = CLEAN_POINTS_CTE + """
+, bk AS (
+    SELECT *, contains(match_id, 'NextGen_') AS no_ad FROM clean WHERE TB = 0
+)
+, kept AS (
+    SELECT * FROM bk WHERE no_ad OR PtsAfter IN ('0-40', '15-40', '30-40', '40-AD', 'GM')
+)
+, marks AS (
+    SELECT match_id, Svr, no_ad,
+      CASE WHEN no_ad THEN contains(PtsAfter, '-40') OR contains(PtsAfter, '40-AD')
+           ELSE PtsAfter IN ('0-40', '15-40', '30-40', '40-AD') END AS faced,
+      PtsAfter = 'GM' AND Svr <> PtWinner AS lost
+    FROM kept
+)
+, g AS (
+    SELECT match_id, Svr, bool_or(no_ad) AS no_ad,
+      CASE WHEN bool_or(faced IS NULL) THEN NULL ELSE count(*) FILTER (WHERE faced) END AS fc,
+      CASE WHEN bool_or(lost IS NULL) THEN NULL ELSE count(*) FILTER (WHERE lost) END AS lst
+    FROM marks GROUP BY 1, 2
+)
+, side AS (
+    SELECT match_id, Svr, fc,
+      CASE WHEN no_ad THEN fc - lst WHEN fc = 0 THEN 0 ELSE fc - lst END AS save,
+      CASE WHEN no_ad THEN (CASE WHEN fc = 0 THEN NULL ELSE CAST((fc - lst) * 100 AS DOUBLE) / fc END)
+           WHEN fc = 0 THEN 0.0
+           ELSE CAST((fc - lst) * 100 AS DOUBLE) / fc END AS pct
+    FROM g
+)
+, m AS (SELECT DISTINCT match_id, no_ad FROM kept)
+SELECT m.match_id,
+       CAST(a.fc AS BIGINT) AS bkPtFc1, CAST(b.fc AS BIGINT) AS bkPtFc2,
+       CAST(a.save AS BIGINT) AS bkPtsSave1, CAST(b.save AS BIGINT) AS bkPtsSave2,
+       a.pct AS bkSavePct1, b.pct AS bkSavePct2,
+       CASE WHEN m.no_ad THEN 100 - b.pct ELSE 1 - b.pct END AS bkPtsWon1,
+       CASE WHEN m.no_ad THEN 100 - a.pct ELSE 1 - a.pct END AS bkPtsWon2,
+       a.pct - b.pct AS bkWonDiff, a.pct - b.pct AS bkSaveDiff,
+       CAST(a.fc - b.fc AS BIGINT) AS bkPtFcDiff
+FROM m
+LEFT JOIN side a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN side b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+FORCED_POINTS_SQL = CLEAN_POINTS_CTE + """
+, g AS (
+    SELECT match_id, PtWinner AS side,
+      CASE WHEN bool_or(isForced IS NULL) THEN NULL ELSE count(*) FILTER (WHERE isForced) END AS f
+    FROM clean GROUP BY 1, 2
+)
+SELECT m.match_id, CAST(a.f AS BIGINT) AS forcedPointsWon1, CAST(b.f AS BIGINT) AS forcedPointsWon2,
+       CAST(a.f - b.f AS BIGINT) AS forcedPointsDiff
+FROM clean_matches m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.side = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.side = 2
+"""
+
+UNRETURNABLE_SERVES_SQL = CLEAN_POINTS_CTE + """
+, g AS (
+    SELECT match_id, Svr,
+      CASE WHEN bool_or(isUnret IS NULL) THEN NULL ELSE count(*) FILTER (WHERE isUnret) END AS u
+    FROM clean GROUP BY 1, 2
+)
+SELECT m.match_id, CAST(a.u AS BIGINT) AS unRetSvr1, CAST(b.u AS BIGINT) AS unRetSvr2,
+       CAST(a.u - b.u AS BIGINT) AS unRetDiff
+FROM clean_matches m
+LEFT JOIN g a ON a.match_id = m.match_id AND a.Svr = 1
+LEFT JOIN g b ON b.match_id = m.match_id AND b.Svr = 2
+"""
+
+MATCH_WINNER_SQL = CLEAN_POINTS_CTE + """
+SELECT l.match_id, l.PtWinner AS winner, CASE WHEN l.PtWinner = 1 THEN 2 ELSE 1 END AS loser
+FROM last_pt l JOIN clean_ids c ON c.match_id = l.match_id
+"""

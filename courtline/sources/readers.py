@@ -204,3 +204,25 @@ def net_stats_load(spark: SparkSession, path: str) -> NetLoadResult:
     """
     raw = read_net_stats(spark, path)
     return NetLoadResult(raw, raw.distinct().select(*NET_LOADED_COLUMNS))
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+NET_STATS_LOAD_SQL = """
+SELECT match_id, player, "row", net_pts, pts_won, ingested_at
+FROM (SELECT DISTINCT * FROM net_stats)
+"""
+
+POINTS_LOAD_SQL = """
+SELECT match_id, point_seq, Svr, PtWinner, PtsAfter, TB, X1stIn, X2ndIn, Notes, ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id, point_seq ORDER BY ingested_at DESC) AS rn
+  FROM points
+  WHERE match_id IS NOT NULL AND point_seq IS NOT NULL AND Svr IN (1, 2) AND PtWinner IN (1, 2)
+    AND X1stIn IN (0, 1) AND (X2ndIn IS NULL OR X2ndIn IN (0, 1)) AND TB IN (0, 1)
+) WHERE rn = 1
+"""

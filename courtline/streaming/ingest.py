@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtline.plans.match_info import merge_current
+from courtline.plans.match_info import MATCH_INFO_CURRENT_SQL, merge_current
 from courtline.sources import readers, sinks
 from courtline.sources.schemas import MATCH_INFO_SCHEMA, POINTS_SCHEMA
 
@@ -133,3 +133,16 @@ def stream_row_counts(spark: SparkSession, target: str) -> DataFrame:
     quarantined = spark.read.parquet(target + "/quarantine").groupBy(BATCH_COLUMN) \
         .agg(F.count(F.lit(1)).alias("quarantined"))
     return kept.join(quarantined, BATCH_COLUMN, "full").na.fill(0)
+
+
+# Reference SQL -----------------------------------------------------------------
+# DuckDB statements over views named after the input tables (points, net_stats,
+# match_info). They state what the jobs above return in a second, independent
+# form, written the way a table-at-a-time analysis would; the tests run both
+# over the same tables and compare.
+
+# The streamed tables end equal to their batch loads.
+POINTS_STREAM_INGEST_SQL = readers.POINTS_LOAD_SQL
+
+MATCH_INFO_STREAM_UPSERT_SQL = ("SELECT match_id, surface, ingested_at FROM ("
+                                + MATCH_INFO_CURRENT_SQL + ")")

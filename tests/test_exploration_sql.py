@@ -3,17 +3,18 @@
 import pytest
 
 from courtline import jobs
-from courtline.plans import duckdb_sql as sql
+from courtline.plans import exploration, match_info
+from courtline.sources import readers
 from tests.frames import assert_matches_sql
 
 CASES = [
-    ("player_outcomes", sql.PLAYER_OUTCOMES_SQL, ["match_id", "WL"]),
-    ("winner_loser_distributions", sql.WINNER_LOSER_DISTRIBUTIONS_SQL, ["metric", "WL"]),
-    ("yearly_stat_means", sql.YEARLY_STAT_MEANS_SQL, ["year", "metric", "WL"]),
-    ("winner_loser_mean_gap", sql.WINNER_LOSER_MEAN_GAP_SQL, ["metric"]),
-    ("outcome_histograms", sql.OUTCOME_HISTOGRAMS_SQL, ["metric", "WL", "bin"]),
-    ("surface_outcome_means", sql.SURFACE_OUTCOME_MEANS_SQL, ["surface", "metric", "WL"]),
-    ("player_career_stats", sql.PLAYER_CAREER_STATS_SQL, ["player"]),
+    ("player_outcomes", exploration.PLAYER_OUTCOMES_SQL, ["match_id", "WL"]),
+    ("winner_loser_distributions", exploration.WINNER_LOSER_DISTRIBUTIONS_SQL, ["metric", "WL"]),
+    ("yearly_stat_means", exploration.YEARLY_STAT_MEANS_SQL, ["year", "metric", "WL"]),
+    ("winner_loser_mean_gap", exploration.WINNER_LOSER_MEAN_GAP_SQL, ["metric"]),
+    ("outcome_histograms", exploration.OUTCOME_HISTOGRAMS_SQL, ["metric", "WL", "bin"]),
+    ("surface_outcome_means", match_info.SURFACE_OUTCOME_MEANS_SQL, ["surface", "metric", "WL"]),
+    ("player_career_stats", match_info.PLAYER_CAREER_STATS_SQL, ["player"]),
 ]
 
 
@@ -23,12 +24,12 @@ def test_exploration_matches_sql(spark, sf001, name, statement, key):
 
 
 RAW = [
-    ("missing_by_column", sql.MISSING_BY_COLUMN_SQL, ["column"]),
-    ("raw_missing_share", sql.RAW_MISSING_SHARE_SQL, None),
-    ("duplicate_check", sql.DUPLICATE_CHECK_SQL, None),
-    ("net_stats_load", sql.NET_STATS_LOAD_SQL, None),
-    ("points_load", sql.POINTS_LOAD_SQL, ["match_id", "point_seq"]),
-    ("match_info_current", sql.MATCH_INFO_CURRENT_SQL, ["match_id"]),
+    ("missing_by_column", jobs.MISSING_BY_COLUMN_SQL, ["column"]),
+    ("raw_missing_share", jobs.RAW_MISSING_SHARE_SQL, None),
+    ("duplicate_check", jobs.DUPLICATE_CHECK_SQL, None),
+    ("net_stats_load", readers.NET_STATS_LOAD_SQL, None),
+    ("points_load", readers.POINTS_LOAD_SQL, ["match_id", "point_seq"]),
+    ("match_info_current", match_info.MATCH_INFO_CURRENT_SQL, ["match_id"]),
 ]
 
 

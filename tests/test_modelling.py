@@ -11,7 +11,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from courtline import jobs
 from courtline.ml import discriminant, dominance, logistic, selection
 from courtline.ml.moments import class_moments, moments
-from courtline.plans import duckdb_sql as sql
 from courtline.operators.sampling import exact_split
 from courtline.plans import modelling
 from tests.frames import assert_matches_sql
@@ -77,6 +76,25 @@ def test_best_subsets_and_forward_match_brute_force(spark):
         assert step.rss == pytest.approx(_rss(x, y, chosen), rel=1e-9)
 
 
+def test_stacked_subset_scores_equal_single_solves():
+    """Made-up moments with one predictor an exact copy of another."""
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(80, 5))
+    data[:, 4] = data[:, 2]
+    centred = data - data.mean(axis=0)
+    names = ["label", "a", "b", "c", "c_copy"]
+    m = selection.Moments(names, 80, data.mean(axis=0), centred.T @ centred)
+    for k in range(1, 5):
+        combos = list(itertools.combinations(names[1:], k))
+        stacked = selection.rss_of_many(m, "label", combos)
+        for combo, got in zip(combos, stacked):
+            single = selection.rss_of(m, "label", combo)
+            if single is None:
+                assert got is None, combo
+            else:
+                assert got == pytest.approx(single, rel=1e-12, abs=1e-12)
+
+
 def test_least_squares_coefficients_match_numpy(spark):
     x, y = _random_rows(3, 200, 3)
     df, names = _frame(spark, x, y)
@@ -183,9 +201,9 @@ def test_singular_covariance_is_refused(spark):
 
 
 MODEL_SQL = [
-    ("difference_features", sql.DIFFERENCE_FEATURES_SQL, ["match_id"]),
-    ("individual_features", sql.INDIVIDUAL_FEATURES_SQL, ["match_id"]),
-    ("train_test_split", sql.TRAIN_TEST_SPLIT_SQL, ["match_id"]),
+    ("difference_features", modelling.DIFFERENCE_FEATURES_SQL, ["match_id"]),
+    ("individual_features", modelling.INDIVIDUAL_FEATURES_SQL, ["match_id"]),
+    ("train_test_split", modelling.TRAIN_TEST_SPLIT_SQL, ["match_id"]),
 ]
 
 

@@ -3,23 +3,23 @@
 import pytest
 
 from courtline import jobs
-from courtline.plans import duckdb_sql as sql
+from courtline.plans import cleaning, match_table, net, statistics
 from tests.frames import assert_matches_sql
 
 CASES = [
-    ("match_winner", sql.MATCH_WINNER_SQL),
-    ("points_won", sql.POINTS_WON_SQL),
-    ("first_serve_in", sql.FIRST_SERVE_IN_SQL),
-    ("first_serve_won", sql.FIRST_SERVE_WON_SQL),
-    ("second_serve_won", sql.SECOND_SERVE_WON_SQL),
-    ("aces_double_faults", sql.ACES_DOUBLE_FAULTS_SQL),
-    ("winners_errors", sql.WINNERS_ERRORS_SQL),
-    ("break_points", sql.BREAK_POINTS_SQL),
-    ("forced_points", sql.FORCED_POINTS_SQL),
-    ("unreturnable_serves", sql.UNRETURNABLE_SERVES_SQL),
-    ("net_points", sql.NET_POINTS_SQL),
-    ("net_missing_side", sql.NET_MISSING_SIDE_SQL),
-    ("match_table_build", sql.MATCH_TABLE_SQL),
+    ("match_winner", statistics.MATCH_WINNER_SQL),
+    ("points_won", statistics.POINTS_WON_SQL),
+    ("first_serve_in", statistics.FIRST_SERVE_IN_SQL),
+    ("first_serve_won", statistics.FIRST_SERVE_WON_SQL),
+    ("second_serve_won", statistics.SECOND_SERVE_WON_SQL),
+    ("aces_double_faults", statistics.ACES_DOUBLE_FAULTS_SQL),
+    ("winners_errors", statistics.WINNERS_ERRORS_SQL),
+    ("break_points", statistics.BREAK_POINTS_SQL),
+    ("forced_points", statistics.FORCED_POINTS_SQL),
+    ("unreturnable_serves", statistics.UNRETURNABLE_SERVES_SQL),
+    ("net_points", net.NET_POINTS_SQL),
+    ("net_missing_side", net.NET_MISSING_SIDE_SQL),
+    ("match_table_build", match_table.MATCH_TABLE_SQL),
 ]
 
 
@@ -41,15 +41,15 @@ NEEDS_CONSISTENT_NET_ROWS = {"net_points", "match_table_build"}
 
 
 CLEANING = [
-    ("retired_matches", sql.RETIRED_MATCHES_SQL, ["match_id"]),
-    ("unfinished_matches", sql.UNFINISHED_MATCHES_SQL, ["match_id"]),
-    ("last_point_per_match", sql.LAST_POINT_PER_MATCH_SQL, ["match_id"]),
-    ("clean_match_ids", sql.CLEAN_MATCH_STATUS_SQL, ["match_id"]),
-    ("rejected_matches_summary", sql.REJECTED_MATCHES_SUMMARY_SQL, ["status", "year"]),
-    ("matches_per_year", sql.MATCHES_PER_YEAR_SQL, ["year"]),
-    ("team_event_filter", sql.TEAM_EVENT_FILTER_SQL, ["match_id", "point_seq"]),
-    ("season_filter", sql.SEASON_FILTER_SQL, ["match_id", "point_seq"]),
-    ("match_point_profile", sql.MATCH_POINT_PROFILE_SQL, ["match_id"]),
+    ("retired_matches", cleaning.RETIRED_MATCHES_SQL, ["match_id"]),
+    ("unfinished_matches", cleaning.UNFINISHED_MATCHES_SQL, ["match_id"]),
+    ("last_point_per_match", cleaning.LAST_POINT_PER_MATCH_SQL, ["match_id"]),
+    ("clean_match_ids", cleaning.CLEAN_MATCH_STATUS_SQL, ["match_id"]),
+    ("rejected_matches_summary", cleaning.REJECTED_MATCHES_SUMMARY_SQL, ["status", "year"]),
+    ("matches_per_year", cleaning.MATCHES_PER_YEAR_SQL, ["year"]),
+    ("team_event_filter", cleaning.TEAM_EVENT_FILTER_SQL, ["match_id", "point_seq"]),
+    ("season_filter", cleaning.SEASON_FILTER_SQL, ["match_id", "point_seq"]),
+    ("match_point_profile", cleaning.MATCH_POINT_PROFILE_SQL, ["match_id"]),
 ]
 
 

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtline import jobs
-from courtline.plans import duckdb_sql as sql
+from courtline.plans import cleaning, exploration, match_table
+from courtline.sources import readers
 from courtline.sources.schemas import MATCH_INFO_SCHEMA
 from courtline.streaming import ingest
 from tests.frames import assert_matches_sql, duck
@@ -18,7 +19,7 @@ from tests.frames import assert_matches_sql, duck
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_points_stream_equals_batch_load(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(jobs.points_stream_ingest(spark, data_dir), sql.POINTS_LOAD_SQL, data_dir,
+    assert_matches_sql(jobs.points_stream_ingest(spark, data_dir), readers.POINTS_LOAD_SQL, data_dir,
                        ["match_id", "point_seq"])
 
 
@@ -48,7 +49,7 @@ def test_points_stream_quarantines_with_reason(spark, odd_dir):
 def test_match_info_stream_equals_current_table(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(jobs.match_info_stream_upsert(spark, data_dir),
-                       sql.MATCH_INFO_STREAM_UPSERT_SQL, data_dir, ["match_id"])
+                       ingest.MATCH_INFO_STREAM_UPSERT_SQL, data_dir, ["match_id"])
 
 
 def _info_rows(surface: str, loaded: dt.datetime):
@@ -81,7 +82,7 @@ def test_late_arriving_older_description_does_not_replace(spark):
 
 
 def test_clean_points_snapshot_matches_sql(spark, sf001):
-    assert_matches_sql(jobs.clean_points_snapshot(spark, sf001), sql.CLEAN_POINTS_SNAPSHOT_SQL,
+    assert_matches_sql(jobs.clean_points_snapshot(spark, sf001), cleaning.CLEAN_POINTS_SNAPSHOT_SQL,
                        sf001, ["match_id", "point_seq"])
 
 
@@ -98,7 +99,7 @@ def test_sorted_player_outcomes_files_hold_the_order(spark, sf001):
     for part in parts:
         t = pq.read_table(os.path.join(target, part), columns=["match_id", "WL"])
         in_file_order.extend(zip(t.column("match_id").to_pylist(), t.column("WL").to_pylist()))
-    expected = duck(sf001).execute(sql.SORTED_PLAYER_OUTCOMES_SQL).fetchall()
+    expected = duck(sf001).execute(exploration.SORTED_PLAYER_OUTCOMES_SQL).fetchall()
     assert in_file_order == [tuple(r) for r in expected]
 
 
@@ -108,7 +109,7 @@ def test_audit_sample_draws_ten_distinct_matches(spark, sf001):
     assert len(sample) == 10 and len(set(sample)) == 10
     assert set(sample) <= table
     assert sample and sorted(sample) == sorted(
-        r[0] for r in duck(sf001).execute(sql.AUDIT_SAMPLE_SQL).fetchall())
+        r[0] for r in duck(sf001).execute(match_table.AUDIT_SAMPLE_SQL).fetchall())
 
 
 def test_match_table_quality_report(spark, sf001):
