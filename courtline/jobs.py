@@ -24,7 +24,7 @@ from courtline.plans.match_table import match_features
 from courtline.plans.net import net_missing_side as _net_missing_side
 from courtline.plans.net import net_points as _net_points
 from courtline.session import output_path
-from courtline.sources import readers, sinks
+from courtline.sources import readers, sinks, snapshots
 from courtline.streaming import ingest
 
 SPLIT_SEED = "10000"
@@ -168,6 +168,20 @@ def match_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_features(points_table(spark, data_dir), net_stats_table(spark, data_dir))
 
 
+def match_table_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table, written once per state of the point and net tables.
+
+    Exploration and modelling jobs start from it. The first of them
+    aggregates the point log and writes the table to the shared output
+    folder; later ones read it back, keyed by the state of the input files,
+    instead of scanning the whole log again.
+    """
+    inputs = [readers.stored_path(spark, readers.table_path(data_dir, name))
+              for name in ("points", "net_stats")]
+    return snapshots.reuse_or_write(spark, output_for(spark, "match_table_saved", data_dir),
+                                    inputs, lambda: match_table_build(spark, data_dir))
+
+
 def match_table_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table with null for 0/0 break-point shares on one scale."""
     return match_features(points_table(spark, data_dir), net_stats_table(spark, data_dir),
@@ -248,19 +262,19 @@ def match_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten match ids of the match table for a manual check."""
-    return sample_rows(match_table_build(spark, data_dir), "match_id", AUDIT_SIZE, SPLIT_SEED)
+    return sample_rows(match_table_saved(spark, data_dir), "match_id", AUDIT_SIZE, SPLIT_SEED)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 80/20 split of the clean matches."""
-    return modelling.train_test_split(match_table_build(spark, data_dir), SPLIT_SEED,
+    return modelling.train_test_split(match_table_saved(spark, data_dir), SPLIT_SEED,
                                       TRAIN_FRACTION)
 
 
 # Exploration -----------------------------------------------------------------
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration.player_outcomes(match_table_build(spark, data_dir))
+    return exploration.player_outcomes(match_table_saved(spark, data_dir))
 
 
 def player_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,20 +320,20 @@ def _info_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_outcome_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each statistic per surface and outcome."""
-    return info.surface_outcome_means(match_table_build(spark, data_dir),
+    return info.surface_outcome_means(match_table_saved(spark, data_dir),
                                       _info_current(spark, data_dir))
 
 
 def player_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, wins and mean serve statistics per player."""
-    return info.player_career_stats(match_table_build(spark, data_dir),
+    return info.player_career_stats(match_table_saved(spark, data_dir),
                                     _info_current(spark, data_dir))
 
 
 # Modelling -------------------------------------------------------------------
 
 def _match_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_table_build(spark, data_dir)
+    return match_table_saved(spark, data_dir)
 
 
 def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +347,7 @@ def individual_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str, which: str = "difference") -> modelling.Split:
-    return modelling.prepare(_match_table(spark, data_dir), which)
+    return modelling.prepare(_match_table(spark, data_dir), which, written=True)
 
 
 def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +425,7 @@ def final_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """BIC-selected differences against BIC-selected per-side predictors."""
-    return modelling.feature_set_comparison(spark, _match_table(spark, data_dir))
+    return modelling.feature_set_comparison(spark, _match_table(spark, data_dir), written=True)
 
 
 def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,15 @@ def split_features(features: DataFrame, split: DataFrame) -> Split:
                  flagged.where(~F.col("is_train")).drop("is_train"))
 
 
-def prepare(table: DataFrame, which: str = "difference") -> Split:
-    """Training and test rows of a predictor set of the match table."""
-    table = materialize(table)
+def prepare(table: DataFrame, which: str = "difference", written: bool = False) -> Split:
+    """Training and test rows of a predictor set of the match table.
+
+    ``table`` is read twice (for the split and for the features); unless it
+    is already a ``written`` table it is checkpointed first so that the
+    point log is not aggregated twice.
+    """
+    if not written:
+        table = materialize(table)
     build = difference_features if which == "difference" else individual_features
     return split_features(build(table), train_test_split(table))
 
@@ -240,9 +246,14 @@ COMPARISON_SCHEMA = StructType([
 ])
 
 
-def feature_set_comparison(spark: SparkSession, table: DataFrame) -> DataFrame:
-    """Select by BIC within each predictor set, then compare the four classifiers."""
-    table = materialize(table)
+def feature_set_comparison(spark: SparkSession, table: DataFrame,
+                           written: bool = False) -> DataFrame:
+    """Select by BIC within each predictor set, then compare the four classifiers.
+
+    ``table`` is checkpointed first unless it is already a ``written`` table.
+    """
+    if not written:
+        table = materialize(table)
     split = train_test_split(table)
     rows = []
     for label, which, candidates, method in (

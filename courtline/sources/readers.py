@@ -45,6 +45,11 @@ def _csv_twin(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def stored_path(spark: SparkSession, path: str) -> str:
+    """Where the table at ``path`` is stored: the path itself or its CSV export."""
+    return _csv_twin(spark, path) or path
+
+
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """The point log; a missing Parquet table falls back to its CSV export."""
     twin = _csv_twin(spark, path)
