@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    getattr(jobs, args.job)(spark, args.data_folder).write.mode("overwrite") \
+    # The output folder must not exist yet; nothing already there is replaced.
+    getattr(jobs, args.job)(spark, args.data_folder).write.mode("errorifexists") \
         .parquet(args.output_folder)
     spark.stop()
 

@@ -176,10 +176,20 @@ def match_table_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     folder; later ones read it back, keyed by the state of the input files,
     instead of scanning the whole log again.
     """
-    inputs = [readers.stored_path(spark, readers.table_path(data_dir, name))
-              for name in ("points", "net_stats")]
-    return snapshots.reuse_or_write(spark, output_for(spark, "match_table_saved", data_dir),
-                                    inputs, lambda: match_table_build(spark, data_dir))
+    return spark.read.parquet(_saved_match_table_folder(spark, data_dir))
+
+
+def _match_table_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    return [readers.stored_path(spark, readers.table_path(data_dir, name))
+            for name in ("points", "net_stats")]
+
+
+def _saved_match_table_folder(spark: SparkSession, data_dir: str) -> str:
+    return snapshots.ensure_written(
+        spark, output_for(spark, "match_table_saved", data_dir),
+        _match_table_inputs(spark, data_dir),
+        lambda folder: match_table_build(spark, data_dir).write.mode("errorifexists")
+        .parquet(folder))
 
 
 def match_table_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,10 +210,14 @@ def output_for(spark: SparkSession, name: str, data_dir: str) -> str:
 def points_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed point rows; invalid rows go to a quarantine with a reason.
 
-    The quarantine is written next to the job's output so a rerun replaces it.
+    The quarantine is written once per state of the point log, under the
+    output folder; a rerun over unchanged input finds it and writes nothing.
     """
-    result = readers.points_load(spark, readers.table_path(data_dir, "points"))
-    sinks.save_table(result.quarantine, output_for(spark, "points_quarantine", data_dir))
+    path = readers.table_path(data_dir, "points")
+    result = readers.points_load(spark, path)
+    snapshots.ensure_written(spark, output_for(spark, "points_quarantine", data_dir),
+                             [readers.stored_path(spark, path)],
+                             lambda folder: sinks.save_table(result.quarantine, folder))
     return result.valid
 
 
@@ -220,13 +234,20 @@ def match_info_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_points_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed points of clean matches partitioned by year and read them back."""
-    target = output_for(spark, "clean_points_snapshot", data_dir)
+    """Write the typed points of clean matches partitioned by year and read them back.
+
+    Written once per state of the point log; a rerun over unchanged input
+    reads the existing copy.
+    """
+    path = readers.table_path(data_dir, "points")
     cols = ["match_id", "point_seq", "Svr", "PtWinner", "PtsAfter", "TB", "X1stIn", "X2ndIn",
             "isAce", "isDouble", "isUnret", "isRallyWinner", "isForced", "isUnforced", "Notes",
             "year"]
     snapshot = cleaning.clean_points(points_table(spark, data_dir)).select(*cols)
-    sinks.save_table(snapshot, target, partition_by=["year"], mode="overwrite")
+    target = snapshots.ensure_written(
+        spark, output_for(spark, "clean_points_snapshot", data_dir),
+        [readers.stored_path(spark, path)],
+        lambda folder: sinks.save_table(snapshot, folder, partition_by=["year"]))
     # The declared schema keeps ``year`` a string instead of an inferred number.
     return spark.read.schema(snapshot.schema).parquet(target).select(*cols)
 
@@ -249,15 +270,22 @@ def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the match table, then write its quality report beside it."""
-    base = output_for(spark, "match_table", data_dir)
-    sinks.save_table(match_table_build(spark, data_dir), base + "/table")
-    table = sinks.load_table(spark, base + "/table")
-    repeated = quality.duplicate_check(table).first()["n_repeated"]
-    report = quality.missing_by_column(table).withColumn(
-        "duplicate_rows", F.lit(repeated).cast("long"))
-    sinks.save_table(report, base + "/quality")
-    return sinks.load_table(spark, base + "/quality")
+    """Quality report on the saved match table, written beside it and read back.
+
+    The report is keyed by the files of the saved table, so it is computed
+    once per saved table.
+    """
+    saved = _saved_match_table_folder(spark, data_dir)
+
+    def write_report(folder: str) -> None:
+        table = spark.read.parquet(saved)
+        repeated = quality.duplicate_check(table).first()["n_repeated"]
+        report = quality.missing_by_column(table).withColumn(
+            "duplicate_rows", F.lit(repeated).cast("long"))
+        sinks.save_table(report, folder)
+
+    beside = saved.rstrip("/").rsplit("/", 1)[0] + "/quality"
+    return sinks.load_table(spark, snapshots.ensure_written(spark, beside, [saved], write_report))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,9 +311,11 @@ def player_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_player_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player rows written in match order, loser before winner."""
-    target = output_for(spark, "sorted_player_outcomes", data_dir)
-    sinks.write_ordered(_outcomes(spark, data_dir), target, ["match_id", "WL"])
+    """Player rows written in match order, loser before winner, once per input state."""
+    target = snapshots.ensure_written(
+        spark, output_for(spark, "sorted_player_outcomes", data_dir),
+        _match_table_inputs(spark, data_dir),
+        lambda folder: sinks.write_ordered(_outcomes(spark, data_dir), folder, ["match_id", "WL"]))
     return sinks.load_table(spark, target).select("match_id", "WL").orderBy("match_id", "WL")
 
 

@@ -17,8 +17,8 @@ VERSION_PREFIX = "v"
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-               mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, replacing what is there by default."""
+               mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet; by default the folder must not exist yet."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -29,7 +29,7 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_ordered(df: DataFrame, path: str, order: Sequence, mode: str = "overwrite") -> None:
+def write_ordered(df: DataFrame, path: str, order: Sequence, mode: str = "errorifexists") -> None:
     """Write one file set whose part files, read in name order, give ``order``.
 
     The global sort range-partitions the rows, so part ``k`` holds the k-th

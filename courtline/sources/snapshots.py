@@ -65,6 +65,21 @@ def completed_copy(spark: SparkSession, base: str, key: str) -> str | None:
     return None
 
 
+def ensure_written(spark: SparkSession, base: str, inputs: Sequence[str],
+                   write: Callable[[str], None]) -> str:
+    """Folder of a complete copy, for the current state of ``inputs``, of what ``write`` writes.
+
+    ``write(folder)`` runs only when no complete copy exists, and then into a
+    new folder of its own, so no earlier output is ever replaced or removed.
+    """
+    key = input_state(spark, inputs)
+    folder = completed_copy(spark, base, key)
+    if folder is None:
+        folder = f"{base.rstrip('/')}/{key}-{uuid.uuid4().hex[:12]}"
+        write(folder)
+    return folder
+
+
 def reuse_or_write(spark: SparkSession, base: str, inputs: Sequence[str],
                    build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``build()`` computes from ``inputs``, written once under ``base``.
@@ -72,9 +87,6 @@ def reuse_or_write(spark: SparkSession, base: str, inputs: Sequence[str],
     Returns the written table read back. ``build`` runs only when no
     complete copy for the current state of ``inputs`` exists.
     """
-    key = input_state(spark, inputs)
-    folder = completed_copy(spark, base, key)
-    if folder is None:
-        folder = f"{base.rstrip('/')}/{key}-{uuid.uuid4().hex[:12]}"
-        build().write.mode("errorifexists").parquet(folder)
+    folder = ensure_written(spark, base, inputs,
+                            lambda target: build().write.mode("errorifexists").parquet(target))
     return spark.read.parquet(folder)

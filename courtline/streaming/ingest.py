@@ -6,9 +6,9 @@ declared schema and handle each micro-batch in ``foreachBatch``. Progress
 restarted query continues where it stopped.
 
 Points are appended: each micro-batch writes its valid rows and its
-quarantined rows to folders named after the batch id, replacing whatever a
-failed earlier attempt of the same batch left there. A replayed batch
-therefore writes the same folder again instead of adding rows twice. The
+quarantined rows to folders named after the batch id, once. A batch
+replayed after a restart finds its complete folders and writes nothing, so
+no row is added twice and nothing is removed. The
 point table is read back with the load rule applied across batches: a
 repeated (match_id, point_seq) keeps the row loaded last.
 
@@ -53,16 +53,40 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def _write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless an earlier attempt of the batch already did.
+
+    A folder with Spark's success marker is complete and is left as it is.
+    A folder without data files (what an aborted write leaves) is written
+    into. A folder holding data files but no marker comes from a write that
+    stopped while committing; it is neither read as complete nor removed,
+    and the query stops so that someone can inspect it.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        if fs.exists(path.suffix("/_SUCCESS")):
+            return
+        visible = [st for st in fs.listStatus(path)
+                   if not st.getPath().getName().startswith(("_", "."))]
+        if visible:
+            raise RuntimeError(f"{folder} holds part of an interrupted write of this batch; "
+                               "move it aside, then restart the query")
+    df.write.mode("append").parquet(folder)
+
+
 def write_point_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Split one micro-batch into valid and quarantined rows and write both.
 
-    Each part replaces the folder of this batch id, so a retried batch does
-    not duplicate rows. Repeats inside the batch are resolved before writing.
+    Each part goes to the folder of this batch id and is written at most
+    once, so a batch replayed after a restart adds no rows and removes
+    nothing. Repeats inside the batch are resolved before writing.
     """
     result = readers.validate_points(batch)
-    result.valid.write.mode("overwrite").parquet(_batch_folder(target + "/valid", batch_id))
-    result.quarantine.write.mode("overwrite").parquet(
-        _batch_folder(target + "/quarantine", batch_id))
+    _write_batch_once(result.valid, _batch_folder(target + "/valid", batch_id))
+    _write_batch_once(result.quarantine, _batch_folder(target + "/quarantine", batch_id))
 
 
 def run_to_end(query) -> None:

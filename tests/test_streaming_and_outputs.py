@@ -86,14 +86,23 @@ def test_clean_points_snapshot_matches_sql(spark, sf001):
                        sf001, ["match_id", "point_seq"])
 
 
-def test_clean_points_snapshot_overwrites_on_rerun(spark, sf0001):
+def _complete_copies(base):
+    return sorted(d for d in os.listdir(base)
+                  if os.path.exists(os.path.join(base, d, "_SUCCESS")))
+
+
+def test_clean_points_snapshot_is_reused_on_rerun(spark, sf0001):
     first = jobs.clean_points_snapshot(spark, sf0001).count()
     assert jobs.clean_points_snapshot(spark, sf0001).count() == first
+    base = jobs.output_for(spark, "clean_points_snapshot", sf0001)
+    assert len(_complete_copies(base)) == 1
 
 
 def test_sorted_player_outcomes_files_hold_the_order(spark, sf001):
     jobs.sorted_player_outcomes(spark, sf001)
-    target = jobs.output_for(spark, "sorted_player_outcomes", sf001)
+    base = jobs.output_for(spark, "sorted_player_outcomes", sf001)
+    (copy,) = _complete_copies(base)
+    target = os.path.join(base, copy)
     parts = sorted(f for f in os.listdir(target) if f.endswith(".parquet"))
     in_file_order = []
     for part in parts:
@@ -117,3 +126,37 @@ def test_match_table_quality_report(spark, sf001):
     assert len(report) == 62
     assert (report["n_rows"] == report["n_rows"][0]).all()
     assert (report["duplicate_rows"] == 0).all()
+
+
+def _made_up_points(spark):
+    """Two made-up valid points and one with an impossible server."""
+    when = dt.datetime(2024, 1, 1)
+    rows = [("2019-01-01-M-Test-A-B", 1, 1, 1, "15-0", 0, 1, None, None, when),
+            ("2019-01-01-M-Test-A-B", 2, 1, 2, "15-15", 0, 0, 1, None, when),
+            ("2019-01-01-M-Test-A-B", 3, 7, 2, "15-30", 0, 1, None, None, when)]
+    return spark.createDataFrame(
+        rows, "match_id string, point_seq bigint, Svr int, PtWinner int, PtsAfter string, "
+              "TB int, X1stIn int, X2ndIn int, Notes string, ingested_at timestamp")
+
+
+def test_replayed_batch_adds_no_rows_and_partial_folder_stops(spark):
+    target = tempfile.mkdtemp(prefix="courtline-batch-")
+    batch = _made_up_points(spark)
+    ingest.write_point_batch(batch, 0, target)
+    ingest.write_point_batch(batch, 0, target)
+    assert spark.read.parquet(target + "/valid").count() == 2
+    assert spark.read.parquet(target + "/quarantine").count() == 1
+
+    # An empty folder, as an aborted write leaves it, is written into.
+    os.makedirs(os.path.join(target, "valid", "batch_id=1"))
+    os.makedirs(os.path.join(target, "quarantine", "batch_id=1"))
+    ingest.write_point_batch(batch, 1, target)
+    assert spark.read.parquet(target + "/valid").count() == 4
+
+    # Data without a success marker is neither trusted nor removed.
+    partial = os.path.join(target, "valid", "batch_id=2")
+    os.makedirs(partial)
+    pq.write_table(pa.table({"match_id": ["x"]}), os.path.join(partial, "part-0.parquet"))
+    with pytest.raises(RuntimeError, match="interrupted write"):
+        ingest.write_point_batch(batch, 2, target)
+    assert os.path.exists(os.path.join(partial, "part-0.parquet"))
