@@ -496,7 +496,7 @@ def match_info_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("match_id", "surface", "ingested_at")
 
 
-# Reference SQL -----------------------------------------------------------------
+# The same results in SQL ---------------------------------------------------------
 # DuckDB statements over views named after the input tables (points, net_stats,
 # match_info). They state what the jobs above return in a second, independent
 # form, written the way a table-at-a-time analysis would; the tests run both

@@ -47,12 +47,12 @@ SIDE_STEMS = [
 ]
 
 
-def match_features(points: DataFrame, net_stats: DataFrame, mode: str = "reference",
+def match_features(points: DataFrame, net_stats: DataFrame, mode: str = "original",
                    years: Sequence[str] = CLEAN_YEARS,
                    words: Sequence[str] = TEAM_EVENT_WORDS) -> DataFrame:
     """The 62-column match table over the clean matches of ``points``.
 
-    ``mode='reference'`` keeps the original break-point conventions (saved
+    ``mode='original'`` keeps the original break-point conventions (saved
     share 0 when no break point was faced in advantage matches, and points
     won as 1 minus a percentage there); ``'corrected'`` uses null for 0/0 and
     100 minus the percentage everywhere.
@@ -62,7 +62,7 @@ def match_features(points: DataFrame, net_stats: DataFrame, mode: str = "referen
     return stats.join(net, "match_id", "inner").select(*MATCH_TABLE_COLUMNS)
 
 
-# Reference SQL -----------------------------------------------------------------
+# The same results in SQL ---------------------------------------------------------
 # DuckDB statements over views named after the input tables (points, net_stats,
 # match_info). They state what the jobs above return in a second, independent
 # form, written the way a table-at-a-time analysis would; the tests run both

@@ -36,7 +36,7 @@ ADVANTAGE_KEPT_SCORES = ("0-40", "15-40", "30-40", "40-AD", "GM")
 ADVANTAGE_BREAK_SCORES = ("0-40", "15-40", "30-40", "40-AD")
 NO_AD_MARKER = "NextGen_"
 
-MODES = ("reference", "corrected")
+MODES = ("original", "corrected")
 
 
 @dataclass
@@ -154,7 +154,7 @@ def winners_errors_block() -> Block:
                   "WUEratio1", "WUEratio2", "WUEratioDiff"])
 
 
-def break_points_block(mode: str = "reference") -> Block:
+def break_points_block(mode: str = "original") -> Block:
     """Break points faced, saved and won, under advantage or no-ad scoring.
 
     Only points outside tiebreaks count. Matches whose id contains the no-ad
@@ -179,7 +179,7 @@ def break_points_block(mode: str = "reference") -> Block:
     for i in SIDES:
         has = c(f"_bk_kept{i}") > 0
         fc, lst = c(f"_bk_fc{i}"), c(f"_bk_lost{i}")
-        if mode == "reference":
+        if mode == "original":
             save = F.when(no_ad, fc - lst).otherwise(F.when(fc == 0, F.lit(0)).otherwise(fc - lst))
             pct = F.when(no_ad, ratio((fc - lst) * 100, fc)) \
                 .otherwise(F.when(fc == 0, F.lit(0.0)).otherwise(ratio((fc - lst) * 100, fc)))
@@ -191,7 +191,7 @@ def break_points_block(mode: str = "reference") -> Block:
                     (f"bkSavePct{i}", F.when(has, pct))]
     for i in SIDES:
         j = 3 - i
-        if mode == "reference":
+        if mode == "original":
             won = F.when(no_ad, 100 - c(f"bkSavePct{j}")).otherwise(1 - c(f"bkSavePct{j}"))
         else:
             won = 100 - c(f"bkSavePct{j}")
@@ -228,7 +228,7 @@ def match_winner_block() -> Block:
                  ["winner", "loser"])
 
 
-def point_blocks(mode: str = "reference") -> list[Block]:
+def point_blocks(mode: str = "original") -> list[Block]:
     """All point-log blocks in the column order of the match table."""
     return [points_won_block(), first_serve_in_block(), first_serve_won_block(),
             second_serve_won_block(), aces_double_faults_block(), winners_errors_block(),
@@ -287,7 +287,7 @@ def block_table(points: DataFrame, block: Block, **kwargs) -> DataFrame:
     return match_statistics(points, [block], **kwargs)
 
 
-# Reference SQL -----------------------------------------------------------------
+# The same results in SQL ---------------------------------------------------------
 # DuckDB statements over views named after the input tables (points, net_stats,
 # match_info). They state what the jobs above return in a second, independent
 # form, written the way a table-at-a-time analysis would; the tests run both
