@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +136,28 @@ def test_label_matches_winner(spark, sf001):
     bad = feats.join(table, "match_id").where(
         (F.col("label") == 1.0) != (F.col("winner") == 1))
     assert bad.count() == 0
+
+
+def test_corrected_match_table_differs_only_in_break_point_conventions(spark, sf001):
+    original = jobs.match_table_build(spark, sf001).toPandas().set_index("match_id").sort_index()
+    corrected = jobs.match_table_corrected(spark, sf001).toPandas().set_index("match_id") \
+        .sort_index()
+    assert list(corrected.columns) == list(original.columns)
+    assert list(corrected.index) == list(original.index)
+    break_cols = {"bkPtsSave1", "bkPtsSave2", "bkSavePct1", "bkSavePct2", "bkPtsWon1",
+                  "bkPtsWon2", "bkWonDiff", "bkSaveDiff"}
+    same = [c for c in original.columns if c not in break_cols]
+    pd.testing.assert_frame_equal(corrected[same], original[same])
+    no_ad = corrected.index.str.contains("NextGen_")
+    for i, j in ((1, 2), (2, 1)):
+        faced = corrected[f"bkPtFc{i}"]
+        none = faced == 0
+        assert corrected.loc[none, f"bkSavePct{i}"].isna().all()
+        assert (corrected.loc[none, f"bkPtsSave{i}"] == 0).all()
+        some = (faced > 0) & faced.notna()
+        pd.testing.assert_series_equal(corrected.loc[some, f"bkSavePct{i}"],
+                                       original.loc[some, f"bkSavePct{i}"])
+        has_share = corrected[f"bkSavePct{j}"].notna()
+        np.testing.assert_allclose(corrected.loc[has_share, f"bkPtsWon{i}"],
+                                   100 - corrected.loc[has_share, f"bkSavePct{j}"])
+    pd.testing.assert_frame_equal(corrected.loc[no_ad], original.loc[no_ad])
