@@ -10,8 +10,8 @@ with ``n`` (about the square root of ``n`` buckets). Bucket counts form a
 small table whose running totals give each bucket's offset; a row's global
 rank is its bucket offset plus its rank inside the bucket, computed by a
 window partitioned by bucket. The digest spreads rows evenly, so no bucket
-is large, and the offset table is broadcast with a size fixed by the prefix
-length.
+is large, and the offset table, whose size is fixed by the prefix length, is
+broadcast when that size is under a limit and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -43,11 +43,19 @@ def prefix_length(n: int) -> int:
     return max(1, min(8, math.ceil(math.log(n, 16) / 2)))
 
 
+# Largest bucket-offset table that the split broadcasts; beyond it the offsets
+# are joined by a shuffle instead.
+MAX_BROADCAST_BUCKETS = 1 << 20
+
+
 def exact_split(df: DataFrame, key: str, fraction: float = 0.8, seed: str = "10000",
-                flag: str = "is_train") -> DataFrame:
+                flag: str = "is_train",
+                max_broadcast_buckets: int = MAX_BROADCAST_BUCKETS) -> DataFrame:
     """Add ``flag``: true for exactly ``floor(fraction * n)`` rows.
 
-    Rows are ranked by (digest, key); ``key`` must be unique.
+    Rows are ranked by (digest, key); ``key`` must be unique. The offset
+    table has at most ``16 ** width`` rows, known before it is built, so it
+    is broadcast only when that bound is within ``max_broadcast_buckets``.
     """
     n = df.count()
     n_train = math.floor(fraction * n)
@@ -62,7 +70,10 @@ def exact_split(df: DataFrame, key: str, fraction: float = 0.8, seed: str = "100
             Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
     within = Window.partitionBy("_bucket").orderBy("_digest", key)
+    offsets = offsets.select("_bucket", "_offset")
+    if 16 ** width <= max_broadcast_buckets:
+        offsets = F.broadcast(offsets)
     out = (ranked.withColumn("_rank", F.row_number().over(within))
-           .join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
+           .join(offsets, "_bucket")
            .withColumn(flag, (F.col("_offset") + F.col("_rank")) <= F.lit(n_train)))
     return out.drop("_digest", "_bucket", "_rank", "_offset")

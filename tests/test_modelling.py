@@ -220,6 +220,14 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
          exact_split(ids.coalesce(1), "match_id", 0.8, "10000").collect()}
     assert a == b
     assert sum(a.values()) == 800
+    hinted = exact_split(ids, "match_id", 0.8, "10000")
+    shuffled = exact_split(ids, "match_id", 0.8, "10000", max_broadcast_buckets=1)
+
+    def forced_broadcast(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert forced_broadcast(hinted) and not forced_broadcast(shuffled)
+    assert {r["match_id"]: r["is_train"] for r in shuffled.collect()} == a
 
 
 def test_selection_jobs_agree_with_moments_on_training_rows(spark, sf001):
