@@ -25,6 +25,9 @@ TIE_TOLERANCE = 1e-10
 # Largest exhaustive search allowed; beyond it use forward selection.
 MAX_EXHAUSTIVE = 20
 
+# Subsets scored per stacked solve, which bounds the driver memory of a search.
+SCORE_CHUNK = 4096
+
 
 @dataclass
 class Step:
@@ -71,6 +74,16 @@ def rss_of_many(m: Moments, label: str, combos: Sequence[Sequence[str]]) -> list
     return out
 
 
+def _scored_in_chunks(m: Moments, label: str, combos, size: int | None = None):
+    """(subset, rss) in the order ``combos`` yields them, ``SCORE_CHUNK`` solves at a time."""
+    size = size or SCORE_CHUNK
+    while True:
+        chunk = list(itertools.islice(combos, size))
+        if not chunk:
+            return
+        yield from zip(chunk, rss_of_many(m, label, chunk))
+
+
 def bic(n: int, rss: float, tss: float, k: int) -> float:
     """Schwarz criterion relative to the intercept-only model."""
     if rss <= 0:
@@ -95,8 +108,7 @@ def best_subsets(m: Moments, label: str, candidates: Sequence[str]) -> list[Step
     out = []
     for k in range(1, len(candidates) + 1):
         best, best_cols = None, None
-        combos = list(itertools.combinations(candidates, k))
-        for combo, rss in zip(combos, rss_of_many(m, label, combos)):
+        for combo, rss in _scored_in_chunks(m, label, itertools.combinations(candidates, k)):
             if rss is not None and _better(rss, best, tss):
                 best, best_cols = rss, list(combo)
         if best_cols is not None:

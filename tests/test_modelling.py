@@ -95,6 +95,20 @@ def test_stacked_subset_scores_equal_single_solves():
                 assert got == pytest.approx(single, rel=1e-12, abs=1e-12)
 
 
+def test_best_subsets_do_not_depend_on_chunk_size(monkeypatch):
+    """Made-up moments with ties broken by candidate order."""
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(60, 8))
+    centred = data - data.mean(axis=0)
+    names = ["label"] + [f"x{i}" for i in range(7)]
+    m = selection.Moments(names, 60, data.mean(axis=0), centred.T @ centred)
+    whole = selection.best_subsets(m, "label", names[1:])
+    monkeypatch.setattr(selection, "SCORE_CHUNK", 3)
+    chunked = selection.best_subsets(m, "label", names[1:])
+    assert [(s.k, s.predictors, s.rss) for s in chunked] == \
+        [(s.k, s.predictors, s.rss) for s in whole]
+
+
 def test_least_squares_coefficients_match_numpy(spark):
     x, y = _random_rows(3, 200, 3)
     df, names = _frame(spark, x, y)
