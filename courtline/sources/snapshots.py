@@ -29,20 +29,20 @@ def input_state(spark: SparkSession, paths: Sequence[str]) -> str:
 
     The files are listed by Spark's ``binaryFile`` source with only its
     metadata columns selected, so no file content is read and a large folder
-    is listed by Spark's parallel file listing, in one small job.
+    is listed by Spark's parallel file listing; all paths are summarised in
+    one small job.
     """
-    parts = []
-    for path in paths:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(path).select("path", "modificationTime", "length"))
-        row = files.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("length").alias("bytes"),
-            F.max("modificationTime").alias("latest"),
-            F.sum(F.xxhash64("path", "modificationTime", "length")
-                  .cast("decimal(38,0)")).alias("files")).first()
-        parts.append(f"{path}|{row['n']}|{row['bytes']}|{row['latest']}|{row['files']}")
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(list(paths)).select("path", "modificationTime", "length"))
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("latest"),
+        F.sum(F.xxhash64("path", "modificationTime", "length")
+              .cast("decimal(38,0)")).alias("files")).first()
+    text = "|".join([*paths, str(row["n"]), str(row["bytes"]), str(row["latest"]),
+                     str(row["files"])])
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
 
 
 def _filesystem(spark: SparkSession, path: str):

@@ -45,7 +45,8 @@ def test_csv_points_keep_file_order(spark, csv_dir, sf0001):
     assert got_order == want["Pt"].tolist()
 
 
-@pytest.mark.parametrize("name", ["match_table_build", "clean_match_ids", "net_points"])
+@pytest.mark.parametrize("name", ["match_table_build", "clean_match_ids", "net_points",
+                                  "match_table_saved", "difference_features"])
 def test_jobs_agree_on_csv_and_parquet(spark, csv_dir, sf0001, name):
     from_csv = getattr(jobs, name)(spark, csv_dir).toPandas()
     from_parquet = getattr(jobs, name)(spark, sf0001).toPandas()
