@@ -8,8 +8,10 @@ the number of distinct values.
 
 Growth stops at a node with fewer than ``min_child`` rows on a side of every
 split, at ``max_depth``, or when the best split gains less than
-``min_gain_share`` of the root's entropy, the same rule a deviance-based tree
-applies at its root.
+``min_gain_share`` of the root's entropy. A classic deviance tree instead
+refuses to split a node whose own deviance is under a share of the root's;
+MLlib has no such node threshold, so the gain floor is the nearest rule it
+offers, and the two trees are alike but not equal.
 """
 
 from __future__ import annotations
