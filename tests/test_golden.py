@@ -208,6 +208,14 @@ def test_missing_second_serve_flag_makes_second_serve_shares_missing(spark):
         assert row[c] is None, c
 
 
+def test_match_without_any_second_serve_flag_leaves_the_table(spark):
+    points = _rows(POINTS_CSV)
+    for r in points:
+        if r["match_id"] == B:
+            r["X2ndIn"] = None
+    assert set(_by_match(_table(spark, points=points))) == {A}
+
+
 def test_net_rows_decide_whether_a_match_stays(spark):
     without_b = [r for r in _rows(NET_CSV) if r["match_id"] != B]
     assert set(_by_match(_table(spark, net=without_b))) == {A}
