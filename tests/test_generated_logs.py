@@ -1,4 +1,4 @@
-"""Generated point logs: the single-aggregate match table equals its SQL statement.
+"""Generated inputs: the match table equals its SQL statement, and the split stays exact.
 
 Hypothesis invents small logs (made up for the test) with the awkward parts
 of real charting data: missing second-serve and outcome flags, unknown and
@@ -14,6 +14,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings, target
 from hypothesis import strategies as st
 
+from courtline.operators.sampling import exact_split
 from courtline.plans.match_table import MATCH_TABLE_SQL, match_features
 from courtline.sources.schemas import NET_STATS_SCHEMA, POINTS_SCHEMA
 from tests.frames import assert_frames_match
@@ -108,3 +109,15 @@ def test_match_table_equals_sql_on_generated_logs(spark, matches):
     # Prefer logs that keep more matches, so the comparison covers more rows.
     target(float(len(actual)))
     assert_frames_match(actual, expected, ["match_id"])
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.integers(0, 3000), st.integers(1, 9), st.sampled_from(["10000", "7"]))
+def test_split_is_exact_for_any_number_of_matches(spark, n, parts, seed):
+    # Made-up match ids; the split needs only unique keys.
+    ids = spark.range(n).selectExpr("concat('m', cast(id AS string)) AS match_id")
+    a = {r[0]: r[1] for r in exact_split(ids.repartition(parts), "match_id", 0.8, seed).collect()}
+    b = {r[0]: r[1] for r in exact_split(ids.coalesce(1), "match_id", 0.8, seed).collect()}
+    assert a == b and len(a) == n
+    assert sum(a.values()) == (8 * n) // 10
