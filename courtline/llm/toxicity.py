@@ -67,19 +67,21 @@ def without_copies(rows: Sequence[str]) -> list[str]:
 
 
 def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
-                            steps: int = 1_500, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights, the intercept last, that minimise the non-negative PU risk under logistic loss."""
+                            steps: int = 500, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+    """Weights, the intercept last, that minimise the non-negative PU risk under sigmoid loss.
+
+    That loss is bounded, so confident toxic documents can't make up for others.
+    """
     toxic, unlabelled = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (toxic, unlabelled))
     weights = np.zeros(toxic.shape[1])
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        g_toxic, g_unlabelled = toxic @ weights, unlabelled @ weights
-        clean_risk = np.logaddexp(0, g_unlabelled).mean() - prior * np.logaddexp(0, g_toxic).mean()
-        up_toxic, up_unlabelled = 1 / (1 + np.exp(-g_toxic)), 1 / (1 + np.exp(-g_unlabelled))
-        of_clean = unlabelled.T @ up_unlabelled / len(unlabelled) - prior * (toxic.T @ up_toxic) / len(toxic)
-        of_toxic = prior * (toxic.T @ (up_toxic - 1)) / len(toxic)
-        slope = of_toxic + of_clean if clean_risk >= 0 else -of_clean
+        of_toxic, of_unlabelled = (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) for x in (toxic, unlabelled))
+        clean_risk = of_unlabelled.mean() - prior * of_toxic.mean()
+        up_toxic = prior * (toxic.T @ (of_toxic * (1 - of_toxic))) / len(toxic)
+        up_unlabelled = unlabelled.T @ (of_unlabelled * (1 - of_unlabelled)) / len(unlabelled)
+        slope = up_unlabelled - 2 * up_toxic if clean_risk >= 0 else up_toxic - up_unlabelled
         slope[:-1] += decay * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
