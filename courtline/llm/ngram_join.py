@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -38,7 +38,9 @@ from courtline.llm.textarrays import WordHasher, mix, pieces, shingle_sets, text
 
 SLICE_BYTES = 1 << 20
 #: Regions with so many documents at most are compared pair by pair.
-SMALL_REGION = 32
+SMALL_REGION = 128
+#: Of a larger region so many further documents are compared with all others in each round.
+PIVOTS = 16
 
 
 @lru_cache(maxsize=4)
@@ -146,16 +148,21 @@ def linked_documents(members: DataFrame, sets: DataFrame, similarity: int) -> Da
         with_pivot = regions.where(~small & (F.col("node") != F.col("pivot")))
         pairs = with_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
         if not first:
-            x = regions.where(small).select("region", F.col("node").alias("a"), F.col("component").alias("of_a"))
-            y = regions.where(small).select("region", F.col("node").alias("b"), F.col("component").alias("of_b"))
-            pairs = pairs.union(x.join(y, "region").where("a < b AND of_a != of_b").select("a", "b"))
+            # Small regions pair by pair, and some documents of each large one with all its others.
+            order = Window.partitionBy("region").orderBy("node")
+            x = regions.withColumn("nth", F.row_number().over(order)).where(small | (F.col("nth") <= PIVOTS))
+            x = x.select("region", F.col("node").alias("a"), F.col("component").alias("of_a"), "size")
+            y = regions.select("region", F.col("node").alias("b"), F.col("component").alias("of_b"))
+            pairs = pairs.union(x.join(y, "region").where("a != b AND of_a != of_b")
+                                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         compared = written(_distances(pairs.distinct(), sets))
         new = compared.where(F.col("shared") * 100 >= F.col("joint") * similarity).select("a", "b")
         links = written(new if links is None else links.unionByName(new))
         components = connected_components(links)
 
         ring = F.floor((1 - F.col("shared") / F.col("joint")) / edge)
-        placed = with_pivot.join(compared, (compared.a == with_pivot.pivot) & (compared.b == with_pivot.node))
+        left = with_pivot if first else with_pivot.join(x.select("region", F.col("a").alias("node")), ["region", "node"], "left_anti")
+        placed = left.join(compared, (compared.a == left.pivot) & (compared.b == left.node))
         rings = placed.select(F.explode(F.array(F.xxhash64("region", ring), F.xxhash64("region", ring + 1))).alias("region"), "node")
         labelled = (rings.join(components, "node", "left")
                     .select("region", "node", F.coalesce("component", "node").alias("component")))
