@@ -74,7 +74,8 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         used[gain.argmax()] = True
         while True:
             best = np.zeros_like(x)
-            best[used] = np.linalg.lstsq(a[:, used], b, rcond=None)[0]
+            own = a[:, used]
+            best[used] = np.linalg.solve(own.T @ own + 1e-9 * np.eye(own.shape[1]), own.T @ b)
             low = used & (best <= 0)
             if not low.any():
                 break
@@ -99,7 +100,9 @@ def pack_sizes(counts: np.ndarray) -> list[tuple[list[int], int]]:
     for place in range(3):
         np.add.at(uses, (patterns[:, place], np.arange(len(patterns))), 1)
     if len(patterns):
-        repeats = non_negative_least_squares(uses[1:], left[1:].astype(float))
+        # Errors count by size: small pieces left over find room more easily than large ones.
+        weight = np.arange(1, size + 1) / size
+        repeats = non_negative_least_squares(uses[1:] * weight[:, None], left[1:] * weight)
         for k in np.argsort(-repeats, kind="stable"):
             sizes = [int(s) for s in patterns[k] if s]
             need = {s: sizes.count(s) for s in sizes}

@@ -28,6 +28,8 @@ SAMPLE_DOCUMENTS = 5_000
 PASSAGE_BYTES = 2_000
 SLICE_BYTES = 2 << 20
 WIDTH = 16
+#: Shares of 127 characters and of all others, and five more.
+FEATURES = 133
 
 
 def passages(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +40,9 @@ def passages(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple
     starts = np.union1d(np.append(ends[ends < offsets[-1]], 0), offsets[:-1])
     extra = [np.arange(a + PASSAGE_BYTES, b, PASSAGE_BYTES) for a, b in zip(starts, np.append(starts[1:], offsets[-1])) if b - a > PASSAGE_BYTES]
     starts = np.unique(np.concatenate([starts, *extra]))
-    # Empty texts share their start with the next one, so they get a row of their own below.
+    starts = starts[starts < offsets[-1]]
+    if not len(starts):
+        return np.zeros((len(offsets) - 1, FEATURES), np.float32), np.arange(len(offsets) - 1)
     sizes = np.diff(np.append(starts, offsets[-1]))
     number = np.repeat(np.arange(len(starts)), sizes)
     chars = np.minimum(data[:-1], 127).astype(np.int64)
@@ -58,13 +62,12 @@ def passages(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple
         np.sqrt(counts / length), np.stack([
             counts[:, 65:91].sum(1) / length[:, 0], repeats / np.maximum(n_words, 1), np.log1p(sizes) / 8,
             sizes / np.maximum(n_words, 1) / 10, (times[same.ravel()] > 1)], axis=1)]).astype(np.float32)
+    # Empty texts share their start with the next one, so their passages are added here.
     empty = np.flatnonzero(np.diff(offsets) == 0)
     owner = np.append(owner, empty)
     order = np.argsort(owner, kind="stable")
-    features = np.vstack([features, np.zeros((len(empty), features.shape[1]), np.float32)])[order]
-    keep = np.diff(offsets)[owner[order]] > 0
-    keep |= order >= len(starts)
-    return features[keep], np.searchsorted(owner[order][keep], np.arange(len(offsets) - 1))
+    features = np.vstack([features, np.zeros((len(empty), FEATURES), np.float32)])[order]
+    return features, np.searchsorted(owner[order], np.arange(len(offsets) - 1))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
