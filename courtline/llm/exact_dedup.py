@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import read_documents, texts, written
+from courtline.llm.tables import read_documents, written
 
 #: White space that does not count, as a regular expression.
 IGNORED = r"[\x20\x09-\x0D]+"
