@@ -23,17 +23,7 @@ def strict_count(pred: Column) -> Column:
         .otherwise(F.count_if(pred))
 
 
-def count_where(pred: Column) -> Column:
-    """Rows where ``pred`` holds; unknown rows do not count."""
-    return F.count_if(F.coalesce(pred, F.lit(False)))
-
-
 def strict_mean(value: Column, where: Column) -> Column:
     """Mean of ``value`` over rows where ``where`` holds; null if any is null."""
     return F.when(F.count_if(where & value.isNull()) > 0, F.lit(None).cast("double")) \
         .otherwise(F.avg(F.when(where, value)))
-
-
-def last_by(value: Column, order: str | Column) -> Column:
-    """Value on the row with the highest ``order`` in the group."""
-    return F.max_by(value, order)

@@ -16,11 +16,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def regex_match(c: str | Column, pattern: str) -> Column:
-    """Unanchored regular-expression test; null input gives null."""
-    return col_of(c).rlike(pattern)
-
-
 def contains_ignore_case(c: str | Column, text: str) -> Column:
     """Literal substring test ignoring case; null input gives null."""
     return F.lower(col_of(c)).contains(text.lower())
@@ -31,11 +26,6 @@ def regex_extract(c: str | Column, pattern: str) -> Column:
     return F.regexp_substr(col_of(c), F.lit(pattern))
 
 
-def is_in(c: str | Column, values: Iterable) -> Column:
-    """Membership in a literal list; a null input is not a member."""
-    return F.coalesce(col_of(c).isin(list(values)), F.lit(False))
-
-
 def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:
     """True when the text starts with one of ``prefixes``.
 
@@ -62,21 +52,6 @@ def contains_none(c: str | Column, words: Iterable[str]) -> Column:
     return expr
 
 
-def if_else(test: Column, yes, no) -> Column:
-    """Conditional whose result is null when the test is null."""
-    return F.when(test, yes).when(~test, no)
-
-
-def is_missing(c: str | Column, floating: bool = False) -> Column:
-    """Null, or NaN for floating columns."""
-    col = col_of(c)
-    return (col.isNull() | F.isnan(col)) if floating else col.isNull()
-
-
-def round_half_even(c: str | Column, digits: int) -> Column:
-    return F.bround(col_of(c), digits)
-
-
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double; 0/0 and x/0 give null instead of failing."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
@@ -86,11 +61,6 @@ def first_chars(c: str | Column, n: int) -> Column:
     return F.substring(col_of(c), 1, n)
 
 
-def other_side(c: str | Column) -> Column:
-    """The opponent of side 1 or 2."""
-    return F.when(col_of(c) == 1, F.lit(2)).otherwise(F.lit(1))
-
-
 def double_literal(x: float) -> str:
     """A Spark SQL double literal that parses back to exactly ``x``."""
     v = float(x)

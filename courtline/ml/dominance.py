@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from courtline.ml import logistic
 
-# Largest predictor set analysed; the number of fits doubles with each one.
-MAX_PREDICTORS = 12
+# Subsets fitted in the same passes over the rows.
+FITS_PER_PASS = 256
 
 
 @dataclass
@@ -73,12 +73,10 @@ def analyse(train: DataFrame, label: str, predictors: Sequence[str]) -> Dominanc
     ``train`` must have no nulls in ``label`` or ``predictors``.
     """
     predictors = list(predictors)
-    if len(predictors) > MAX_PREDICTORS:
-        raise ValueError(f"dominance analysis over {len(predictors)} predictors; "
-                         f"at most {MAX_PREDICTORS} are allowed")
     subsets = [list(c) for s in range(1, len(predictors) + 1)
                for c in itertools.combinations(predictors, s)]
-    fits = logistic.fit_many(train, label, subsets)
+    fits = [f for k in range(0, len(subsets), FITS_PER_PASS)
+            for f in logistic.fit_many(train, label, subsets[k:k + FITS_PER_PASS])]
     r2 = {frozenset(): 0.0}
     for subset, f in zip(subsets, fits):
         r2[frozenset(subset)] = f.r2_mcfadden

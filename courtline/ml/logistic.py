@@ -193,6 +193,10 @@ def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
     return out
 
 
+class NotConverged(RuntimeError):
+    """Newton's method didn't settle, as when the predictors separate the classes."""
+
+
 def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
              max_iter: int = 50, tol: float = 1e-8) -> list[LogisticFit]:
     """Fit one logistic model per predictor subset on the same rows.
@@ -200,7 +204,8 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
     ``data`` must hold ``label`` (0/1) and every predictor named in
     ``subsets`` with no nulls; callers drop incomplete rows first so that all
     models see the same rows. ``data`` should be materialised, since it is
-    read once per iteration.
+    read once per iteration. A model that hasn't converged after ``max_iter``
+    steps raises ``NotConverged``.
     """
     features: list[str] = []
     for s in subsets:
@@ -235,7 +240,9 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
             info, grad, dev = results[m]
             prev = last_dev.get(m)
             converged = prev is not None and abs(dev - prev) / (abs(dev) + 0.1) < tol
-            if converged or it > max_iter:
+            if it > max_iter and not converged:
+                raise NotConverged(f"no convergence in {max_iter} steps for {', '.join(subsets[m])}")
+            if converged:
                 done[m] = LogisticFit(list(subsets[m]), beta[m].copy(), info, dev, null_dev,
                                       n, it - 1, converged)
                 continue

@@ -22,8 +22,8 @@ from courtline.ml.moments import Moments
 # Relative tolerance under which two residual sums of squares count as tied.
 TIE_TOLERANCE = 1e-10
 
-# Largest exhaustive search allowed; beyond it use forward selection.
-MAX_EXHAUSTIVE = 20
+# Share of the largest eigenvalue under which collinear predictors add no direction.
+COLLINEAR = 1e-12
 
 # Subsets scored per stacked solve, which bounds the driver memory of a search.
 SCORE_CHUNK = 4096
@@ -39,8 +39,8 @@ class Step:
     added: str | None = None
 
 
-def rss_of(m: Moments, label: str, cols: Sequence[str]) -> float | None:
-    """Residual sum of squares, or None when the predictors are collinear."""
+def rss_of(m: Moments, label: str, cols: Sequence[str]) -> float:
+    """Residual sum of squares; collinear predictors explain what their span does."""
     y = m.names.index(label)
     idx = m.index(cols)
     s_yy = m.scatter[y, y]
@@ -49,12 +49,13 @@ def rss_of(m: Moments, label: str, cols: Sequence[str]) -> float | None:
     s_aa = m.scatter[np.ix_(idx, idx)]
     s_ay = m.scatter[idx, y]
     if np.linalg.matrix_rank(s_aa) < len(idx):
-        return None
-    beta = np.linalg.solve(s_aa, s_ay)
+        beta = np.linalg.pinv(s_aa, rcond=COLLINEAR, hermitian=True) @ s_ay
+    else:
+        beta = np.linalg.solve(s_aa, s_ay)
     return float(max(s_yy - s_ay @ beta, 0.0))
 
 
-def rss_of_many(m: Moments, label: str, combos: Sequence[Sequence[str]]) -> list[float | None]:
+def rss_of_many(m: Moments, label: str, combos: Sequence[Sequence[str]]) -> list[float]:
     """``rss_of`` for many subsets of one size, with stacked solves."""
     if not combos:
         return []
@@ -65,12 +66,14 @@ def rss_of_many(m: Moments, label: str, combos: Sequence[Sequence[str]]) -> list
     s_aa = m.scatter[idx[:, :, None], idx[:, None, :]]
     s_ay = m.scatter[idx, y]
     full = np.linalg.matrix_rank(s_aa) == idx.shape[1]
-    out: list[float | None] = [None] * len(combos)
+    out = [0.0] * len(combos)
     if full.any():
         beta = np.linalg.solve(s_aa[full], s_ay[full][..., None])[..., 0]
         fitted = np.einsum("ij,ij->i", s_ay[full], beta)
         for pos, value in zip(np.flatnonzero(full), fitted):
             out[pos] = float(max(m.scatter[y, y] - value, 0.0))
+    for pos in np.flatnonzero(~full):
+        out[pos] = rss_of(m, label, combos[pos])
     return out
 
 
@@ -101,15 +104,12 @@ def best_subsets(m: Moments, label: str, candidates: Sequence[str]) -> list[Step
     Subsets are visited in lexicographic order of the candidate list, so a
     tie goes to the one that comes first in that order.
     """
-    if len(candidates) > MAX_EXHAUSTIVE:
-        raise ValueError(f"exhaustive search over {len(candidates)} predictors; "
-                         f"at most {MAX_EXHAUSTIVE} are allowed")
     tss = m.scatter[m.names.index(label)][m.names.index(label)]
     out = []
     for k in range(1, len(candidates) + 1):
         best, best_cols = None, None
         for combo, rss in _scored_in_chunks(m, label, itertools.combinations(candidates, k)):
-            if rss is not None and _better(rss, best, tss):
+            if _better(rss, best, tss):
                 best, best_cols = rss, list(combo)
         if best_cols is not None:
             out.append(Step(k, best_cols, best, bic(m.n, best, tss, k), m.n))
@@ -127,10 +127,8 @@ def forward_selection(m: Moments, label: str, candidates: Sequence[str]) -> list
             if c in chosen:
                 continue
             rss = rss_of(m, label, chosen + [c])
-            if rss is not None and _better(rss, best, tss):
+            if _better(rss, best, tss):
                 best, best_col = rss, c
-        if best_col is None:
-            break
         chosen.append(best_col)
         out.append(Step(k, list(chosen), best, bic(m.n, best, tss, k), m.n, added=best_col))
     return out

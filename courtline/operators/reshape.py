@@ -22,35 +22,8 @@ def unpivot_sides(df: DataFrame, ids: Sequence[str], stems: Sequence[str],
     return df.select(*ids, F.inline(F.array(*structs)))
 
 
-def pivot_side(df: DataFrame, key: str, side: str, value: str, prefix: str,
-               sides: Sequence[int] = (1, 2)) -> DataFrame:
-    """Long to wide for one value: ``<prefix><side>``; an absent cell is null.
-
-    The side values are given, so Spark does not need a job to find them.
-    """
-    return (df.groupBy(key).pivot(side, list(sides)).agg(F.first(value))
-            .toDF(key, *[f"{prefix}{s}" for s in sides]))
-
-
-def pivot_sides(df: DataFrame, key: str, side: str, values: Sequence[str],
-                sides: Sequence[int] = (1, 2)) -> DataFrame:
-    """Long to wide for several values, ordered ``a1, a2, b1, b2``."""
-    wide = df.groupBy(key).pivot(side, list(sides)).agg(
-        *[F.first(v).alias(v) for v in values])
-    renamed = wide.toDF(key, *[f"{v}{s}" for s in sides for v in values])
-    return renamed.select(key, *[f"{v}{s}" for v in values for s in sides])
-
-
 def stack_metrics(df: DataFrame, ids: Sequence[str], metrics: Sequence[str],
                   name: str = "metric", value: str = "value") -> DataFrame:
     """One row per input row and metric, values cast to double."""
     cast = df.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics])
     return cast.unpivot(list(ids), list(metrics), name, value)
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping duplicates."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out

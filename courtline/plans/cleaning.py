@@ -109,18 +109,23 @@ def clean_match_ids(points: DataFrame, years: Sequence[str] = CLEAN_YEARS,
             .agg(*last_point_flag_aggs()).where(clean_condition()).select("match_id"))
 
 
+# Parts that the points of one match are dealt to when they are shuffled.
+MATCH_PARTS = 16
+
+
 def clean_points(points: DataFrame, years: Sequence[str] = CLEAN_YEARS,
                  words: Sequence[str] = TEAM_EVENT_WORDS) -> DataFrame:
     """Every point of a clean match, unchanged, plus ``year``.
 
     The ids come from one aggregate; a left-semi join brings back the rows.
-    Adaptive execution broadcasts the id side only when its measured size is
-    under the broadcast threshold and otherwise shuffles both sides on
-    ``match_id``.
+    One match may hold a large share of all points, so its points are dealt
+    over ``MATCH_PARTS`` parts and every id is repeated for each part.
     """
     scoped = points.where(in_scope(years, words))
-    ids = clean_match_ids(points, years, words)
-    return (scoped.join(ids, "match_id", "left_semi")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(MATCH_PARTS - 1))).alias("_part")
+    ids = clean_match_ids(points, years, words).select("match_id", parts)
+    dealt = scoped.withColumn("_part", F.pmod(F.hash("point_seq"), F.lit(MATCH_PARTS)))
+    return (dealt.join(ids, ["match_id", "_part"], "left_semi").select(*scoped.columns)
             .withColumn("year", first_chars("match_id", 4)))
 
 

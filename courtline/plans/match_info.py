@@ -24,7 +24,7 @@ CAREER_STEMS = ["firstSvPct", "fstSvWon", "sndSvWon", "aces", "df", "bkSavePct"]
 def normalise_surface(col: Column) -> Column:
     """Trimmed, first letter upper case and the rest lower case; null stays null."""
     text = F.trim(col)
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, F.lit(2), F.length(text))))
 
 
 def latest_rows(df: DataFrame, key: str, ts: str, what: str) -> DataFrame:

@@ -178,17 +178,11 @@ ERRORS_SCHEMA = StructType([
 ])
 
 
-def error_rate(scored: DataFrame, prediction: str = "prediction") -> float | None:
-    """1 - share of rows predicted correctly, rounded to five places."""
-    v = scored.agg(F.avg((F.col(prediction) == F.col(LABEL)).cast("double"))).first()[0]
-    return None if v is None else round(1.0 - float(v), 5)
-
-
 def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
     """Test-set error of logistic, LDA, QDA and tree fitted on the training rows.
 
-    A classifier that cannot be fitted on these rows (a singular covariance,
-    a single class) reports null. All four predictions are added to the test
+    Logistic, LDA or QDA report null where these rows don't define them (a
+    singular covariance, a single class); any other failure stops the job. All four predictions are added to the test
     rows and scored in one aggregate.
     """
     data = split.complete(predictors)
@@ -209,10 +203,7 @@ def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
                 models[name] = build(*classes, predictors)
             except ValueError:
                 pass
-    try:
-        models["DecisionTree"] = tree.fit_tree(data.train, LABEL, predictors)
-    except Exception:  # MLlib reports an unusable training set in several ways.
-        pass
+    models["DecisionTree"] = tree.fit_tree(data.train, LABEL, predictors)
     scored = test
     for name, model in models.items():
         if name == "Logistic":

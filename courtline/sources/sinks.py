@@ -1,7 +1,7 @@
 """Writing and reading back the tables the jobs leave behind.
 
 Tables are Parquet. A keyed table that later loads update is kept as a
-sequence of immutable versions (``v000001``, ``v000002``, ...): a merge reads
+sequence of immutable versions (``v000001-...``, ``v000002-...``, ...): a merge reads
 the current version, combines it with the new rows, keeps the latest row per
 key and writes the next version. Readers always see a complete version, a
 failed merge leaves the previous one current, and no file is ever deleted.
@@ -9,6 +9,7 @@ failed merge leaves the previous one current, and no file is ever deleted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,40 +45,34 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def table_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers present under ``path``, ascending."""
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete version folders under ``path``, oldest first."""
     fs, jpath = _filesystem(spark, path)
     if not fs.exists(jpath):
         return []
-    versions = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[1:]))
-    return sorted(versions)
-
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION_PREFIX}{version:06d}"
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(folder.getName() for folder in folders
+                  if folder.getName().startswith(VERSION_PREFIX)
+                  and fs.exists(folder.suffix("/_SUCCESS")))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     versions = table_versions(spark, path)
     if not versions:
         return None
-    return spark.read.parquet(version_path(path, versions[-1]))
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
 def merge_versioned(spark: SparkSession, updates: DataFrame, path: str, combine) -> DataFrame:
     """Write ``combine(current, updates)`` as the next version and return it.
 
     ``combine`` receives the current table (or None) and the new rows and
-    returns the merged table.
+    returns the merged table. Every attempt writes to a folder of its own, so
+    what an aborted one leaves is never read and never in the way.
     """
     versions = table_versions(spark, path)
-    current = spark.read.parquet(version_path(path, versions[-1])) if versions else None
-    merged = combine(current, updates)
-    target = version_path(path, (versions[-1] if versions else 0) + 1)
+    number = int(versions[-1][len(VERSION_PREFIX):].split("-")[0]) + 1 if versions else 1
+    merged = combine(read_current(spark, path), updates)
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

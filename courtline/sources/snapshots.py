@@ -19,6 +19,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,18 @@ def input_state(spark: SparkSession, paths: Sequence[str]) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
 
 
+@lru_cache(maxsize=1)
+def code_state() -> str:
+    """A digest of the code that defines tables, so that none computed by other code is reused."""
+    digest = hashlib.sha256()
+    for part in ("functions", "operators", "plans", "sources"):
+        folder = resources.files("courtline") / part
+        for file in sorted(folder.iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,7 +86,7 @@ def ensure_written(spark: SparkSession, base: str, inputs: Sequence[str],
     ``write(folder)`` runs only when no complete copy exists, and then into a
     new folder of its own, so no earlier output is ever replaced or removed.
     """
-    key = input_state(spark, inputs)
+    key = hashlib.sha256((input_state(spark, inputs) + code_state()).encode()).hexdigest()[:24]
     folder = completed_copy(spark, base, key)
     if folder is None:
         folder = f"{base.rstrip('/')}/{key}-{uuid.uuid4().hex[:12]}"

@@ -20,8 +20,9 @@ the result is exactly-once even though the write is repeated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline.plans.match_info import MATCH_INFO_CURRENT_SQL, merge_current
@@ -29,6 +30,7 @@ from courtline.sources import readers, sinks
 from courtline.sources.schemas import MATCH_INFO_SCHEMA, POINTS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -53,28 +55,31 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Folders of a batch's finished writes; a stopped write lacks Spark's success marker."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path))
+    return [f"{folder}/{name}" for name in names
+            if name.startswith(ATTEMPT_COLUMN) and fs.exists(path.suffix(f"/{name}/_SUCCESS"))]
+
+
 def _write_batch_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` unless an earlier attempt of the batch already did.
+    """Write ``df`` to a new folder in ``folder`` unless an earlier attempt of the batch was finished."""
+    if not _complete_attempts(df.sparkSession, folder):
+        df.write.parquet(f"{folder}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
-    A folder with Spark's success marker is complete and is left as it is.
-    A folder without data files (what an aborted write leaves) is written
-    into. A folder holding data files but no marker comes from a write that
-    stopped while committing; it is neither read as complete nor removed,
-    and the query stops so that someone can inspect it.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+
+def _read_batches(spark: SparkSession, base: str) -> DataFrame:
+    """The first finished write of every batch under ``base``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        if fs.exists(path.suffix("/_SUCCESS")):
-            return
-        visible = [st for st in fs.listStatus(path)
-                   if not st.getPath().getName().startswith(("_", "."))]
-        if visible:
-            raise RuntimeError(f"{folder} holds part of an interrupted write of this batch; "
-                               "move it aside, then restart the query")
-    df.write.mode("append").parquet(folder)
+    batches = [f"{base}/{status.getPath().getName()}" for status in fs.listStatus(path)
+               if status.getPath().getName().startswith(BATCH_COLUMN)]
+    found = [attempts[0] for batch in sorted(batches) if (attempts := _complete_attempts(spark, batch))]
+    return spark.read.parquet(*found)
 
 
 def write_point_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -115,13 +120,13 @@ def ingest_points(spark: SparkSession, source: str, target: str, checkpoint: str
 
 def ingested_points(spark: SparkSession, target: str) -> DataFrame:
     """The typed point table written by ``ingest_points``, one row per key."""
-    valid = spark.read.parquet(target + "/valid").drop(BATCH_COLUMN)
+    valid = _read_batches(spark, target + "/valid")
     return readers.latest_per_key(valid.select(*readers.LOADED_POINT_COLUMNS),
                                   ["match_id", "point_seq"], "ingested_at")
 
 
 def quarantined_points(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target + "/quarantine")
+    return _read_batches(spark, target + "/quarantine")
 
 
 def upsert_match_info(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -150,15 +155,6 @@ def current_match_info(spark: SparkSession, target: str) -> DataFrame:
     return current
 
 
-def stream_row_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Rows kept and quarantined per micro-batch of the point ingest."""
-    kept = spark.read.parquet(target + "/valid").groupBy(BATCH_COLUMN) \
-        .agg(F.count(F.lit(1)).alias("kept"))
-    quarantined = spark.read.parquet(target + "/quarantine").groupBy(BATCH_COLUMN) \
-        .agg(F.count(F.lit(1)).alias("quarantined"))
-    return kept.join(quarantined, BATCH_COLUMN, "full").na.fill(0)
-
-
 # The same results in SQL ---------------------------------------------------------
 # DuckDB statements over views named after the input tables (points, net_stats,
 # match_info). They state what the jobs above return in a second, independent

@@ -139,7 +139,7 @@ def _made_up_points(spark):
               "TB int, X1stIn int, X2ndIn int, Notes string, ingested_at timestamp")
 
 
-def test_replayed_batch_adds_no_rows_and_partial_folder_stops(spark):
+def test_replayed_batch_adds_no_rows_and_partial_folder_is_passed_over(spark):
     target = tempfile.mkdtemp(prefix="courtline-batch-")
     batch = _made_up_points(spark)
     ingest.write_point_batch(batch, 0, target)
@@ -153,10 +153,10 @@ def test_replayed_batch_adds_no_rows_and_partial_folder_stops(spark):
     ingest.write_point_batch(batch, 1, target)
     assert spark.read.parquet(target + "/valid").count() == 4
 
-    # Data without a success marker is neither trusted nor removed.
-    partial = os.path.join(target, "valid", "batch_id=2")
+    # Data without a success marker is neither trusted nor removed, and the batch is written anew.
+    partial = os.path.join(target, "valid", "batch_id=2", "attempt=0")
     os.makedirs(partial)
     pq.write_table(pa.table({"match_id": ["x"]}), os.path.join(partial, "part-0.parquet"))
-    with pytest.raises(RuntimeError, match="interrupted write"):
-        ingest.write_point_batch(batch, 2, target)
+    ingest.write_point_batch(batch, 2, target)
+    assert ingest._read_batches(spark, target + "/valid").count() == 6
     assert os.path.exists(os.path.join(partial, "part-0.parquet"))
