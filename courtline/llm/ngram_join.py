@@ -2,34 +2,34 @@
 
 The distance is a metric, which allows the join to work on regions:
 
-1. Regions. If two sets are similar, few elements tell them apart. Shingles
-   are dealt by hash into more classes than there can be differing ones, so
-   similar documents agree on one whole class at least. Documents that agree
-   on a class share a region. The number of classes follows from the size of
-   the set; a document near a border between two numbers enters the regions
-   of both.
-2. Pivots. One document of each region is its pivot, and all others are
-   compared with it. Documents found to be linked merge into components, and
-   a region with one component is done; that settles groups of copies, of any
-   size, in one round.
-3. Rings. By the triangle inequality two documents within distance e differ
-   by e at most in their distance to the pivot. So the other regions split
-   into rings of that width, border documents enter the next ring too, and
-   each ring is a region of the next round, without the pivot. Small regions
-   are compared pair by pair.
-
-Every pair that could link is compared or already connected, so the
-components are exact.
+1. Regions. Two similar sets share one of their rarest shingles: if all
+   shingles are put in one order, then among the first ``n - ceil(s n) + 1`` of
+   each. Documents that share such a shingle, and are of similar size, are a
+   region. The order starts with shingles that few documents have, so a passage
+   that many unrelated documents quote makes no region. Any order is exact; a
+   good one only saves work.
+2. Pivots. One document of each region is its pivot, and regions with the same
+   pivot become one. All others are compared with the pivot. Documents found to
+   be linked merge into components, and a region with one component is done;
+   that settles most groups of copies, of any size.
+3. Rings. By the triangle inequality two documents within distance e differ by e
+   at most in their distance to the pivot. So the other regions split into rings
+   of that width, and documents enter the next ring too. The documents of a ring
+   are dealt into blocks, and one task joins two blocks, so no task grows with
+   its region.
+
+Every pair that could link is compared or already connected, so the components
+are exact. Tasks return a spanning forest of the links they find, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -37,75 +37,92 @@ from courtline.llm.tables import keep_matching, read_documents, texts, written
 from courtline.llm.textarrays import WordHasher, mix, pieces, shingle_sets, text_bytes
 
 SLICE_BYTES = 1 << 20
-#: Regions with so many documents at most are compared pair by pair.
-SMALL_REGION = 128
-#: Of a larger region so many further documents are compared with all others in each round.
-PIVOTS = 16
+#: A task counts shingles over so many at a time and reports those of at least so many documents.
+COUNTED_SHINGLES, COMMON = 4_000_000, 4
+#: The most common shingles that the order knows, 16 bytes each; all others count as rare.
+KNOWN_COMMON = 1 << 18
+#: A block has about so many documents, and about so many shingles, at most.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
 
 
-@lru_cache(maxsize=4)
-def class_bits(similarity: int, largest: int) -> np.ndarray:
-    """For each set size, the number of hash bits that tell its classes.
+def _sets(column: pa.Array, words: int, hasher: WordHasher) -> Iterator[list[np.ndarray]]:
+    """The sorted shingle hashes of the texts of a column, about ``SLICE_BYTES`` of text at a time."""
+    data, offsets = text_bytes(column)
+    for a, b in pieces(offsets, SLICE_BYTES):
+        yield shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words, hasher)
 
-    A set of n shingles differs from a similar one, of its size or larger, in
-    n (100 - s) / s shingles at most. There are more classes than that, and
-    enough of them to spare for the classes that are empty by chance.
-    """
-    n = np.arange(largest + 1, dtype=np.float64)
-    differing = np.arange(largest + 1) * (100 - similarity) // similarity
-    bits = np.ceil(np.log2(differing + 1)).astype(np.int64)
-    for _ in range(3):
-        classes = 2.0 ** bits
-        bits += (differing > 0) & (classes - differing - 1 < 2 * classes * np.exp(-n / classes))
-    return bits
 
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)))
+
+
+def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most common shingles, ``KNOWN_COMMON`` at most, and their counts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = WordHasher(), {}, 0
+
+        def report() -> pa.RecordBatch:
+            found, counts = np.unique(np.concatenate([*held.values(), np.zeros(0, np.uint64)]), return_counts=True)
+            often = counts >= COMMON
+            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
-def region_keys(shingles: np.ndarray, similarity: int) -> np.ndarray:
-    """Keys of the regions of one set of sorted shingle hashes."""
+        for batch in batches:
+            for sets in _sets(batch.column(0), words, hasher):
+                for found in sets:
+                    held[len(found), int(found.sum())] = found  # Equal texts count once.
+                size += sum(map(len, sets))
+                if size > COUNTED_SHINGLES:
+                    yield report()
+                    held, size = {}, 0
+        yield report()
+
+    counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(KNOWN_COMMON).toArrow()
+    found, counts = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(found)
+    return found[order], counts[order]
+
+
+def rarest(shingles: np.ndarray, similarity: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles of a sorted set, rare ones first, one of which any similar set has among its own first."""
     n = len(shingles)
-    all_bits = class_bits(similarity, 1 << max(12, int(n).bit_length()))
-    keys = []
-    for bits in np.unique(all_bits[-(-n * similarity // 100):n + 1]):
-        if not bits:
-            continue  # Only equal sets are similar.
-        part = shingles >> np.uint64(64 - bits)
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        own = np.uint64(int(bits) * 0x9E3779B97F4A7C15 % 2**64)
-        keys.append(mix(np.add.reduceat(mix(shingles), starts) + part[starts] * np.uint64(0xD6E8FEB86659FD93) + own))
-        # Two sets could agree on empty classes only if each has as many of them as classes must agree.
-        classes, differing = 1 << int(bits), n * (100 - similarity) // similarity
-        if classes - len(starts) >= classes - min(differing, classes - 1):
-            empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), part[starts])
-            keys.append(mix(mix(empty) + own))
-    return np.concatenate([*keys, np.zeros(0, np.uint64)])
+    if n * 100 < similarity * (n + 1):
+        return shingles[:0]  # Only an equal set is similar.
+    first = n + 1 - -(-n * similarity // 100)
+    if not len(common):
+        return shingles[:first]
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    return shingles[np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")[:first]]
 
 
 def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, regions``: size and 128-bit hash of the shingle set, and region keys.
+    """``doc_id, n_shingles, set_a, set_b, rare``: size and 128-bit hash of the shingle set, and its rarest shingles.
 
-    Of equal sets that one task meets, only the first gets its region keys.
+    Of equal sets that one task meets, only the first with an id gets its rarest shingles.
     """
+    known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, met = WordHasher(), set()
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            sizes, sums, keys = [], [], []
-            for a, b in pieces(offsets, SLICE_BYTES):
-                for found in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words, hasher):
+            ids = iter(batch.column(0).is_valid().to_pylist())
+            sizes, sums, rare = [], [], []
+            for sets in _sets(batch.column(1), words, hasher):
+                for found in sets:
                     mixed = mix(found)
                     both = (int(mixed.sum()), int(mix(mixed).sum()))
+                    new = next(ids) and both not in met
                     sizes.append(len(found))
                     sums.append(both)
-                    keys.append(np.zeros(0, np.uint64) if both in met or not len(found) else region_keys(found, similarity))
-                    if len(met) < 1_000_000:
+                    rare.append(rarest(found, similarity, *known.value) if new else found[:0])
+                    if new and len(met) < 1_000_000:
                         met.add(both)
             halves = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            regions = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), regions],
-                                             names=["doc_id", "n_shingles", "set_a", "set_b", "regions"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), _lists(rare)],
+                                             names=["doc_id", "n_shingles", "set_a", "set_b", "rare"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, rare array<long>")
 
 
 def shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -113,64 +130,104 @@ def shingles(docs: DataFrame, words: int) -> DataFrame:
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for a, b in pieces(offsets, SLICE_BYTES):
-                sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words, hasher)
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), values], names=["node", "shingles"])
+            at = 0
+            for sets in _sets(batch.column(1), words, hasher):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets)), _lists(sets)], names=["node", "shingles"])
+                at += len(sets)
 
     return docs.select("doc_id", "text").mapInArrow(show, "node long, shingles array<long>")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``joint``, the sizes of the intersection and the union, to pairs ``a, b``."""
-    left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), shared.alias("shared"))
-            .select("a", "b", "shared", (F.col("n_a") + F.col("n_b") - F.col("shared")).alias("joint")))
-
-
-def _merged(members: DataFrame) -> DataFrame:
-    """Members of regions, each distinct region once, under a number made from its documents."""
-    spread = F.xxhash64("node").cast("decimal(38,0)")
-    named = members.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("pivot"), F.sum(spread).alias("sum"))
-    named = named.where("size > 1").select("region", "size", "pivot", F.xxhash64("size", "pivot", "sum").alias("name"))
-    return members.join(named, "region").select(F.col("name").alias("region"), "node", "size", "pivot").distinct()
-
-
-def linked_documents(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Components of linked documents (``node, component``), from the members of all regions (``region, node``)."""
-    edge = (100 - similarity) / 100 + 1e-9
-    links, components, regions, first = None, None, written(_merged(members)), True
-    while not regions.isEmpty():
-        small = F.lit(False) if first else F.col("size") <= SMALL_REGION
-        with_pivot = regions.where(~small & (F.col("node") != F.col("pivot")))
-        pairs = with_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        if not first:
-            # Small regions pair by pair, and some documents of each large one with all its others.
-            order = Window.partitionBy("region").orderBy("node")
-            x = regions.withColumn("nth", F.row_number().over(order)).where(small | (F.col("nth") <= PIVOTS))
-            x = x.select("region", F.col("node").alias("a"), F.col("component").alias("of_a"), "size")
-            y = regions.select("region", F.col("node").alias("b"), F.col("component").alias("of_b"))
-            pairs = pairs.union(x.join(y, "region").where("a != b AND of_a != of_b")
-                                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        compared = written(_distances(pairs.distinct(), sets))
-        new = compared.where(F.col("shared") * 100 >= F.col("joint") * similarity).select("a", "b")
-        links = written(new if links is None else links.unionByName(new))
-        components = connected_components(links)
-
-        ring = F.floor((1 - F.col("shared") / F.col("joint")) / edge)
-        left = with_pivot if first else with_pivot.join(x.select("region", F.col("a").alias("node")), ["region", "node"], "left_anti")
-        placed = left.join(compared, (compared.a == left.pivot) & (compared.b == left.node))
-        rings = placed.select(F.explode(F.array(F.xxhash64("region", ring), F.xxhash64("region", ring + 1))).alias("region"), "node")
-        labelled = (rings.join(components, "node", "left")
-                    .select("region", "node", F.coalesce("component", "node").alias("component")))
-        unsettled = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rest = written(labelled.join(unsettled.select("region"), "region", "left_semi"))
-        of = rest.select("node", "component").distinct()
-        regions, first = written(_merged(rest.select("region", "node")).join(of, "node")), False
-    return components
+def pivot_regions(members: DataFrame, similarity: int) -> DataFrame:
+    """``pivot, level, node, n``: the regions of documents that share a rare shingle (``shingle, node, n``).
+
+    Similar sets are of the same level of size or of neighbouring ones, so
+    each document also enters the level above its own.
+    """
+    level = F.floor(F.log(F.col("n").cast("double")) / (-math.log(similarity / 100) * (1 + 1e-9) if similarity < 100 else 1.0))
+    levels = members.withColumn("own", level).withColumn("level", F.explode(F.array("own", F.col("own") + 1)))
+    pivots = (levels.groupBy("shingle", "level")
+              .agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("own").alias("highest"))
+              .where("pivot < last AND highest = level").select("shingle", "level", "pivot"))
+    return levels.join(pivots, ["shingle", "level"]).where("node != pivot").select("pivot", "level", "node", "n").distinct()
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``shared`` and ``joint``, the sizes of the intersection and the union, to pairs ``pivot, node``."""
+    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("of_pivot"))
+    shared = F.size(F.array_intersect("of_pivot", "shingles")).cast("long")
+    return (pairs.join(sets, "node").join(pivots, "pivot")
+            .select("pivot", "node", shared.alias("shared"), (F.size("of_pivot") + F.size("shingles")).alias("both"))
+            .select("pivot", "node", "shared", (F.col("both") - F.col("shared")).alias("joint")))
+
+
+def spanning_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as positions: enough of them to connect all sets that links connect."""
+    n = np.array([len(s) for s in sets], np.int64)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, often = np.repeat(np.arange(len(sets)), n), counts > 1
+    number = np.cumsum(often) - 1
+    owner, column = owner[often[column]], number[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.int64)
+    linked = shared * 100 >= (n[:, None] + n[None, :] - shared) * similarity
+    links, new = [], np.ones(len(sets), bool)
+    for root in range(len(sets)):
+        if not new[root]:
+            continue
+        new[root], waiting = False, [root]
+        while waiting:
+            x = waiting.pop()
+            found = np.flatnonzero(linked[x] & new)
+            new[found] = False
+            waiting.extend(found.tolist())
+            links.extend((x, y) for y in found.tolist())
+    return links
+
+
+def block_links(rings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a, b`` within each region (``region, node, n``), found by joining its documents block by block."""
+    sizes = rings.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = rings.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+
+    def join(block: pa.Table) -> pa.Table:
+        nodes, lists = block["node"].to_numpy(), block["shingles"].combine_chunks()
+        found = spanning_links([row.values.to_numpy() for row in lists], similarity)
+        pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return dealt.join(sets, "node").groupBy("region", "i", "j").applyInArrow(join, "a long, b long")
+
+
+def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Components of linked documents (``node, component``) among those that share a rare shingle (``shingle, node, n``)."""
+    regions = written(pivot_regions(members, similarity))
+    nodes = written(regions.select("node").union(regions.select("pivot")).distinct().withColumnRenamed("node", "doc_id"))
+    sets = written(shingles(keep_matching(docs, nodes, ["doc_id"]), words))
+    near = written(compared(regions.select("pivot", "node").distinct(), sets))
+    links = near.where(F.col("shared") * 100 >= F.col("joint") * similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    components = connected_components(links)
+
+    ring = F.floor((1 - F.col("shared") / F.col("joint")) / ((100 - similarity) / 100 + 1e-9))
+    rings = (regions.join(near, ["pivot", "node"]).join(components, "node", "left")
+             .select("pivot", "level", "node", "n", F.coalesce("component", "node").alias("component"), ring.alias("own"))
+             .withColumn("ring", F.explode(F.array("own", F.col("own") + 1)))
+             .withColumn("region", F.xxhash64("pivot", "level", "ring")))
+    rings = written(rings.select("region", "ring", "own", "node", "n", "component").distinct())
+    unsettled = (rings.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.expr("own = ring")).alias("needed"))
+                 .where("needed AND low < high").select("region"))
+    rest = written(rings.join(unsettled, "region", "left_semi").select("region", "node", "n").distinct())
+    more = written(block_links(rest, sets, similarity))
+    return components if more.isEmpty() else connected_components(links.union(more))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
@@ -187,21 +244,15 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")).where("size > 1"))
     copies = written(same.drop("size"))
 
-    keyed = documents.where("doc_id IS NOT NULL").select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b")
-    shared = (keyed.groupBy("region").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
-              .where("low != high").select("region"))
-    members = keep_matching(keyed, written(shared), ["region"])
-    members = members.join(copies, ["set_a", "set_b"], "left").select("region", F.coalesce("first_id", "doc_id").alias("node")).distinct()
-    members = written(members)
-    nodes = written(members.select(F.col("node").alias("doc_id")).distinct())
-    sets = written(shingles(keep_matching(docs, nodes, ["doc_id"]), words).dropDuplicates(["node"]))
-    components = linked_documents(members, sets, similarity)
+    keyed = documents.select(F.explode("rare").alias("shingle"), "doc_id", "n_shingles", "set_a", "set_b")
+    shared = keyed.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("shingle")
+    members = keep_matching(keyed, written(shared), ["shingle"]).join(copies, ["set_a", "set_b"], "left")
+    members = written(members.select("shingle", F.coalesce("first_id", "doc_id").alias("node"), F.col("n_shingles").alias("n")).distinct())
+    components = linked_documents(members, docs, words, similarity)
 
     # All three are written tables, so Spark can split the rows of a large group over several tasks.
     grouped = documents.select("doc_id", "n_shingles", "set_a", "set_b").join(copies, ["set_a", "set_b"], "left")
     grouped = grouped.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("node"))
-    if components is None:
-        return grouped.withColumnRenamed("node", "component_id")
     return grouped.join(components, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 

@@ -218,7 +218,9 @@ def test_components(spark):
 
 
 @pytest.mark.parametrize("words,similarity", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, empty, words, similarity):
+def test_similar_documents_equal_brute_force(spark, empty, monkeypatch, words, similarity):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 3)  # So that regions of a few documents take several blocks.
+    monkeypatch.setattr(ngram_join, "COMMON", 2)
     draw, docs = random.Random(words), [(0, None), (1, ""), (2, "a b"), (3, "A  b")]
     for group in range(12):
         base = prose(group, draw.choice([4, 12, 60, 300])).split()
