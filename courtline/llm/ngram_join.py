@@ -2,12 +2,15 @@
 
 The distance is a metric, which allows the join to work on regions:
 
-1. Regions. Two similar sets share one of their rarest shingles: if all
-   shingles are put in one order, then among the first ``n - ceil(s n) + 1`` of
-   each. Documents that share such a shingle, and are of similar size, are a
-   region. The order starts with shingles that few documents have, so a passage
-   that many unrelated documents quote makes no region. Any order is exact; a
-   good one only saves work.
+1. Regions. If two sets are similar, few elements tell them apart. Shingles
+   are dealt by hash into more classes than there can be differing ones, d, so
+   similar documents agree on all but d classes. If all possible contents of
+   classes are put in one order, two similar documents therefore agree on one of
+   the first d + 1 of each, and those that do are a region. The order starts
+   with contents that have a rare shingle, then those with many, so neither
+   chance nor a passage that unrelated documents quote makes regions. Any order
+   is exact; a good one only saves work. The number of classes follows from the
+   size of the set; a document near a border between two numbers uses both.
 2. Pivots. One document of each region is its pivot, and regions with the same
    pivot become one. All others are compared with the pivot. Documents found to
    be linked merge into components, and a region with one component is done;
@@ -24,8 +27,8 @@ are exact. Tasks return a spanning forest of the links they find, never all pair
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,22 +87,49 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     return found[order], counts[order]
 
 
-def rarest(shingles: np.ndarray, similarity: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first shingles of a sorted set, rare ones first, one of which any similar set has among its own first."""
-    n = len(shingles)
-    if n * 100 < similarity * (n + 1):
-        return shingles[:0]  # Only an equal set is similar.
-    first = n + 1 - -(-n * similarity // 100)
-    if not len(common):
-        return shingles[:first]
-    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    return shingles[np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")[:first]]
+@lru_cache(maxsize=4)
+def class_bits(similarity: int, largest: int) -> np.ndarray:
+    """For each set size, the number of hash bits that tell its classes; 0 where only equal sets are similar.
+
+    A set of n shingles differs from a similar one, of its size or larger, in
+    n (100 - s) / s shingles at most. There are at least half as many classes again.
+    """
+    differing = np.arange(largest + 1) * (100 - similarity) // similarity
+    return np.where(differing > 0, np.ceil(np.log2(1.5 * (differing + 1))), 0).astype(np.int64)
+
+
+def region_keys(shingles: np.ndarray, similarity: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of the regions of one set of sorted shingle hashes, by the known counts of common shingles."""
+    n, keys = len(shingles), [np.zeros(0, np.uint64)]
+    differing = n * (100 - similarity) // similarity
+    if not differing:
+        return keys[0]
+    known = np.zeros(n, np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        known = np.where(common[at] == shingles, counts[at], 0)
+    mixed = mix(shingles)
+    all_bits = class_bits(similarity, 1 << max(12, n.bit_length()))
+    for bits in np.unique(all_bits[-(-n * similarity // 100):n + 1]):
+        if not bits:
+            continue
+        part = shingles >> np.uint64(64 - bits)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        own = np.uint64(int(bits) * 0x9E3779B97F4A7C15 % 2**64)
+        found = mix(np.add.reduceat(mixed, starts) + part[starts] * np.uint64(0xD6E8FEB86659FD93) + own)
+        if len(starts) > differing:
+            sizes = np.diff(starts, append=n)
+            keys.append(found[np.lexsort((found, -sizes, np.minimum.reduceat(known, starts)))[:differing + 1]])
+        else:  # Two such sets might agree on empty classes only.
+            empty = np.setdiff1d(np.arange(1 << int(bits), dtype=np.uint64), part[starts])
+            keys += [found, mix(mix(empty) + own)]
+    return np.concatenate(keys)
 
 
 def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, rare``: size and 128-bit hash of the shingle set, and its rarest shingles.
+    """``doc_id, n_shingles, set_a, set_b, regions``: size and 128-bit hash of the shingle set, and region keys.
 
-    Of equal sets that one task meets, only the first with an id gets its rarest shingles.
+    Of equal sets that one task meets, only the first with an id gets its region keys.
     """
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
@@ -107,7 +137,7 @@ def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
         hasher, met = WordHasher(), set()
         for batch in batches:
             ids = iter(batch.column(0).is_valid().to_pylist())
-            sizes, sums, rare = [], [], []
+            sizes, sums, keys = [], [], []
             for sets in _sets(batch.column(1), words, hasher):
                 for found in sets:
                     mixed = mix(found)
@@ -115,14 +145,14 @@ def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
                     new = next(ids) and both not in met
                     sizes.append(len(found))
                     sums.append(both)
-                    rare.append(rarest(found, similarity, *known.value) if new else found[:0])
+                    keys.append(region_keys(found, similarity, *known.value) if new else found[:0])
                     if new and len(met) < 1_000_000:
                         met.add(both)
             halves = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), _lists(rare)],
-                                             names=["doc_id", "n_shingles", "set_a", "set_b", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), _lists(keys)],
+                                             names=["doc_id", "n_shingles", "set_a", "set_b", "regions"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>")
 
 
 def shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -138,18 +168,10 @@ def shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(show, "node long, shingles array<long>")
 
 
-def pivot_regions(members: DataFrame, similarity: int) -> DataFrame:
-    """``pivot, level, node, n``: the regions of documents that share a rare shingle (``shingle, node, n``).
-
-    Similar sets are of the same level of size or of neighbouring ones, so
-    each document also enters the level above its own.
-    """
-    level = F.floor(F.log(F.col("n").cast("double")) / (-math.log(similarity / 100) * (1 + 1e-9) if similarity < 100 else 1.0))
-    levels = members.withColumn("own", level).withColumn("level", F.explode(F.array("own", F.col("own") + 1)))
-    pivots = (levels.groupBy("shingle", "level")
-              .agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("own").alias("highest"))
-              .where("pivot < last AND highest = level").select("shingle", "level", "pivot"))
-    return levels.join(pivots, ["shingle", "level"]).where("node != pivot").select("pivot", "level", "node", "n").distinct()
+def pivot_regions(members: DataFrame) -> DataFrame:
+    """``pivot, node, n``: regions (``region, node, n``) under the smallest of their documents, those with the same one merged."""
+    pivots = members.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
+    return members.join(pivots.select("region", "pivot"), "region").where("node != pivot").select("pivot", "node", "n").distinct()
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,19 +231,19 @@ def block_links(rings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
 
 
 def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Components of linked documents (``node, component``) among those that share a rare shingle (``shingle, node, n``)."""
-    regions = written(pivot_regions(members, similarity))
+    """Components of linked documents (``node, component``) from the members of all regions (``region, node, n``)."""
+    regions = written(pivot_regions(members))
     nodes = written(regions.select("node").union(regions.select("pivot")).distinct().withColumnRenamed("node", "doc_id"))
     sets = written(shingles(keep_matching(docs, nodes, ["doc_id"]), words))
-    near = written(compared(regions.select("pivot", "node").distinct(), sets))
+    near = written(compared(regions.select("pivot", "node"), sets))
     links = near.where(F.col("shared") * 100 >= F.col("joint") * similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     components = connected_components(links)
 
     ring = F.floor((1 - F.col("shared") / F.col("joint")) / ((100 - similarity) / 100 + 1e-9))
     rings = (regions.join(near, ["pivot", "node"]).join(components, "node", "left")
-             .select("pivot", "level", "node", "n", F.coalesce("component", "node").alias("component"), ring.alias("own"))
+             .select("pivot", "node", "n", F.coalesce("component", "node").alias("component"), ring.alias("own"))
              .withColumn("ring", F.explode(F.array("own", F.col("own") + 1)))
-             .withColumn("region", F.xxhash64("pivot", "level", "ring")))
+             .withColumn("region", F.xxhash64("pivot", "ring")))
     rings = written(rings.select("region", "ring", "own", "node", "n", "component").distinct())
     unsettled = (rings.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.expr("own = ring")).alias("needed"))
                  .where("needed AND low < high").select("region"))
@@ -244,10 +266,11 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")).where("size > 1"))
     copies = written(same.drop("size"))
 
-    keyed = documents.select(F.explode("rare").alias("shingle"), "doc_id", "n_shingles", "set_a", "set_b")
-    shared = keyed.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high").select("shingle")
-    members = keep_matching(keyed, written(shared), ["shingle"]).join(copies, ["set_a", "set_b"], "left")
-    members = written(members.select("shingle", F.coalesce("first_id", "doc_id").alias("node"), F.col("n_shingles").alias("n")).distinct())
+    # Most keys occur once. Counting them needs no document ids, so little is shuffled.
+    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "n_shingles", "set_a", "set_b")
+    shared = written(keyed.groupBy("region").count().where("count > 1").select("region"))
+    members = keep_matching(keyed, shared, ["region"]).join(copies, ["set_a", "set_b"], "left")
+    members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node"), F.col("n_shingles").alias("n")).distinct())
     components = linked_documents(members, docs, words, similarity)
 
     # All three are written tables, so Spark can split the rows of a large group over several tasks.
