@@ -19,7 +19,7 @@ The distance is a metric, which allows the join to work on regions:
    at most in their distance to the pivot. So the other regions split into rings
    of that width, and documents enter the next ring too. The documents of a ring
    are dealt into blocks, and one task joins two blocks, so no task grows with
-   its region.
+   its region. It needs only what tells each document from the pivot.
 
 Every pair that could link is compared or already connected, so the components
 are exact. Tasks return a spanning forest of the links they find, never all pairs.
@@ -169,25 +169,32 @@ def shingles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def pivot_regions(members: DataFrame) -> DataFrame:
-    """``pivot, node, n``: regions (``region, node, n``) under the smallest of their documents, those with the same one merged."""
+    """``pivot, node``: regions (``region, node``) under the smallest of their documents, those with the same one merged."""
     pivots = members.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    return members.join(pivots.select("region", "pivot"), "region").where("node != pivot").select("pivot", "node", "n").distinct()
+    return members.join(pivots.select("region", "pivot"), "region").where("node != pivot").select("pivot", "node").distinct()
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``joint``, the sizes of the intersection and the union, to pairs ``pivot, node``."""
-    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("of_pivot"))
-    shared = F.size(F.array_intersect("of_pivot", "shingles")).cast("long")
-    return (pairs.join(sets, "node").join(pivots, "pivot")
-            .select("pivot", "node", shared.alias("shared"), (F.size("of_pivot") + F.size("shingles")).alias("both"))
-            .select("pivot", "node", "shared", (F.col("both") - F.col("shared")).alias("joint")))
-
-
-def spanning_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Links between similar sets, as positions: enough of them to connect all sets that links connect."""
-    n = np.array([len(s) for s in sets], np.int64)
+    """Pairs ``pivot, node`` with ``n``, the size of the document's set, ``shared`` and ``joint``, the sizes of the
+    intersection and the union, and ``differing``, the shingles that only one of the two has."""
+    pivots = keep_matching(sets, written(pairs.select(F.col("pivot").alias("node")).distinct()), ["node"])
+    both = pairs.join(sets, "node").join(pivots.select(F.col("node").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
+    parts = both.select("pivot", "node", F.size("shingles").alias("n"), F.size("of_pivot").alias("n_pivot"),
+                        F.array_except("shingles", "of_pivot").alias("own"), F.array_except("of_pivot", "shingles").alias("other"))
+    return parts.select("pivot", "node", "n", (F.col("n") - F.size("own")).alias("shared"),
+                        (F.col("n_pivot") + F.size("own")).alias("joint"), F.concat("own", "other").alias("differing"))
+
+
+def spanning_links(n: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Links between similar documents, as positions: enough of them to connect all documents that links connect.
+
+    ``n`` are the sizes of the documents' shingle sets, ``sets`` what tells
+    each from one common pivot. Two documents differ in just the shingles that
+    are in one of their two entries and not in the other.
+    """
+    size = np.array([len(s) for s in sets], np.int64)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, often = np.repeat(np.arange(len(sets)), n), counts > 1
+    owner, often = np.repeat(np.arange(len(sets)), size), counts > 1
     number = np.cumsum(often) - 1
     owner, column = owner[often[column]], number[column[often[column]]]
     order = np.argsort(column, kind="stable")
@@ -198,8 +205,9 @@ def spanning_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int, i
         has = np.zeros((len(sets), 4096), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         shared += has @ has.T
-    shared = shared.astype(np.int64)
-    linked = shared * 100 >= (n[:, None] + n[None, :] - shared) * similarity
+    differing = size[:, None] + size[None, :] - 2 * shared.astype(np.int64)
+    total = n[:, None] + n[None, :]
+    linked = (total - differing) * 100 >= (total + differing) * similarity
     links, new = [], np.ones(len(sets), bool)
     for root in range(len(sets)):
         if not new[root]:
@@ -214,41 +222,41 @@ def spanning_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int, i
     return links
 
 
-def block_links(rings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``a, b`` within each region (``region, node, n``), found by joining its documents block by block."""
-    sizes = rings.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+def block_links(rings: DataFrame, near: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a, b`` within each region (``region, pivot, node, size``), found by joining its documents block by block."""
+    sizes = rings.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
     dealt = rings.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+    dealt = dealt.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "pivot", "node")
 
     def join(block: pa.Table) -> pa.Table:
-        nodes, lists = block["node"].to_numpy(), block["shingles"].combine_chunks()
-        found = spanning_links([row.values.to_numpy() for row in lists], similarity)
+        nodes, lists = block["node"].to_numpy(), block["differing"].combine_chunks()
+        found = spanning_links(block["n"].to_numpy().astype(np.int64), [row.values.to_numpy() for row in lists], similarity)
         pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return dealt.join(sets, "node").groupBy("region", "i", "j").applyInArrow(join, "a long, b long")
+    return (dealt.join(near.select("pivot", "node", "n", "differing"), ["pivot", "node"])
+            .groupBy("region", "i", "j").applyInArrow(join, "a long, b long"))
 
 
 def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Components of linked documents (``node, component``) from the members of all regions (``region, node, n``)."""
+    """Components of linked documents (``node, component``) from the members of all regions (``region, node``)."""
     regions = written(pivot_regions(members))
     nodes = written(regions.select("node").union(regions.select("pivot")).distinct().withColumnRenamed("node", "doc_id"))
     sets = written(shingles(keep_matching(docs, nodes, ["doc_id"]), words))
-    near = written(compared(regions.select("pivot", "node"), sets))
+    near = written(compared(regions, sets))
     links = near.where(F.col("shared") * 100 >= F.col("joint") * similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     components = connected_components(links)
 
     ring = F.floor((1 - F.col("shared") / F.col("joint")) / ((100 - similarity) / 100 + 1e-9))
-    rings = (regions.join(near, ["pivot", "node"]).join(components, "node", "left")
-             .select("pivot", "node", "n", F.coalesce("component", "node").alias("component"), ring.alias("own"))
-             .withColumn("ring", F.explode(F.array("own", F.col("own") + 1)))
+    rings = (near.select("pivot", "node", F.size("differing").alias("size"), ring.alias("own")).join(components, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")).withColumn("ring", F.explode(F.array("own", F.col("own") + 1)))
              .withColumn("region", F.xxhash64("pivot", "ring")))
-    rings = written(rings.select("region", "ring", "own", "node", "n", "component").distinct())
+    rings = written(rings)
     unsettled = (rings.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.expr("own = ring")).alias("needed"))
                  .where("needed AND low < high").select("region"))
-    rest = written(rings.join(unsettled, "region", "left_semi").select("region", "node", "n").distinct())
-    more = written(block_links(rest, sets, similarity))
+    rest = written(rings.join(unsettled, "region", "left_semi").groupBy("region", "pivot", "node").agg(F.max("size").alias("size")))
+    more = written(block_links(rest, near, similarity))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -267,10 +275,10 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
     copies = written(same.drop("size"))
 
     # Most keys occur once. Counting them needs no document ids, so little is shuffled.
-    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "n_shingles", "set_a", "set_b")
+    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b")
     shared = written(keyed.groupBy("region").count().where("count > 1").select("region"))
     members = keep_matching(keyed, shared, ["region"]).join(copies, ["set_a", "set_b"], "left")
-    members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node"), F.col("n_shingles").alias("n")).distinct())
+    members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node")).distinct())
     components = linked_documents(members, docs, words, similarity)
 
     # All three are written tables, so Spark can split the rows of a large group over several tasks.
