@@ -278,7 +278,7 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
     keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b")
     shared = written(keyed.groupBy("region").count().where("count > 1").select("region"))
     members = keep_matching(keyed, shared, ["region"]).join(copies, ["set_a", "set_b"], "left")
-    members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node")).distinct())
+    members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node")))
     components = linked_documents(members, docs, words, similarity)
 
     # All three are written tables, so Spark can split the rows of a large group over several tasks.
