@@ -2,8 +2,8 @@
 
 Texts are cut by the split pattern, and each distinct piece of a block of
 documents is encoded once. Spark folds the merges over the piece's bytes:
-each step looks up the ranks of all neighbouring pairs in the rank map and
-joins the leftmost pair of the lowest rank. The rank map is a constant hash
+each step joins the leftmost pair of the lowest rank and looks up the ranks of
+the two pairs that this makes in the rank map. The rank map is a constant hash
 table in an array, since looking up a key in a Spark map means searching it.
 No rows are shuffled: cutting, merging and putting documents together again
 are steps of one stage.
@@ -84,18 +84,36 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-#: One merge: the ranks of all pairs of ``word``, then the word with its best pair joined.
-_LOOKUP = " ".join(f"WHEN shiftright(pairs[shiftright(k * {m}L, 20) & {(1 << SLOT_BITS) - 1}], 16) = k "
-                   f"THEN pairs[shiftright(k * {m}L, 20) & {(1 << SLOT_BITS) - 1}] & 65535" for m in MULTIPLIERS)
+#: While a word is merged, an entry of it is ``rank << 47 | place << 16 | token``: the rank of the pair that it
+#: starts, the place of its first byte from 1, and the token. So the smallest entry starts the leftmost best pair.
+_PLACE_AND_TOKEN, _PLACE = (1 << 47) - 1, (1 << 47) - (1 << 16)
+#: Stands before each word, so that every pair has an entry before it.
+_START = NO_RANK << 47 | NO_RANK
+
+
+def _with_ranks(entries: str, keys: str) -> str:
+    """SQL for ``entries`` without ranks, given the ranks of the pairs ``keys``."""
+    slots = [f"pairs[shiftright(k * {m}L, 20) & {(1 << SLOT_BITS) - 1}]" for m in MULTIPLIERS]
+    found = " ".join(f"WHEN shiftright({slot}, 16) = k THEN {slot} & 65535" for slot in slots)
+    return f"zip_with({entries}, {keys}, (e, k) -> e | shiftleft(CASE {found} ELSE {NO_RANK}L END, 47))"
+
+
+_ENTRIES = f"""concat(array({_START}L), {_with_ranks(
+    "transform(w, (token, i) -> (i + 1) * 65536L + token)",
+    "zip_with(w, slice(w, 2, size(w)), (a, b) -> a * 65536L + b)")})"""
+#: One merge: the best pair, at ``p``, becomes one entry. Only that entry and the one before it start new pairs.
 _MERGE = f"""
-transform(array(transform(
-    zip_with(slice(word, 1, size(word) - 1), slice(word, 2, size(word)), (a, b) -> a * 65536L + b),
-    k -> int(CASE {_LOOKUP} ELSE {NO_RANK} END))),
-  r -> transform(array(array_min(r)), low -> if(coalesce(low, {NO_RANK}) = {NO_RANK}, word,
-    concat(slice(word, 1, int(array_position(r, low)) - 1), array(low), slice(word, int(array_position(r, low)) + 2, size(word)))))[0])[0]
+transform(array(array_min(word)), best -> if(best >= {NO_RANK << 47}L, word,
+  transform(array(int(array_position(word, best))), p -> concat(
+    slice(word, 1, p - 2),
+    {_with_ranks(
+        f"array(word[p - 2] & {_PLACE_AND_TOKEN}L, (best & {_PLACE}L) + shiftright(best, 47))",
+        "array((word[p - 2] & 65535L) * 65536L + shiftright(best, 47), shiftright(best, 47) * 65536L + (get(word, p + 1) & 65535L))")},
+    slice(word, p + 2, size(word))))[0]))[0]
 """
 #: ``words`` (arrays of the tokens of single bytes) with all merges made, by the rank map ``pairs``.
-FOLD = f"transform(words, w -> if(size(w) < 2, w, aggregate(sequence(2, size(w)), w, (word, i) -> {_MERGE})))"
+FOLD = f"""transform(words, w -> if(size(w) < 2, w, aggregate(sequence(2, size(w)), {_ENTRIES}, (word, i) -> {_MERGE},
+  word -> transform(slice(word, 2, size(word)), e -> int(e & 65535L)))))"""
 
 
 def _lists(values: list, kind: pa.DataType) -> pa.Array:
