@@ -155,34 +155,41 @@ def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>")
 
 
-def shingles(docs: DataFrame, words: int) -> DataFrame:
-    """``node, shingles``: the sorted shingle hashes of each document."""
-    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            at = 0
-            for sets in _sets(batch.column(1), words, hasher):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets)), _lists(sets)], names=["node", "shingles"])
-                at += len(sets)
-
-    return docs.select("doc_id", "text").mapInArrow(show, "node long, shingles array<long>")
-
-
 def pivot_regions(members: DataFrame) -> DataFrame:
     """``pivot, node``: regions (``region, node``) under the smallest of their documents, those with the same one merged."""
     pivots = members.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     return members.join(pivots.select("region", "pivot"), "region").where("node != pivot").select("pivot", "node").distinct()
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """Pairs ``pivot, node`` with ``n``, the size of the document's set, ``shared`` and ``joint``, the sizes of the
-    intersection and the union, and ``differing``, the shingles that only one of the two has."""
-    pivots = keep_matching(sets, written(pairs.select(F.col("pivot").alias("node")).distinct()), ["node"])
-    both = pairs.join(sets, "node").join(pivots.select(F.col("node").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
-    parts = both.select("pivot", "node", F.size("shingles").alias("n"), F.size("of_pivot").alias("n_pivot"),
-                        F.array_except("shingles", "of_pivot").alias("own"), F.array_except("of_pivot", "shingles").alias("other"))
-    return parts.select("pivot", "node", "n", (F.col("n") - F.size("own")).alias("shared"),
-                        (F.col("n_pivot") + F.size("own")).alias("joint"), F.concat("own", "other").alias("differing"))
+    intersection and the union, and ``differing``, the shingles that only one of the two has.
+
+    Texts go to the pivots, since they take less room than their shingles.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            pivots = batch.column(3).dictionary_encode()
+            of_pivots = [found for sets in _sets(pivots.dictionary, words, hasher) for found in sets]
+            which, at = pivots.indices.to_numpy(), 0
+            for sets in _sets(batch.column(2), words, hasher):
+                others = [of_pivots[i] for i in which[at:at + len(sets)]]
+                differing = [np.setxor1d(x, y, assume_unique=True) for x, y in zip(sets, others)]
+                n, total, apart = (np.array([len(x) for x in part], np.int64) for part in (sets, others, differing))
+                total += n
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(i).slice(at, len(sets)) for i in (0, 1)), pa.array(n),
+                     pa.array((total - apart) // 2), pa.array((total + apart) // 2), _lists(differing)],
+                    names=["pivot", "node", "n", "shared", "joint", "differing"])
+                at += len(sets)
+
+    pivots = keep_matching(docs, written(pairs.select(F.col("pivot").alias("doc_id")).distinct()), ["doc_id"])
+    nodes = keep_matching(docs, written(pairs.select(F.col("node").alias("doc_id")).distinct()), ["doc_id"])
+    both = (pairs.join(nodes.select(F.col("doc_id").alias("node"), "text"), "node")
+            .join(pivots.select(F.col("doc_id").alias("pivot"), F.col("text").alias("of_pivot")), "pivot"))
+    return both.select("pivot", "node", "text", "of_pivot").mapInArrow(
+        compare, "pivot long, node long, n long, shared long, joint long, differing array<long>")
 
 
 def spanning_links(n: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -242,9 +249,7 @@ def block_links(rings: DataFrame, near: DataFrame, similarity: int) -> DataFrame
 def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """Components of linked documents (``node, component``) from the members of all regions (``region, node``)."""
     regions = written(pivot_regions(members))
-    nodes = written(regions.select("node").union(regions.select("pivot")).distinct().withColumnRenamed("node", "doc_id"))
-    sets = written(shingles(keep_matching(docs, nodes, ["doc_id"]), words))
-    near = written(compared(regions, sets))
+    near = written(compared(regions, docs, words))
     links = near.where(F.col("shared") * 100 >= F.col("joint") * similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     components = connected_components(links)
 
