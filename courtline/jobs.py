@@ -30,6 +30,8 @@ from courtline.streaming import ingest
 SPLIT_SEED = "10000"
 TRAIN_FRACTION = 0.8
 AUDIT_SIZE = 10
+#: Files of the point log that one micro-batch takes in, so that a failed one repeats little work.
+STREAM_FILES = 1000
 
 
 def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,20 +212,33 @@ def output_for(spark: SparkSession, name: str, data_dir: str) -> str:
 def points_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid typed point rows; invalid rows go to a quarantine with a reason.
 
-    The quarantine is written once per state of the point log, under the
-    output folder; a rerun over unchanged input finds it and writes nothing.
+    The quarantine and the counts of rows read, quarantined and kept are
+    written once per state of the point log, under the output folder; a rerun
+    over unchanged input finds them and writes nothing.
     """
     path = readers.table_path(data_dir, "points")
     result = readers.points_load(spark, path)
     snapshots.ensure_written(spark, output_for(spark, "points_quarantine", data_dir),
                              [readers.stored_path(spark, path)],
                              lambda folder: sinks.save_table(result.quarantine, folder))
+    snapshots.ensure_written(spark, output_for(spark, "points_counts", data_dir),
+                             [readers.stored_path(spark, path)],
+                             lambda folder: sinks.save_table(result.counts(), folder))
     return result.valid
 
 
 def net_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows of the net table, typed as declared."""
-    return readers.net_stats_load(spark, readers.table_path(data_dir, "net_stats")).distinct
+    """Distinct rows of the net table, typed as declared.
+
+    The counts of rows read, removed as repeats and kept are written once per
+    state of the table, under the output folder.
+    """
+    path = readers.table_path(data_dir, "net_stats")
+    result = readers.net_stats_load(spark, path)
+    snapshots.ensure_written(spark, output_for(spark, "net_stats_counts", data_dir),
+                             [readers.stored_path(spark, path)],
+                             lambda folder: sinks.save_table(result.counts(), folder))
+    return result.distinct
 
 
 def match_info_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +498,7 @@ def points_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = output_for(spark, "points_stream", data_dir)
     ingest.ingest_points(spark, readers.table_path(data_dir, "points"), base + "/table",
-                         base + "/checkpoint")
+                         base + "/checkpoint", max_files_per_trigger=STREAM_FILES)
     return ingest.ingested_points(spark, base + "/table")
 
 

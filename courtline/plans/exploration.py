@@ -49,18 +49,21 @@ def outcome_distributions(outcomes: DataFrame,
                           metrics: Sequence[str] = tuple(SIDE_STEMS)) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum.
 
-    Quartiles interpolate linearly between order statistics. The exact
-    percentile keeps one counter per distinct value of a group; every
-    statistic here is a count or a ratio of small counts, so that is bounded
-    by the value domain rather than by the number of matches. For value
-    domains that grow with the data use ``outcome_quartiles_approx``.
+    Quartiles interpolate linearly between order statistics. Rows are first
+    counted by value, over all tasks, so the exact percentile of a group takes
+    in each distinct value once. Every statistic here is a count or a ratio of
+    small counts, which bounds them; for value domains that grow with the data
+    use ``outcome_quartiles_approx``.
     """
     stacked = stacked_outcomes(outcomes, metrics)
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (stacked.groupBy("metric", "WL")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
-                 q.alias("_q"), F.max("value").alias("max"))
+    moments = (stacked.groupBy("metric", "WL")
+               .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
+                    F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
+                    F.max("value").alias("max")))
+    counted = stacked.groupBy("metric", "WL", "value").agg(F.count(F.lit(1)).alias("_times"))
+    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_times"))
+    quartiles = counted.groupBy("metric", "WL").agg(q.alias("_q"))
+    return (moments.join(quartiles, ["metric", "WL"])
             .select("metric", "WL", "n", "mean",
                     F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
                     F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
@@ -110,22 +113,36 @@ def outcome_histograms(outcomes: DataFrame, bins: int = 20,
     return counts.select("metric", "WL", "bin", lo.alias("lo"), hi.alias("hi"), "n")
 
 
+def stat_means(outcomes: DataFrame, keys: Sequence[str],
+               metrics: Sequence[str] = tuple(SIDE_STEMS)) -> DataFrame:
+    """Count and mean of each statistic per group: ``keys..., metric, n, mean``.
+
+    The columns are averaged before they are stacked, so only one row per
+    group is expanded. A statistic without a value in a group has no row.
+    """
+    wide = outcomes.groupBy(*keys).agg(*[
+        F.struct(F.count(m).alias("n"), F.avg(F.col(m).cast("double")).alias("mean")).alias(m)
+        for m in metrics])
+    return (wide.unpivot(list(keys), list(metrics), "metric", "_stat")
+            .select(*keys, "metric", "_stat.n", "_stat.mean").where(F.col("n") > 0))
+
+
 def yearly_stat_means(outcomes: DataFrame, metrics: Sequence[str] = tuple(SIDE_STEMS)) -> DataFrame:
     """Mean of each statistic per season year and outcome."""
-    stacked = stacked_outcomes(outcomes, metrics)
-    return (stacked.groupBy(first_chars("match_id", 4).alias("year"), "metric", "WL")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean")))
+    dated = outcomes.withColumn("year", first_chars("match_id", 4))
+    return stat_means(dated, ["year", "WL"], metrics).select("year", "metric", "WL", "n", "mean")
 
 
 def winner_loser_mean_gap(outcomes: DataFrame,
                           metrics: Sequence[str] = tuple(SIDE_STEMS)) -> DataFrame:
     """Per statistic: winners' mean minus losers' mean, with group sizes."""
-    stacked = stacked_outcomes(outcomes, metrics)
+    means = stat_means(outcomes, ["WL"], metrics)
     w, l_ = F.col("WL") == "W", F.col("WL") == "L"
-    return (stacked.groupBy("metric")
-            .agg(F.count_if(w).alias("n_w"), F.count_if(l_).alias("n_l"),
-                 F.avg(F.when(w, F.col("value"))).alias("mean_w"),
-                 F.avg(F.when(l_, F.col("value"))).alias("mean_l"))
+    return (means.groupBy("metric")
+            .agg(F.coalesce(F.max(F.when(w, F.col("n"))), F.lit(0)).alias("n_w"),
+                 F.coalesce(F.max(F.when(l_, F.col("n"))), F.lit(0)).alias("n_l"),
+                 F.max(F.when(w, F.col("mean"))).alias("mean_w"),
+                 F.max(F.when(l_, F.col("mean"))).alias("mean_l"))
             .withColumn("gap", F.col("mean_w") - F.col("mean_l")))
 
 

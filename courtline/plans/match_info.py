@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.plans.exploration import (PLAYER_SIDES_SQL, STACKED_OUTCOMES_SQL, side_outcomes,
-                                         stacked_outcomes)
+                                         stat_means)
 
 MATCH_INFO_CURRENT_COLUMNS = ["match_id", "player1", "player2", "match_date", "tournament",
                               "round", "surface", "best_of", "ingested_at"]
@@ -74,9 +74,7 @@ def surface_outcome_means(features: DataFrame, info_current: DataFrame) -> DataF
     surfaces = info_current.select("match_id", "surface")
     outcomes = side_outcomes(features).join(surfaces, "match_id", "left") \
         .withColumn("surface", F.coalesce(F.col("surface"), F.lit(UNKNOWN_SURFACE)))
-    stacked = stacked_outcomes(outcomes, ids=("match_id", "WL", "surface"))
-    return (stacked.groupBy("surface", "metric", "WL")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean")))
+    return stat_means(outcomes, ["surface", "WL"]).select("surface", "metric", "WL", "n", "mean")
 
 
 def player_career_stats(features: DataFrame, info_current: DataFrame) -> DataFrame:

@@ -158,13 +158,12 @@ class LoadResult:
     valid: DataFrame
     quarantine: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        """Rows read, quarantined and kept, in two aggregate jobs."""
-        row = (self.raw.select(violation_reason().alias("reason"))
-               .agg(F.count(F.lit(1)).alias("read"),
-                    F.count("reason").alias("quarantined")).first())
-        kept = self.valid.count()
-        return {"read": row["read"], "quarantined": row["quarantined"], "kept": kept}
+    def counts(self) -> DataFrame:
+        """One row: rows ``read``, ``quarantined`` and ``kept``, which leaves out repeated keys."""
+        tagged = self.raw.select("match_id", "point_seq", violation_reason().alias("reason"))
+        key = F.when(F.col("reason").isNull(), F.struct("match_id", "point_seq"))
+        return tagged.agg(F.count(F.lit(1)).alias("read"), F.count("reason").alias("quarantined"),
+                          F.count_distinct(key).alias("kept"))
 
 
 def validate_points(raw: DataFrame) -> LoadResult:
@@ -194,10 +193,11 @@ class NetLoadResult:
     raw: DataFrame
     distinct: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        read = self.raw.count()
-        kept = self.distinct.count()
-        return {"read": read, "repeats_removed": read - kept, "kept": kept}
+    def counts(self) -> DataFrame:
+        """One row: rows ``read``, ``repeats_removed`` and ``kept``."""
+        copies = self.raw.groupBy(*self.raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        read, kept = F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1))
+        return copies.agg(read.alias("read"), (read - kept).alias("repeats_removed"), kept.alias("kept"))
 
 
 def net_stats_load(spark: SparkSession, path: str) -> NetLoadResult:

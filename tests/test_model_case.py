@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from courtline.ml import discriminant, dominance, logistic, selection
+from courtline.ml import discriminant, dominance, logistic, selection, tree
 from courtline.ml.moments import moments
 
 LABEL_0 = [(-3, 1), (-2, -1), (-2, 2), (-1, 0), (0, 3), (2, 1)]
@@ -94,3 +94,13 @@ def test_class_probabilities_of_the_three_models(train, test_rows):
         assert row["logistic"] == pytest.approx(p_logit, **TOL)
         assert _sigmoid(row["lda"]) == pytest.approx(p_lda, **TOL)
         assert _sigmoid(row["qda"]) == pytest.approx(p_qda, **TOL)
+
+
+def test_tree_finds_the_split_that_parts_the_labels(spark):
+    # The label is 1 from x1 = 20 on; x2 says nothing about it.
+    rows = [(float(x), float(x % 2), float(x >= 20)) for x in range(40)]
+    train = spark.createDataFrame(rows, "x1 double, x2 double, label double").repartition(3)
+    fit = tree.fit_tree(train, "label", ["x1", "x2"])
+    assert (fit.depth, fit.num_nodes) == (1, 3)
+    new = spark.createDataFrame([(-5.0, 1.0), (19.0, 0.0), (20.0, 1.0), (99.0, 0.0)], "x1 double, x2 double")
+    assert {r["x1"]: r["prediction"] for r in fit.transform(new).collect()} == {-5.0: 0, 19.0: 0, 20.0: 1, 99.0: 1}
