@@ -14,17 +14,15 @@ from courtline.llm import exact_dedup, language, ngram_join, packing, toxicity
 from courtline.llm.tables import keep_matching, read_documents, texts, written
 from courtline.llm.wordpieces import tokenizer_path
 
-#: Text whose longest matches with every known language are this short on average is in none of them.
-MIN_PHRASE_BYTES = 2.5
-#: Shorter texts are too short to tell.
-MIN_BYTES = 200
+#: Text whose longest matches with every known language are shorter than this on average is in none of them.
+#: Related languages with the same letters reach about 2.7; texts in known ones have 2.9 or more.
+MIN_PHRASE_BYTES = 2.8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that ``lang`` names; texts that are null or without letters go."""
     found = language.identify(docs, language.fit_languages(docs))
-    foreign = (F.col("phrase_bytes") < MIN_PHRASE_BYTES) & (F.octet_length("text") >= MIN_BYTES)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~foreign).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("phrase_bytes") >= MIN_PHRASE_BYTES)).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ strings that occur in it. A new text is cut greedily into the longest
 phrases that the automaton accepts; the better the language fits, the longer
 and so the fewer the phrases. Each phrase costs about the logarithm of the
 training text's length, which turns the phrase counts into probabilities.
+
+Only letters tell languages apart, so whatever lies between them counts as one
+space. Letters that no training text has are in no phrase but begin one each,
+so text in a script never learned has very short phrases.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import in_fold, read_documents, texts
@@ -29,6 +33,11 @@ STRETCH = 256
 SLICE_BYTES = 8 << 20
 
 
+def letters_only(text: Column) -> Column:
+    """The text in lower case, with one space before, between and after its runs of letters."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")), F.lit(" "))
+
+
 def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
     """Transitions of the smallest automaton that accepts every substring; state 0 is the start."""
     steps: list[dict[int, int]] = [{}]
@@ -77,9 +86,9 @@ class LanguageModel:
         """Learn from one lower-case text a language."""
         data = {k: np.frombuffer(v.encode(), np.uint8) for k, v in sorted(samples.items())}
         letters = [b for b in np.unique(np.concatenate([*data.values(), np.zeros(0, np.uint8)])) if b >= 128 or chr(b).isalpha()]
-        classes = np.zeros(256, np.int32)
+        width, tables = len(letters) + 2, []  # Class 0 is for all but letters, the last for letters not learned.
+        classes = np.array([width - 1 if b >= 128 or chr(b).isalpha() else 0 for b in range(256)], np.int32)
         classes[letters] = np.arange(1, len(letters) + 1)
-        width, tables = len(letters) + 1, []
         for text in data.values():
             steps = suffix_automaton(classes[text].tolist())
             table = np.zeros((len(steps), width), np.int32)
@@ -123,7 +132,7 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel:
     """Learn from up to ``SAMPLE_DOCUMENTS`` rows of each non-null language, drawn by hash of their text."""
     order = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = (docs.select(docs[lang].alias("lang"), F.lower(F.substring(docs[text], 1, SAMPLE_CHARACTERS)).alias("text"),
+    rows = (docs.select(docs[lang].alias("lang"), letters_only(F.substring(docs[text], 1, SAMPLE_CHARACTERS)).alias("text"),
                         F.xxhash64(docs[text]).alias("draw"))
             .where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCUMENTS))
@@ -136,13 +145,15 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> La
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (its probability) and ``phrase_bytes`` (mean length of its phrases).
 
+    The last phrase, which the text's end cuts short, isn't counted for the
+    mean, or short texts would seem to have shorter phrases.
     Texts that are null or have no letter, and all texts if no language was
     learned, get ``und`` and zeros.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = ["lang_pred", "score", "phrase_bytes"]
     rest = [c for c in docs.columns if c not in added]
-    lowered = docs.select(*rest, F.when(docs[text].rlike(r"\p{L}"), F.lower(docs[text])).otherwise("").alias("__text"))
+    lowered = docs.select(*rest, F.when(docs[text].rlike(r"\p{L}"), letters_only(docs[text])).otherwise("").alias("__text"))
     lowered = lowered.withColumn("__text", F.coalesce("__text", F.lit("")))
     schema = docs.select(*rest).schema.add("lang_pred", "string").add("score", "double").add("phrase_bytes", "double")
 
@@ -161,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                 best[a:b][any_text] = winner[any_text]
                 rows = np.arange(b - a)
                 score[a:b] = chance[rows, winner] * any_text
-                phrase[a:b] = np.diff(part) / np.maximum(phrases[rows, winner], 1)
+                phrase[a:b] = np.diff(part) / np.maximum(phrases[rows, winner] - 1, 1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score), pa.array(phrase)],
                 names=[*batch.schema.names[:-1], *added])

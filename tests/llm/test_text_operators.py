@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from courtline.llm import (byte_pairs, components, exact_dedup, fingerprints, language, line_dedup, ngram_join,
                            packing, quality, token_files, toxicity, wordpieces)
 
@@ -116,6 +117,19 @@ def test_language(spark, odd, empty):
     assert language.identify(empty, model).count() == 0
 
 
+def test_only_known_languages_stay(spark):
+    # All texts are made up for the test.
+    foreign = ["Старый рыбак смотрел, как туман поднимается над водой.", "Ο γέρος ψαράς κοίταζε την ομίχλη πάνω από το νερό.",
+               "老渔夫看着雾气从水面上慢慢升起。", "كان الصياد ينظر إلى الضباب فوق الماء.", "הדייג הזקן הביט בערפל מעל המים.",
+               "늙은 어부는 안개를 바라보았다.", "В 2019: 12 345 678, 9 012; 3 456!!! -- 7 890 (5 %)", "Każdego ranka rybak wychodził nad rzekę."]
+    clean = ["ok", "The old river bends.", "12 345: old mills -- 🙂🙂🙂 “quiet farms” …", prose(5, 200)]
+    rows = [(k, text * n, None) for n in (1, 20) for k, text in enumerate(foreign, 100 * n)]
+    rows += [(k, text, None) for k, text in enumerate(clean)] + [(10 + k, prose(k, 150) + " ok - 1, 2; 3 (4) ... 5 678 901", "en") for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(len(clean)), *range(10, 40)}
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_text(spark, odd, empty):
     docs = [(i, prose(i, 40) + (f" vile{i % 7} scum" if i % 5 == 0 else "")) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(None, 1), (3, None)], "doc_id long, toxic int")
