@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -97,6 +98,22 @@ def test_fingerprints(spark, odd):
     assert fingerprints.fingerprint(odd, "text", "size").count() == 15
 
 
+def test_half_edited_texts_without_marks_stay_alike(spark):
+    # The texts are made up for the test: words without marks, Chinese characters, one word again and again, one letter.
+    draw = random.Random(3)
+    texts = [prose(7, 300), "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(900)), "spam " * 300, "x" * 2000]
+    other = prose(8, 400)
+    rows = [(k, t, t[:len(t) // 2] + other[:len(t) // 2], "A few more words " + t, other) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, text string, edited string, longer string, other string")
+    for name in ("text", "edited", "longer", "other"):
+        docs = fingerprints.fingerprint(docs, name, f"of_{name}")
+    near = [fingerprints.likeness(docs.of_text_clauses, docs[f"of_{name}_clauses"]).alias(name) for name in ("edited", "longer", "other")]
+    found = docs.select("id", *near, F.size("of_text_clauses").alias("n"), F.size(F.array_distinct("of_text_clauses")).alias("distinct")).orderBy("id").collect()
+    for row, text in zip(found, texts):
+        assert 0.35 < row.edited < 0.65 and row.longer > 0.8 and row.other < 0.05
+        assert row.n == row.distinct >= len(text.encode()) / 48
+
+
 def test_language(spark, odd, empty):
     samples = {"a": "lorem ipsum dolor sit amet " * 20, "b": "der hund und die katze im garten " * 20}
     model = language.LanguageModel.fit(samples)
