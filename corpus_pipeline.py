@@ -37,9 +37,17 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by four fifths of their runs of five words."""
-    groups = ngram_join.similar_documents(texts(docs), words=5, similarity=80)
-    return keep_matching(docs, written(groups.where("component_id != doc_id").select("doc_id")), ["doc_id"], "left_anti").select(*docs.columns)
+    """One document of each group linked by four fifths of their runs of five words.
+
+    Where ids are missing or repeated, rows are told apart by a number of their own.
+    """
+    rows, key = docs, "doc_id"
+    if docs.agg(F.count("*") != F.count_distinct("doc_id")).first()[0]:
+        key = "__row"
+        rows = written(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = ngram_join.similar_documents(texts(rows, key), words=5, similarity=80)
+    copies = written(groups.where("component_id != doc_id").select(F.col("doc_id").alias(key)))
+    return keep_matching(rows, copies, [key], "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

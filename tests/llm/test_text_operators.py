@@ -273,3 +273,10 @@ def test_similar_documents_equal_brute_force(spark, empty, monkeypatch, words, s
     rows = ngram_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string").na.fill("", ["text"]), words, similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
     assert ngram_join.similar_documents(empty.select("doc_id", "text"), words, similarity).count() == 0
+
+
+def test_near_copies_with_repeated_ids(spark):
+    first, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, first), (5, first + " end"), (5, other), (None, third), (None, third + " end"), (7, prose(4, 200))]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[k] for k in (0, 2, 3, 5)}
