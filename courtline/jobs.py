@@ -227,6 +227,28 @@ def points_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.valid
 
 
+def exported_points(spark: SparkSession, data_dir: str) -> readers.LoadResult:
+    """The points of the CSV exports, whose parsed records are written once per state of the exports."""
+    path = readers.table_path(data_dir, "point_exports")
+    records = snapshots.reuse_or_write(
+        spark, output_for(spark, "points_csv_records", data_dir), [path],
+        lambda: readers.export_records(spark.read.parquet(path)))
+    return readers.exported_points(records)
+
+
+def points_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed points of the charting CSV exports, numbered in the order of the files and their records.
+
+    Records and files that can't be used go to a quarantine with a reason,
+    written once per state of the exports.
+    """
+    result = exported_points(spark, data_dir)
+    snapshots.ensure_written(spark, output_for(spark, "points_csv_quarantine", data_dir),
+                             [readers.table_path(data_dir, "point_exports")],
+                             lambda folder: sinks.save_table(result.quarantine, folder))
+    return result.valid
+
+
 def net_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of the net table, typed as declared.
 

@@ -15,6 +15,15 @@ Convergence follows the usual GLM rule: the relative change of deviance
 ``|D_t - D_{t-1}| / (|D_t| + 0.1)`` falls below ``tol``. The reported
 coefficients, deviance and standard errors are all evaluated at the same
 final coefficients.
+
+Where a function of the predictors separates the classes, wholly or in part,
+the deviance settles while the coefficients grow forever, so that rule alone
+would report a maximum that doesn't exist. Each step also tells whether it does.
+At coefficients with residuals ``r = y - p``, a Newton step ``d`` makes
+``sum((r - p(1-p) x'd) x) = 0``. If ``|x'd| < 1`` on every row, these
+weights keep the signs of the residuals, and such a balance of both classes
+rules separation out. With separated classes, each step moves some row by 1 or
+more.
 """
 
 from __future__ import annotations
@@ -121,20 +130,22 @@ class LogisticFit:
         return spark.createDataFrame(self.summary_rows(), SUMMARY_SCHEMA)
 
 
-def _partials_fn(label: str, features: Sequence[str], specs: list[tuple[int, list[int], list[float]]]):
+def _partials_fn(label: str, features: Sequence[str],
+                 specs: list[tuple[int, list[int], list[float], list[float]]]):
     """Per-task accumulator over Arrow batches for every model in ``specs``.
 
     ``specs`` holds (model id, column indices into [intercept] + features,
-    current coefficients). Only plain lists cross to the tasks, and the task
+    current coefficients, the step that led to them). Only plain lists cross to the tasks, and the task
     function refers to nothing of this package, so executors need only
     NumPy and PyArrow.
     """
     names = [label] + list(features)
 
     def run(batches):
-        acc, upper = {}, {}
-        for m, idx, beta in specs:
+        acc, upper, moved = {}, {}, {}
+        for m, idx, beta, step in specs:
             k = len(idx)
+            moved[m] = 0.0
             upper[m] = np.triu_indices(k)
             acc[m] = np.zeros(len(upper[m][0]) + k + 1)
         for batch in batches:
@@ -144,8 +155,9 @@ def _partials_fn(label: str, features: Sequence[str], specs: list[tuple[int, lis
                                .to_numpy(zero_copy_only=False), dtype=float) for c in names]
             y = cols[0]
             x = np.column_stack([np.ones_like(y)] + cols[1:])
-            for m, idx, beta in specs:
+            for m, idx, beta, step in specs:
                 xm = x[:, idx]
+                moved[m] = max(moved[m], float(np.abs(xm @ np.asarray(step)).max()))
                 eta = xm @ np.asarray(beta)
                 p = 1.0 / (1.0 + np.exp(-eta))
                 w = p * (1.0 - p)
@@ -160,6 +172,9 @@ def _partials_fn(label: str, features: Sequence[str], specs: list[tuple[int, lis
             models.extend([m] * len(vec))
             pos.extend(range(len(vec)))
             values.extend(vec.tolist())
+            models.append(m)
+            pos.append(-1)
+            values.append(moved[m])
         yield pa.RecordBatch.from_arrays(
             [pa.array(models, pa.int32()), pa.array(pos, pa.int32()),
              pa.array(values, pa.float64())], schema=pa.schema(
@@ -170,16 +185,17 @@ def _partials_fn(label: str, features: Sequence[str], specs: list[tuple[int, lis
 
 
 def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
-                 specs: list[tuple[int, list[int], list[float]]]) -> dict[int, tuple]:
-    """Information matrix, gradient and deviance of every model in ``specs``."""
+                 specs: list[tuple[int, list[int], list[float], list[float]]]) -> dict[int, tuple]:
+    """Information matrix, gradient and deviance of every model in ``specs``, and the
+    most by which its last step moved a row's linear predictor."""
     sums = (data.mapInArrow(_partials_fn(label, features, specs), PARTIAL_SCHEMA)
-            .groupBy("model", "pos").agg(F.sum("value").alias("value"))
+            .groupBy("model", "pos").agg(F.sum("value").alias("value"), F.max("value").alias("most"))
             .collect())
     packed: dict[int, dict[int, float]] = {}
     for r in sums:
-        packed.setdefault(r["model"], {})[r["pos"]] = r["value"]
+        packed.setdefault(r["model"], {})[r["pos"]] = r["value"] if r["pos"] >= 0 else r["most"]
     out = {}
-    for m, idx, _ in specs:
+    for m, idx, _, _ in specs:
         k = len(idx)
         iu = np.triu_indices(k)
         size = len(iu[0]) + k + 1
@@ -189,12 +205,33 @@ def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
         info[iu] = vec[:len(iu[0])]
         info = info + np.triu(info, 1).T
         grad = vec[len(iu[0]):len(iu[0]) + k]
-        out[m] = (info, grad, float(vec[-1]))
+        out[m] = (info, grad, float(vec[-1]), got.get(-1, 0.0))
     return out
 
 
+#: Steps that move every row by less than this prove that a maximum exists (1, less rounding).
+PROVING_STEP = 0.99
+#: Steps that a model whose deviance has settled may still take until that is proven.
+FURTHER_STEPS = 10
+#: Share of the largest eigenvalue under which predictors add no direction of their own.
+COLLINEAR = 1e-12
+#: Standard deviation, as a share of the mean, that may be rounding of a constant.
+CONSTANT = 1e-14
+
+
 class NotConverged(RuntimeError):
-    """Newton's method didn't settle, as when the predictors separate the classes."""
+    """Newton's method didn't settle within the allowed number of steps."""
+
+
+class Separated(ValueError):
+    """The predictors separate the classes, so no finite coefficients have maximum likelihood."""
+
+
+def _directions(info: np.ndarray) -> np.ndarray:
+    """A basis of the coefficients that change any row, from the information at equal weights."""
+    scale = np.sqrt(np.maximum(np.diag(info), 1e-300))
+    values, vectors = np.linalg.eigh(info / np.outer(scale, scale))
+    return vectors[:, values > COLLINEAR * values[-1]] / scale[:, None]
 
 
 def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
@@ -204,8 +241,10 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
     ``data`` must hold ``label`` (0/1) and every predictor named in
     ``subsets`` with no nulls; callers drop incomplete rows first so that all
     models see the same rows. ``data`` should be materialised, since it is
-    read once per iteration. A model that hasn't converged after ``max_iter``
-    steps raises ``NotConverged``.
+    read once per iteration. Collinear predictors share their effect. Raises
+    ``Separated`` for a model whose predictors separate the classes, also where
+    some rows lie on the border, and ``NotConverged`` for one that hasn't
+    converged after ``max_iter`` steps.
     """
     features: list[str] = []
     for s in subsets:
@@ -214,7 +253,9 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
                 features.append(c)
     rows = data.select(F.col(label).cast("double").alias(label),
                        *[F.col(c).cast("double").alias(c) for c in features])
-    head = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s")).first()
+    head = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"),
+                    F.array(*[F.avg(c) for c in features]).alias("mean"),
+                    F.array(*[F.stddev_pop(c) for c in features]).alias("spread")).first()
     n = int(head["n"])
     if n == 0:
         raise ValueError("no rows to fit")
@@ -223,6 +264,21 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
         raise ValueError("logistic regression needs both classes in the rows")
     null_dev = -2.0 * n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar))
 
+    # Steps are taken on centred and scaled predictors, so that their units don't matter.
+    centre, spread = np.array([0.0, *head["mean"]]), np.array([1.0, *head["spread"]])
+    spread[spread <= CONSTANT * np.abs(centre)] = 0.0
+    rows = rows.select(label, *[((F.col(c) - float(a)) / float(s)).alias(c) if s else F.lit(0.0).alias(c)
+                                for c, a, s in zip(features, centre[1:], spread[1:])])
+
+    def in_units(m: int, info: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Coefficients and information of a model for the predictors as they were."""
+        own, scale = centre[cols[m]], spread[cols[m]]
+        slopes = np.divide(beta[m], scale, out=np.zeros_like(beta[m]), where=scale > 0)
+        slopes[0] -= slopes @ own
+        back = np.diag(scale)
+        back[:, 0] += own
+        return slopes, back @ info @ back.T
+
     index = {c: i + 1 for i, c in enumerate(features)}
     cols = {m: [0] + [index[c] for c in s] for m, s in enumerate(subsets)}
     beta = {m: np.zeros(len(cols[m])) for m in cols}
@@ -230,28 +286,42 @@ def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
     for m in beta:
         beta[m][0] = beta0
     last_dev: dict[int, float] = {}
+    basis: dict[int, np.ndarray] = {}
+    step = {m: np.zeros(len(cols[m])) for m in cols}
+    exists: set[int] = set()
+    settled = dict.fromkeys(cols, 0)
     done: dict[int, LogisticFit] = {}
     active = list(cols)
-    for it in range(1, max_iter + 2):
-        specs = [(m, cols[m], beta[m].tolist()) for m in active]
+    for it in range(1, max_iter + FURTHER_STEPS + 2):
+        specs = [(m, cols[m], beta[m].tolist(), step[m].tolist()) for m in active]
         results = _newton_pass(rows, label, features, specs)
         still = []
         for m in active:
-            info, grad, dev = results[m]
+            info, grad, dev, moved = results[m]
+            names = ", ".join(subsets[m])
+            if dev < 2 * math.log(2):  # Every row is on the right side.
+                raise Separated(f"{names} separate the classes")
+            if it > 1 and moved < PROVING_STEP:
+                exists.add(m)
             prev = last_dev.get(m)
-            converged = prev is not None and abs(dev - prev) / (abs(dev) + 0.1) < tol
-            if it > max_iter and not converged:
-                raise NotConverged(f"no convergence in {max_iter} steps for {', '.join(subsets[m])}")
-            if converged:
-                done[m] = LogisticFit(list(subsets[m]), beta[m].copy(), info, dev, null_dev,
-                                      n, it - 1, converged)
-                continue
+            if prev is not None and abs(dev - prev) / (abs(dev) + 0.1) < tol:
+                if m in exists:
+                    done[m] = LogisticFit(list(subsets[m]), *in_units(m, info), dev, null_dev, n, it - 1, True)
+                    continue
+                settled[m] += 1
+                if settled[m] > FURTHER_STEPS:
+                    raise Separated(f"{names} separate the classes but for rows on the border")
+            elif it > max_iter:
+                raise NotConverged(f"no convergence in {max_iter} steps for {names}")
             last_dev[m] = dev
+            if m not in basis:
+                basis[m] = _directions(info)
+            b = basis[m]
             try:
-                step = np.linalg.solve(info, grad)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(info, grad, rcond=None)[0]
-            beta[m] = beta[m] + step
+                step[m] = b @ np.linalg.solve(b.T @ info @ b, b.T @ grad)
+            except np.linalg.LinAlgError as error:
+                raise Separated(f"{names} separate the classes") from error
+            beta[m] = beta[m] + step[m]
             still.append(m)
         active = still
         if not active:

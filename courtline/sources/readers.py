@@ -1,8 +1,9 @@
 """Readers for the raw point log, the net table and the match descriptions.
 
 Parquet inputs are read with the declared schemas. The CSV readers serve the
-original comma-separated exports: every column is read as text and cast by
-name, so a file with extra or reordered columns still binds correctly.
+original comma-separated exports: files are parsed as a whole, and every column
+is read as text and cast by name, so a file with extra or reordered columns
+still binds correctly.
 """
 
 from __future__ import annotations
@@ -11,13 +12,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
+from courtline.sources.csv_files import number_by_key, parse_files, whole_files
 from courtline.sources.schemas import (MATCH_INFO_SCHEMA, NET_STATS_SCHEMA,
                                        POINTS_SCHEMA)
 
-# Header spellings of the charting exports and the names used here.
-CSV_HEADER_REPAIRS = {"TB.": "TB", "TB?": "TB", "1stIn": "X1stIn", "2ndIn": "X2ndIn"}
+# Header spellings of the charting exports for columns that have another name here.
+CSV_HEADERS = {"TB": ("TB.", "TB?", "TB"), "X1stIn": ("1stIn", "X1stIn"), "X2ndIn": ("2ndIn", "X2ndIn")}
+# What exports write for a missing value.
+CSV_MISSING = "NA"
+
+
+# Bits that the place in its file takes in the order of a CSV record.
+FILE_BITS = 34
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -77,28 +85,25 @@ def _cast_text(col: Column, kind) -> Column:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    order_column: str | None = None) -> DataFrame:
-    """Read CSV text with a header and cast each declared column by name.
-
-    Blank cells stay empty strings and only ``NA`` is missing, as in the
-    original exports. Declared columns absent from the file come out null.
-    When ``order_column`` is named and absent from the file, it is filled
-    with an id that increases in file order within each file, which is what
-    "last point of a match" relies on for CSV input.
+    """Read whole CSV files with a header each and cast every declared column by name.
+
+    Quoted fields may hold commas, quotes and line breaks. Blank text fields
+    stay empty strings and only ``NA`` is missing. Declared columns absent from
+    a file come out null there. When ``order_column`` is named and absent, it
+    is filled with an id that increases with the files' names and, within each
+    file, with the records, which is what "last point of a match" relies on for
+    CSV input.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", "NA").option("emptyValue", "")
-           .option("mode", "PERMISSIVE").csv(path))
-    renamed = raw.toDF(*[CSV_HEADER_REPAIRS.get(c, c) for c in raw.columns])
-    present = set(renamed.columns)
+    columns = {field.name: CSV_HEADERS.get(field.name, (field.name,)) for field in schema.fields}
+    records = parse_files(whole_files(spark, path), columns)
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            cols.append(_cast_text(F.col(field.name), field.dataType).alias(field.name))
-        elif field.name == order_column:
-            cols.append(F.monotonically_increasing_id().alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return renamed.select(*cols)
+        text = F.nullif(F.col(field.name), F.lit(CSV_MISSING))
+        value = _cast_text(text, field.dataType)
+        if field.name == order_column:
+            value = F.coalesce(value, F.shiftleft("file_id", FILE_BITS) + F.col("place"))
+        cols.append(value.alias(field.name))
+    return records.select(*cols)
 
 
 def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -211,6 +216,48 @@ def net_stats_load(spark: SparkSession, path: str) -> NetLoadResult:
     return NetLoadResult(raw, raw.distinct().select(*NET_LOADED_COLUMNS))
 
 
+# Columns of an export that the typed point log keeps, beside the record's number.
+EXPORT_COLUMNS = ["match_id", "Svr", "PtWinner", "PtsAfter", "TB", "X1stIn", "X2ndIn", "isAce",
+                  "isUnret", "isRallyWinner", "isForced", "isUnforced", "isDouble", "Notes"]
+
+
+def export_records(exports: DataFrame) -> DataFrame:
+    """Records of whole export files (``file_id, content``) as text, to be written and read by ``exported_points``."""
+    columns = {name: CSV_HEADERS.get(name, (name,)) for name in EXPORT_COLUMNS}
+    return parse_files(exports, columns, key="match_id", required=EXPORT_COLUMNS)
+
+
+def exported_points(records: DataFrame) -> LoadResult:
+    """Typed points of ``export_records`` and the records that are no points.
+
+    ``point_seq`` numbers the records of a match over all files, those set
+    aside included. The quarantine keeps the text of the record's fields, its
+    file and place, and the first reason; a file without a needed column is one
+    row with place 0.
+    """
+    kinds = {field.name: field.dataType for field in POINTS_SCHEMA.fields}
+    typed, unreadable = [], []
+    for name in EXPORT_COLUMNS:
+        text = F.nullif(F.col(name), F.lit(CSV_MISSING))
+        if isinstance(kinds[name], BooleanType):
+            value = F.when(text == "TRUE", F.lit(True)).when(text == "FALSE", F.lit(False))
+        else:
+            value = text.try_cast(kinds[name])
+        typed.append(value.alias(name))
+        if not isinstance(kinds[name], StringType):
+            unreadable.append((f"bad_{name}", value.isNull() & text.isNotNull() & (text != "")))
+    numbered = number_by_key(records, "match_id", "point_seq")
+    values = numbered.select("file_id", "place", "problem", "point_seq", F.struct(*typed).alias("point"),
+                             F.struct(*EXPORT_COLUMNS).alias("record"),
+                             F.coalesce(*[F.when(broken, F.lit(reason)) for reason, broken in unreadable]).alias("unreadable"))
+    flat = values.select("*", "point.*")
+    no_match = F.when(F.coalesce(F.col("match_id"), F.lit("")) == "", F.lit("match_id_null"))
+    tagged = flat.withColumn("reason", F.coalesce("problem", no_match, "unreadable", violation_reason()))
+    valid = tagged.where("reason IS NULL").select("match_id", "point_seq", *EXPORT_COLUMNS[1:])
+    quarantine = tagged.where("reason IS NOT NULL").select("file_id", "place", "reason", "record.*")
+    return LoadResult(records, valid, quarantine)
+
+
 # The same results in SQL ---------------------------------------------------------
 # DuckDB statements over views named after the input tables (points, net_stats,
 # match_info). They state what the jobs above return in a second, independent

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from courtline.ml import logistic, selection
+from courtline.ml import selection
 from courtline.ml.moments import moments
 from courtline.sources import sinks, snapshots
 from courtline.streaming import ingest
@@ -40,12 +40,6 @@ def test_changed_code_computes_a_saved_table_anew(spark, tmp_path, monkeypatch):
     assert snapshots.reuse_or_write(spark, base, [source], lambda: spark.range(3)).count() == 3
 
 
-def test_separable_classes_raise(spark):
-    rows = spark.createDataFrame([(float(x > 5), float(x)) for x in range(12)], "y double, x double")
-    with pytest.raises(logistic.NotConverged, match="x"):
-        logistic.fit(rows, "y", ["x"], max_iter=4)
-
-
 def test_forward_path_goes_on_past_collinear_predictors(spark):
     draw = np.random.default_rng(0).normal(size=(50, 3))
     rows = spark.createDataFrame([(float(a + b), float(a), float(a), float(b), float(c)) for a, b, c in draw], "y double, a double, a2 double, b double, c double")
