@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import quality
 from courtline.operators.sampling import sample_rows
-from courtline.plans import cleaning, exploration, modelling, statistics
+from courtline.plans import cleaning, exploration, games, lineage, modelling, players, statistics
 from courtline.plans import match_info as info
 from courtline.plans.match_table import match_features
 from courtline.plans.net import net_missing_side as _net_missing_side
@@ -397,6 +397,27 @@ def player_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _info_current(spark, data_dir))
 
 
+def hold_share_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the server wins the game from each score within it."""
+    return games.hold_share_by_score(points_table(spark, data_dir))
+
+
+def match_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources hold each match and where it drops out of the match table."""
+    return lineage.match_source_audit(points_table(spark, data_dir), net_stats_table(spark, data_dir),
+                                      match_info_table(spark, data_dir))
+
+
+def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players ranked by results weighted with the strength of their opponents."""
+    return players.player_strength(match_winner(spark, data_dir), _info_current(spark, data_dir))
+
+
+def prematch_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final predictors of each match from both players' earlier matches."""
+    return players.prematch_form(match_table_saved(spark, data_dir), _info_current(spark, data_dir))
+
+
 # Modelling -------------------------------------------------------------------
 
 def _match_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,6 +434,21 @@ def individual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.individual_features(_match_table(spark, data_dir))
 
 
+def individual_features_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and the 28 per-side predictors, forced points won included."""
+    return modelling.individual_features_corrected(_match_table(spark, data_dir))
+
+
+def prematch_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the final predictors forecast the latest matches from earlier ones."""
+    return modelling.forecast_errors(spark, prematch_form(spark, data_dir))
+
+
+def surface_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set errors of the four classifiers fitted per court surface."""
+    return modelling.surface_errors(spark, _match_table(spark, data_dir), _info_current(spark, data_dir))
+
+
 def _split(spark: SparkSession, data_dir: str, which: str = "difference") -> modelling.Split:
     return modelling.prepare(_match_table(spark, data_dir), which, written=True)
 

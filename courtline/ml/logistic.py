@@ -131,19 +131,20 @@ class LogisticFit:
 
 
 def _partials_fn(label: str, features: Sequence[str],
-                 specs: list[tuple[int, list[int], list[float], list[float]]]):
+                 specs: list[tuple[int, list[int], list[float], list[float], int]]):
     """Per-task accumulator over Arrow batches for every model in ``specs``.
 
     ``specs`` holds (model id, column indices into [intercept] + features,
-    current coefficients, the step that led to them). Only plain lists cross to the tasks, and the task
+    current coefficients, the step that led to them, the model's group of rows). Only plain lists cross to the tasks, and the task
     function refers to nothing of this package, so executors need only
     NumPy and PyArrow.
     """
     names = [label] + list(features)
+    groups = {m: group for m, *_, group in specs}
 
     def run(batches):
         acc, upper, moved = {}, {}, {}
-        for m, idx, beta, step in specs:
+        for m, idx, beta, step, _ in specs:
             k = len(idx)
             moved[m] = 0.0
             upper[m] = np.triu_indices(k)
@@ -153,9 +154,13 @@ def _partials_fn(label: str, features: Sequence[str],
                 continue
             cols = [np.asarray(batch.column(batch.schema.get_field_index(c))
                                .to_numpy(zero_copy_only=False), dtype=float) for c in names]
-            y = cols[0]
-            x = np.column_stack([np.ones_like(y)] + cols[1:])
-            for m, idx, beta, step in specs:
+            of_row = batch.column(batch.schema.get_field_index("_group")).to_numpy()
+            all_x = np.column_stack([np.ones_like(cols[0])] + cols[1:])
+            parts = {g: (cols[0][of_row == g], all_x[of_row == g]) for g in set(groups.values())}
+            for m, idx, beta, step, group in specs:
+                y, x = parts[group]
+                if not len(y):
+                    continue
                 xm = x[:, idx]
                 moved[m] = max(moved[m], float(np.abs(xm @ np.asarray(step)).max()))
                 eta = xm @ np.asarray(beta)
@@ -185,7 +190,7 @@ def _partials_fn(label: str, features: Sequence[str],
 
 
 def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
-                 specs: list[tuple[int, list[int], list[float], list[float]]]) -> dict[int, tuple]:
+                 specs: list[tuple[int, list[int], list[float], list[float], int]]) -> dict[int, tuple]:
     """Information matrix, gradient and deviance of every model in ``specs``, and the
     most by which its last step moved a row's linear predictor."""
     sums = (data.mapInArrow(_partials_fn(label, features, specs), PARTIAL_SCHEMA)
@@ -195,7 +200,7 @@ def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
     for r in sums:
         packed.setdefault(r["model"], {})[r["pos"]] = r["value"] if r["pos"] >= 0 else r["most"]
     out = {}
-    for m, idx, _, _ in specs:
+    for m, idx, *_ in specs:
         k = len(idx)
         iu = np.triu_indices(k)
         size = len(iu[0]) + k + 1
@@ -234,99 +239,129 @@ def _directions(info: np.ndarray) -> np.ndarray:
     return vectors[:, values > COLLINEAR * values[-1]] / scale[:, None]
 
 
-def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
-             max_iter: int = 50, tol: float = 1e-8) -> list[LogisticFit]:
-    """Fit one logistic model per predictor subset on the same rows.
+def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Sequence[tuple[Sequence[str], int]],
+                max_iter: int, tol: float) -> list[LogisticFit | Exception]:
+    """Fit models (predictors, group of rows) over ``rows``, which hold their ``_group`` as a number.
 
-    ``data`` must hold ``label`` (0/1) and every predictor named in
-    ``subsets`` with no nulls; callers drop incomplete rows first so that all
-    models see the same rows. ``data`` should be materialised, since it is
-    read once per iteration. Collinear predictors share their effect. Raises
-    ``Separated`` for a model whose predictors separate the classes, also where
-    some rows lie on the border, and ``NotConverged`` for one that hasn't
-    converged after ``max_iter`` steps.
+    Returns for each its fit or the reason why there is none.
     """
-    features: list[str] = []
-    for s in subsets:
-        for c in s:
-            if c not in features:
-                features.append(c)
-    rows = data.select(F.col(label).cast("double").alias(label),
-                       *[F.col(c).cast("double").alias(c) for c in features])
-    head = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"),
-                    F.array(*[F.avg(c) for c in features]).alias("mean"),
-                    F.array(*[F.stddev_pop(c) for c in features]).alias("spread")).first()
-    n = int(head["n"])
-    if n == 0:
-        raise ValueError("no rows to fit")
-    ybar = float(head["s"]) / n
-    if ybar in (0.0, 1.0):
-        raise ValueError("logistic regression needs both classes in the rows")
-    null_dev = -2.0 * n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar))
+    heads = {r["_group"]: r for r in rows.groupBy("_group").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s")).collect()}
+    overall = rows.agg(F.array(*[F.avg(c) for c in features]).alias("mean"),
+                       F.array(*[F.stddev_pop(c) for c in features]).alias("spread")).first()
+    out: dict[int, LogisticFit | Exception] = {}
+    share = {}
+    for m, (_, group) in enumerate(models):
+        if group not in heads:
+            out[m] = ValueError("no rows to fit")
+            continue
+        share[m] = float(heads[group]["s"]) / heads[group]["n"]
+        if share[m] in (0.0, 1.0):
+            out[m] = ValueError("logistic regression needs both classes in the rows")
+    active = [m for m in range(len(models)) if m not in out]
+    if not active:
+        return [out[m] for m in range(len(models))]
 
     # Steps are taken on centred and scaled predictors, so that their units don't matter.
-    centre, spread = np.array([0.0, *head["mean"]]), np.array([1.0, *head["spread"]])
+    centre, spread = np.array([0.0, *overall["mean"]]), np.array([1.0, *overall["spread"]])
     spread[spread <= CONSTANT * np.abs(centre)] = 0.0
-    rows = rows.select(label, *[((F.col(c) - float(a)) / float(s)).alias(c) if s else F.lit(0.0).alias(c)
-                                for c, a, s in zip(features, centre[1:], spread[1:])])
+    rows = rows.select("_group", label, *[((F.col(c) - float(a)) / float(s)).alias(c) if s else F.lit(0.0).alias(c)
+                                          for c, a, s in zip(features, centre[1:], spread[1:])])
+    index = {c: i + 1 for i, c in enumerate(features)}
+    cols = {m: [0] + [index[c] for c in models[m][0]] for m in active}
+    beta = {m: np.zeros(len(cols[m])) for m in active}
+    for m in active:
+        beta[m][0] = math.log(share[m] / (1 - share[m]))
 
-    def in_units(m: int, info: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients and information of a model for the predictors as they were."""
+    def finished(m: int, info: np.ndarray, dev: float, steps: int) -> LogisticFit:
+        """The fit with coefficients and information for the predictors as they were."""
         own, scale = centre[cols[m]], spread[cols[m]]
         slopes = np.divide(beta[m], scale, out=np.zeros_like(beta[m]), where=scale > 0)
         slopes[0] -= slopes @ own
         back = np.diag(scale)
         back[:, 0] += own
-        return slopes, back @ info @ back.T
+        n = int(heads[models[m][1]]["n"])
+        null_dev = -2.0 * n * (share[m] * math.log(share[m]) + (1 - share[m]) * math.log(1 - share[m]))
+        return LogisticFit(list(models[m][0]), slopes, back @ info @ back.T, dev, null_dev, n, steps, True)
 
-    index = {c: i + 1 for i, c in enumerate(features)}
-    cols = {m: [0] + [index[c] for c in s] for m, s in enumerate(subsets)}
-    beta = {m: np.zeros(len(cols[m])) for m in cols}
-    beta0 = math.log(ybar / (1 - ybar))
-    for m in beta:
-        beta[m][0] = beta0
     last_dev: dict[int, float] = {}
     basis: dict[int, np.ndarray] = {}
-    step = {m: np.zeros(len(cols[m])) for m in cols}
+    step = {m: np.zeros(len(cols[m])) for m in active}
     exists: set[int] = set()
-    settled = dict.fromkeys(cols, 0)
-    done: dict[int, LogisticFit] = {}
-    active = list(cols)
+    settled = dict.fromkeys(active, 0)
     for it in range(1, max_iter + FURTHER_STEPS + 2):
-        specs = [(m, cols[m], beta[m].tolist(), step[m].tolist()) for m in active]
-        results = _newton_pass(rows, label, features, specs)
-        still = []
-        for m in active:
-            info, grad, dev, moved = results[m]
-            names = ", ".join(subsets[m])
+        specs = [(m, cols[m], beta[m].tolist(), step[m].tolist(), models[m][1]) for m in active]
+        for m, (info, grad, dev, moved) in _newton_pass(rows, label, features, specs).items():
+            names = ", ".join(models[m][0])
             if dev < 2 * math.log(2):  # Every row is on the right side.
-                raise Separated(f"{names} separate the classes")
+                out[m] = Separated(f"{names} separate the classes")
+                continue
             if it > 1 and moved < PROVING_STEP:
                 exists.add(m)
             prev = last_dev.get(m)
             if prev is not None and abs(dev - prev) / (abs(dev) + 0.1) < tol:
                 if m in exists:
-                    done[m] = LogisticFit(list(subsets[m]), *in_units(m, info), dev, null_dev, n, it - 1, True)
+                    out[m] = finished(m, info, dev, it - 1)
                     continue
                 settled[m] += 1
                 if settled[m] > FURTHER_STEPS:
-                    raise Separated(f"{names} separate the classes but for rows on the border")
+                    out[m] = Separated(f"{names} separate the classes but for rows on the border")
+                    continue
             elif it > max_iter:
-                raise NotConverged(f"no convergence in {max_iter} steps for {names}")
+                out[m] = NotConverged(f"no convergence in {max_iter} steps for {names}")
+                continue
             last_dev[m] = dev
             if m not in basis:
                 basis[m] = _directions(info)
             b = basis[m]
             try:
                 step[m] = b @ np.linalg.solve(b.T @ info @ b, b.T @ grad)
-            except np.linalg.LinAlgError as error:
-                raise Separated(f"{names} separate the classes") from error
+            except np.linalg.LinAlgError:
+                out[m] = Separated(f"{names} separate the classes")
+                continue
             beta[m] = beta[m] + step[m]
-            still.append(m)
-        active = still
+        active = [m for m in active if m not in out]
         if not active:
             break
-    return [done[m] for m in range(len(subsets))]
+    return [out[m] for m in range(len(models))]
+
+
+def _numeric(data: DataFrame, label: str, features: Sequence[str], group: Column) -> DataFrame:
+    return data.select(group.cast("int").alias("_group"), *[F.col(c).cast("double").alias(c) for c in [label, *features]])
+
+
+def fit_many(data: DataFrame, label: str, subsets: Sequence[Sequence[str]],
+             max_iter: int = 50, tol: float = 1e-8) -> list[LogisticFit]:
+    """Fit one logistic model per predictor subset on the same rows.
+
+    ``data`` must hold ``label`` (0/1) and every predictor named in
+    ``subsets`` with no nulls; callers drop incomplete rows first so that all
+    models see the same rows. ``data`` should be materialised, since it is
+    read once per iteration. Collinear predictors share their effect. Raises
+    ``Separated`` for a model whose predictors separate the classes, also where
+    some rows lie on the border, and ``NotConverged`` for one that hasn't
+    converged after ``max_iter`` steps.
+    """
+    features = list(dict.fromkeys(c for s in subsets for c in s))
+    fits = _fit_models(_numeric(data, label, features, F.lit(0)), label, features, [(s, 0) for s in subsets], max_iter, tol)
+    for fitted in fits:
+        if isinstance(fitted, Exception):
+            raise fitted
+    return fits
+
+
+def fit_groups(data: DataFrame, label: str, features: Sequence[str], group: str, groups: int,
+               max_iter: int = 50, tol: float = 1e-8) -> list[LogisticFit | None]:
+    """Fit the same model to each group of rows, all in the same passes.
+
+    ``group`` is a column of numbers from 0 to ``groups`` - 1. A group whose rows
+    define no fit (no rows, one class, separated classes) gives None; one that
+    doesn't converge raises ``NotConverged``.
+    """
+    fits = _fit_models(_numeric(data, label, features, F.col(group)), label, features, [(features, g) for g in range(groups)], max_iter, tol)
+    for fitted in fits:
+        if isinstance(fitted, NotConverged):
+            raise fitted
+    return [None if isinstance(fitted, Exception) else fitted for fitted in fits]
 
 
 def fit(data: DataFrame, label: str, features: Sequence[str], **kw) -> LogisticFit:

@@ -77,16 +77,20 @@ def clean_condition() -> Column:
     return ~F.col("_last_retired") & F.col("_last_finished")
 
 
+def status_column(years: Sequence[str] = CLEAN_YEARS, words: Sequence[str] = TEAM_EVENT_WORDS) -> Column:
+    """``kept`` or the first reason against a match, from its id and ``last_point_flag_aggs``."""
+    return (F.when(~F.coalesce(in_years(years), F.lit(False)), F.lit("out_of_years"))
+            .when(~F.coalesce(not_team_event(words), F.lit(False)), F.lit("team_event"))
+            .when(F.col("_last_retired"), F.lit("retired"))
+            .when(~F.col("_last_finished"), F.lit("unfinished"))
+            .otherwise(F.lit("kept")))
+
+
 def match_status(points: DataFrame, years: Sequence[str] = CLEAN_YEARS,
                  words: Sequence[str] = TEAM_EVENT_WORDS) -> DataFrame:
     """One row per match id: ``kept`` or the first reason it is rejected."""
     flags = points.groupBy("match_id").agg(*last_point_flag_aggs())
-    status = (F.when(~F.coalesce(in_years(years), F.lit(False)), F.lit("out_of_years"))
-              .when(~F.coalesce(not_team_event(words), F.lit(False)), F.lit("team_event"))
-              .when(F.col("_last_retired"), F.lit("retired"))
-              .when(~F.col("_last_finished"), F.lit("unfinished"))
-              .otherwise(F.lit("kept")))
-    return flags.select("match_id", status.alias("status"))
+    return flags.select("match_id", status_column(years, words).alias("status"))
 
 
 def retired_matches(points: DataFrame) -> DataFrame:

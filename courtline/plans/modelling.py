@@ -16,17 +16,20 @@ iterative fit re-reads a small table instead of the raw point log.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
 from courtline.ml import discriminant, dominance, logistic, selection, tree
-from courtline.ml.moments import moments
+from courtline.ml.moments import class_moments, moments
 from courtline.operators.sampling import exact_split
+from courtline.plans.match_info import UNKNOWN_SURFACE
 from courtline.plans.match_table import MATCH_TABLE_SQL
 from courtline.session import materialize
 
@@ -46,6 +49,9 @@ INDIVIDUAL_PREDICTORS = [
     "net_ptsPct1", "net_ptsPct2", "unRetSvr1", "unRetSvr2",
 ]
 
+# The per-side predictors with both sides' forced points won, which a selection by name can miss.
+CORRECTED_PREDICTORS = INDIVIDUAL_PREDICTORS[:-2] + ["forcedPointsWon1", "forcedPointsWon2"] + INDIVIDUAL_PREDICTORS[-2:]
+
 # The six predictors of the final, hand-picked model.
 FINAL_PREDICTORS = ["fstSvPctDiff", "winDiff", "sndSvWonDiff", "unRetDiff", "UEdiff",
                     "forcedPointsDiff"]
@@ -68,6 +74,11 @@ def individual_features(table: DataFrame) -> DataFrame:
     return with_label(table).select("match_id", LABEL, *INDIVIDUAL_PREDICTORS)
 
 
+def individual_features_corrected(table: DataFrame) -> DataFrame:
+    """match_id, label and the 28 per-side predictors, unchanged."""
+    return with_label(table).select("match_id", LABEL, *CORRECTED_PREDICTORS)
+
+
 def train_test_split(table: DataFrame, seed: str = SPLIT_SEED,
                      fraction: float = TRAIN_FRACTION) -> DataFrame:
     """match_id and is_train for every match of the match table."""
@@ -178,55 +189,111 @@ ERRORS_SCHEMA = StructType([
 ])
 
 
-def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
-    """Test-set error of logistic, LDA, QDA and tree fitted on the training rows.
+CLASSIFIERS = ("Logistic", "LDA", "QDA", "DecisionTree")
+
 
-    Logistic, LDA or QDA report null where these rows don't define them (a
-    singular covariance, a single class); any other failure stops the job. All four predictions are added to the test
-    rows and scored in one aggregate.
+def grouped_errors(split: Split, predictors: Sequence[str], group: str, groups: int) -> list[dict]:
+    """For each group of rows the test-set errors of four classifiers fitted on its training rows.
+
+    ``group`` numbers the groups from 0 to ``groups`` - 1. The passes over rows
+    serve all groups together; only the trees are grown one by one. An error
+    is None where the group has no test row or its rows don't define the fit (a
+    singular covariance, a single class, separated classes); any other failure
+    stops the job. Each result also holds ``n_train`` and ``n_test``.
     """
     data = split.complete(predictors)
-    test = data.test.select("match_id", LABEL, *predictors)
-    models = {}
-    try:
-        models["Logistic"] = logistic.fit(data.train, LABEL, predictors)
-    except ValueError:
-        pass
-    try:
-        classes = discriminant.class_pair(data.train, LABEL, predictors)
-    except ValueError:
-        classes = None
-    if classes is not None:
-        for name, build in (("LDA", discriminant.lda_from_moments),
-                            ("QDA", discriminant.qda_from_moments)):
-            try:
-                models[name] = build(*classes, predictors)
-            except ValueError:
-                pass
-    models["DecisionTree"] = tree.fit_tree(data.train, LABEL, predictors)
-    scored = test
-    for name, model in models.items():
-        if name == "Logistic":
-            scored = model.transform(scored, probability=f"_p_{name}", prediction=f"_y_{name}")
-        else:
-            scored = model.transform(scored, prediction=f"_y_{name}")
-    aggs = [F.count(F.lit(1)).alias("n_test")]
-    aggs += [F.avg((F.col(f"_y_{name}") == F.col(LABEL)).cast("double")).alias(name)
-             for name in models]
-    row = scored.agg(*aggs).first()
-    out = {"n_test": int(row["n_test"])}
-    for name in ("Logistic", "LDA", "QDA", "DecisionTree"):
-        v = row[name] if name in models else None
-        out[name] = None if v is None else round(1.0 - float(v), 5)
+    test = data.test.select(group, LABEL, *predictors)
+    sizes = {r[group]: r["count"] for r in data.train.groupBy(group).count().collect()}
+    fits = logistic.fit_groups(data.train, LABEL, predictors, group, groups) if sizes else [None] * groups
+    per_class = class_moments(data.train.withColumn("_class", 2 * F.col(group) + F.col(LABEL)), "_class", predictors) if sizes else {}
+    scored = []
+    for g in range(groups):
+        models = {} if fits[g] is None else {"Logistic": fits[g]}
+        classes = [per_class.get(float(2 * g + label)) for label in (0, 1)]
+        if None not in classes:
+            for name, build in (("LDA", discriminant.lda_from_moments), ("QDA", discriminant.qda_from_moments)):
+                try:
+                    models[name] = build(*classes, predictors)
+                except discriminant.SingularCovariance:
+                    pass
+        if g in sizes:
+            models["DecisionTree"] = tree.fit_tree(data.train.where(F.col(group) == g), LABEL, predictors)
+        rows = test.where(F.col(group) == g)
+        for name, model in models.items():
+            more = {"probability": "_probability"} if name == "Logistic" else {}
+            rows = model.transform(rows, prediction=f"_{name}", **more).drop("_probability")
+        right = [(F.col(f"_{name}") == F.col(LABEL)).cast("double").alias(name) if name in models
+                 else F.lit(None).cast("double").alias(name) for name in CLASSIFIERS]
+        scored.append(rows.select(group, *right))
+    found = reduce(DataFrame.unionByName, scored).groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_test"), *[F.avg(name).alias(name) for name in CLASSIFIERS])
+    by_group = {r[group]: r for r in found.collect()}
+    out = []
+    for g in range(groups):
+        row = by_group.get(g)
+        shares = {name: row[name] if row else None for name in CLASSIFIERS}
+        out.append({"n_train": sizes.get(g, 0), "n_test": int(row["n_test"]) if row else 0}
+                   | {name: None if share is None else round(1.0 - share, 5) for name, share in shares.items()})
     return out
 
 
+def classifier_errors(split: Split, predictors: Sequence[str]) -> dict:
+    """Test-set error of logistic, LDA, QDA and tree fitted on the training rows (see ``grouped_errors``)."""
+    whole = Split(split.train.withColumn("_group", F.lit(0)), split.test.withColumn("_group", F.lit(0)))
+    return grouped_errors(whole, predictors, "_group", 1)[0]
+
+
 def errors_frame(spark: SparkSession, errors: dict) -> DataFrame:
     return spark.createDataFrame(
         [(errors["Logistic"], errors["LDA"], errors["QDA"], errors["DecisionTree"],
           errors["n_test"])], ERRORS_SCHEMA)
 
 
+SIZED_ERRORS_SCHEMA = StructType([*ERRORS_SCHEMA.fields[:-1], StructField("n_train", LongType(), False),
+                                  StructField("n_test", LongType(), False)])
+
+
+def surface_errors(spark: SparkSession, table: DataFrame, info_current: DataFrame,
+                   predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
+    """Test-set errors of the four classifiers fitted on each court surface by itself.
+
+    All surfaces share one split. A match without a description or a surface
+    counts as ``Unknown``.
+    """
+    surfaces = info_current.select("match_id", "surface")
+    features = difference_features(table).join(surfaces, "match_id", "left").fillna(UNKNOWN_SURFACE, ["surface"])
+    split = split_features(features, train_test_split(table))
+    names = sorted(r[0] for r in split.train.select("surface").union(split.test.select("surface")).distinct().collect())
+    number = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("surface")).cast("int") - 1
+    numbered = Split(split.train.withColumn("_group", number), split.test.withColumn("_group", number))
+    errors = grouped_errors(numbered, predictors, "_group", len(names)) if names else []
+    schema = StructType([StructField("surface", StringType(), False), *SIZED_ERRORS_SCHEMA.fields])
+    return spark.createDataFrame([(n, *[e[f.name] for f in SIZED_ERRORS_SCHEMA.fields]) for n, e in zip(names, errors)], schema)
+
+
+def split_in_order(df: DataFrame, day: str, key: str, fraction: float = TRAIN_FRACTION) -> Split:
+    """The first ``floor(fraction * n)`` rows in order of ``day``, then ``key``, train; the later ones test.
+
+    The day that holds the border comes from running counts over days, and
+    only rows of that day are put in order. ``df`` should be a written table.
+    """
+    days = df.groupBy(day).count().withColumn("upto", F.sum("count").over(Window.orderBy(day)))  # One row per day.
+    n_train = math.floor(fraction * df.count())
+    border = days.where(F.col("upto") >= n_train).orderBy(day).select(day, (n_train - F.col("upto") + F.col("count")).alias("left")).first()
+    if n_train == 0 or border is None:
+        return Split(df.limit(0), df)
+    last = df.where(F.col(day) == border[day]).select(key).orderBy(key).limit(border["left"]).agg(F.max(key)).first()[0]
+    trains = (F.col(day) < border[day]) | ((F.col(day) == border[day]) & (F.col(key) <= last))
+    return Split(df.where(trains), df.where(~trains))
+
+
+def forecast_errors(spark: SparkSession, form: DataFrame, predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
+    """Errors of the four classifiers on the latest fifth of matches, forecast from form (see ``players.prematch_form``)."""
+    rows = materialize(form.dropna(subset=list(predictors)))
+    errors = classifier_errors(split_in_order(rows, "match_date", "match_id"), predictors)
+    return spark.createDataFrame([tuple(errors[f.name] for f in SIZED_ERRORS_SCHEMA.fields)], SIZED_ERRORS_SCHEMA)
+
+
 COMPARISON_SCHEMA = StructType([
     StructField("feature_set", StringType(), False),
     StructField("nVar", IntegerType(), False),
@@ -368,6 +435,10 @@ _SIDES = ["firstSvPct", "fstSvWon", "sndSvWon", "aces", "df", "win", "UE", "WUEr
 
 _LABEL = "CASE WHEN winner = 1 THEN 1.0 ELSE 0.0 END::DOUBLE AS label"
 
+INDIVIDUAL_FEATURES_CORRECTED_SQL = (
+    "WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL + ", "
+    + ", ".join(f"{s}1, {s}2" for s in [*_SIDES[:-1], "forcedPointsWon", _SIDES[-1]]) + " FROM mt")
+
 DIFFERENCE_FEATURES_SQL = ("WITH mt AS (" + MATCH_TABLE_SQL + ") SELECT match_id, " + _LABEL
                            + ", " + ", ".join(_DIFFERENCES) + " FROM mt")
 
