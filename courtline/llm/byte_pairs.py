@@ -1,17 +1,17 @@
-"""Byte-level BPE encoding and decoding with ranked merges folded by Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding: ranked merges folded over the bytes of distinct words.
 
 Texts are cut by the split pattern, and each distinct piece of a block of
-documents is encoded once. Spark folds the merges over the piece's bytes:
-each step joins the leftmost pair of the lowest rank and looks up the ranks of
-the two pairs that this makes in the rank map. The rank map is a constant hash
-table in an array, since looking up a key in a Spark map means searching it.
-No rows are shuffled: cutting, merging and putting documents together again
-are steps of one stage.
+documents is encoded once. The merges are folded over all pieces of the block
+together: in each step every piece joins its leftmost pair of the lowest rank,
+and only the two pairs that this makes are looked up in the rank map, a constant
+hash table. Decoding puts the bytes of the tokens together. No rows are shuffled,
+and a task holds one block at a time.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +36,8 @@ OUTPUT_CHUNKS = 200_000
 SLOT_BITS = 18
 MULTIPLIERS = (1_640_531_527, 1_013_904_223)
 NO_RANK = 65_535
+#: Steps that all pieces take together; the few that need more, such as long runs of letters, go on alone.
+SHARED_STEPS = 48
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -43,7 +45,7 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-def _slot(key: int, multiplier: int) -> int:
+def _slot(key, multiplier: int):
     return (key * multiplier >> 20) & ((1 << SLOT_BITS) - 1)
 
 
@@ -59,7 +61,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.bytes = [self.ranks[bytes([b])] for b in range(256)]
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         slots = [-1] * (1 << SLOT_BITS)
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -78,55 +80,91 @@ class Vocabulary:
                     raise ValueError("the rank map is too full")
         self.pairs = np.array(slots, np.int64)
 
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, which is also the token that it makes, or NO_RANK."""
+        keys, found = left << 16 | right, np.full(len(left), NO_RANK, np.int64)
+        for multiplier in MULTIPLIERS:
+            entries = self.pairs[_slot(keys, multiplier)]
+            hit = entries >> 16 == keys
+            found[hit] = entries[hit] & 65_535
+        return found
+
+    def fold(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many non-empty words, given their bytes, and where each word's ids begin and end."""
+        tokens, word = self.bytes[data], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        ranks = np.full(len(tokens), NO_RANK, np.int64)  # Of the pair that a token starts.
+        inner = np.flatnonzero(word[:-1] == word[1:])
+        ranks[inner] = self.pair_ranks(tokens[inner], tokens[inner + 1])
+        finished = []
+        for _ in range(SHARED_STEPS):
+            if not len(tokens):
+                break
+            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            # The smallest rank, then the leftmost place.
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), first)
+            at, best = best & 0xFFFFFFFF, best >> 32
+            merges = best < NO_RANK
+            stays = np.repeat(merges, np.diff(np.append(first, len(tokens))))
+            finished.append((word[~stays], tokens[~stays]))
+            at = at[merges]
+            tokens[at] = best[merges]
+            stays[at + 1] = False
+            at = np.cumsum(stays)[at] - 1
+            tokens, word, ranks = tokens[stays], word[stays], ranks[stays]
+            ranks[at] = NO_RANK
+            new = np.concatenate([at[at > 0] - 1, at[at < len(word) - 1]])
+            new = new[word[new] == word[new + 1]]
+            ranks[new] = self.pair_ranks(tokens[new], tokens[new + 1])
+        for w in np.unique(word) if len(tokens) else ():
+            ids = self._fold_alone(tokens[word == w])
+            finished.append((np.full(len(ids), w), ids))
+        word, tokens = (np.concatenate([part[i] for part in finished]) if finished else np.zeros(0, np.int64) for i in (0, 1))
+        order = np.argsort(word, kind="stable")
+        return tokens[order], np.searchsorted(word[order], np.arange(len(offsets)))
+
+    def _fold_alone(self, tokens: np.ndarray) -> np.ndarray:
+        """The same merges for one long word, with its pairs in a heap: a merge costs the logarithm of its length."""
+        ranks = self.pair_ranks(tokens[:-1], tokens[1:])
+        heap = [(r, i, i + 1) for i, r in enumerate(ranks.tolist()) if r < NO_RANK]
+        heapq.heapify(heap)
+        ids, n = tokens.tolist(), len(tokens)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while heap:
+            rank, i, j = heapq.heappop(heap)
+            # A pair is gone if one of its tokens is, or has grown since.
+            if ids[i] < 0 or after[i] != j or self._rank(ids[i], ids[j]) != rank:
+                continue
+            ids[i], ids[j] = rank, -1
+            k = after[i] = after[j]
+            if k < n:
+                before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < n and (new := self._rank(ids[left], ids[right])) < NO_RANK:
+                    heapq.heappush(heap, (new, left, right))
+        return np.array([x for x in ids if x >= 0], np.int64)
+
+    def _rank(self, left: int, right: int) -> int:
+        return self.ranks.get(self.tokens[left] + self.tokens[right], NO_RANK)
+
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-#: While a word is merged, an entry of it is ``rank << 47 | place << 16 | token``: the rank of the pair that it
-#: starts, the place of its first byte from 1, and the token. So the smallest entry starts the leftmost best pair.
-_PLACE_AND_TOKEN, _PLACE = (1 << 47) - 1, (1 << 47) - (1 << 16)
-#: Stands before each word, so that every pair has an entry before it.
-_START = NO_RANK << 47 | NO_RANK
-
-
-def _with_ranks(entries: str, keys: str) -> str:
-    """SQL for ``entries`` without ranks, given the ranks of the pairs ``keys``."""
-    slots = [f"pairs[shiftright(k * {m}L, 20) & {(1 << SLOT_BITS) - 1}]" for m in MULTIPLIERS]
-    found = " ".join(f"WHEN shiftright({slot}, 16) = k THEN {slot} & 65535" for slot in slots)
-    return f"zip_with({entries}, {keys}, (e, k) -> e | shiftleft(CASE {found} ELSE {NO_RANK}L END, 47))"
-
-
-_ENTRIES = f"""concat(array({_START}L), {_with_ranks(
-    "transform(w, (token, i) -> (i + 1) * 65536L + token)",
-    "zip_with(w, slice(w, 2, size(w)), (a, b) -> a * 65536L + b)")})"""
-#: One merge: the best pair, at ``p``, becomes one entry. Only that entry and the one before it start new pairs.
-_MERGE = f"""
-transform(array(array_min(word)), best -> if(best >= {NO_RANK << 47}L, word,
-  transform(array(int(array_position(word, best))), p -> concat(
-    slice(word, 1, p - 2),
-    {_with_ranks(
-        f"array(word[p - 2] & {_PLACE_AND_TOKEN}L, (best & {_PLACE}L) + shiftright(best, 47))",
-        "array((word[p - 2] & 65535L) * 65536L + shiftright(best, 47), shiftright(best, 47) * 65536L + (get(word, p + 1) & 65535L))")},
-    slice(word, p + 2, size(word))))[0]))[0]
-"""
-#: ``words`` (arrays of the tokens of single bytes) with all merges made, by the rank map ``pairs``.
-FOLD = f"""transform(words, w -> if(size(w) < 2, w, aggregate(sequence(2, size(w)), {_ENTRIES}, (word, i) -> {_MERGE},
-  word -> transform(slice(word, 2, size(word)), e -> int(e & 65535L)))))"""
-
-
-def _lists(values: list, kind: pa.DataType) -> pa.Array:
-    """An Arrow array with one row, the list ``values``."""
-    return pa.array([values], pa.list_(kind))
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``first`` on, ``sizes`` of them, one range after another, and where each range ends up."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes), ends
 
 
 def encode(docs: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text) and their decoding: ``doc_id, ids array<int>, decoded binary``.
 
-    An empty text has no ids. Rows may lack ids or repeat them.
+    Null and empty texts have no ids. Rows may lack ids or repeat them, and
+    texts may be of any length; further columns are not read.
     """
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, cut = vocabulary(path), regex.compile(pattern)
         # Between two characters that aren't white space a match never spans the space: cut there first.
         double_space, with_space = regex.compile(r"\s\s|\x00"), regex.compile(r"\s*\S+|\s+")
@@ -138,50 +176,41 @@ def encode(docs: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFram
                 for text in batch.column(1).slice(a, b - a):
                     text = text.as_py()
                     found = with_space.findall(text) if double_space.search(text) else text.replace(" ", "\0 ").split("\0") if text else []
-                    of_docs.append(np.array([chunks.setdefault(x, len(chunks)) for x in found], np.int32))
+                    of_docs.append(np.array([chunks.setdefault(x, len(chunks)) for x in found], np.int64))
                 words: dict[str, int] = {}
                 of_chunks = [[words.setdefault(x, len(words)) for x in cut.findall(chunk)] for chunk in chunks]
-                tokens = []
-                for word in words:
-                    raw = word.encode()
-                    whole = known.ranks.get(raw)
-                    tokens.append([known.bytes[x] for x in raw] if whole is None else [whole])
-                yield pa.RecordBatch.from_arrays(
-                    [_lists(batch.column(0).slice(a, b - a).to_pylist(), pa.int64()), _lists(of_docs, pa.list_(pa.int32())),
-                     _lists(of_chunks, pa.list_(pa.int32())), _lists(tokens, pa.list_(pa.int32())), _lists(known.pairs, pa.int64())],
-                    names=["doc_ids", "chunks", "pieces", "words", "pairs"])
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(path)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_ids, of_docs, of_chunks, words = (column.slice(row, 1).flatten() for column in batch.columns)
-                first, ids = words.offsets.to_numpy(), words.flatten().to_numpy()
-                first = first - first[0]
-                cuts, inner = of_chunks.offsets.to_numpy(), of_chunks.flatten().to_numpy()
-                cuts = cuts - cuts[0]
-                # Tokens of each chunk, in a row: those of its pieces one after another.
-                sizes = np.diff(first)[inner]
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                ids = ids[np.arange(ends[-1]) + np.repeat(first[inner] - ends[:-1], sizes)]
-                first = ends[cuts]
-                decoded = [b"".join([known.tokens[x] for x in ids[a:b].tolist()]) for a, b in zip(first[:-1], first[1:])]
-                cuts, chunks = of_docs.offsets.to_numpy(), of_docs.flatten().to_numpy()
-                cuts = cuts - cuts[0]
-                for a, b in pieces(cuts.astype(np.int64), OUTPUT_CHUNKS):
-                    own = chunks[cuts[a]:cuts[b]]
-                    sizes = first[own + 1] - first[own]
-                    ends = np.concatenate([[0], np.cumsum(sizes)])
-                    tokens = ids[np.arange(ends[-1]) + np.repeat(first[own] - ends[:-1], sizes)]
-                    parts, at = [decoded[x] for x in own.tolist()], (cuts[a:b + 1] - cuts[a]).tolist()
+                ids, first = encode_words(known, list(words))
+                # Tokens of each chunk, in a row: those of its words one after another.
+                inner = np.array([w for found in of_chunks for w in found], np.int64)
+                places, ends = _ranges(first[inner], first[inner + 1] - first[inner])
+                ids, first = ids[places], ends[np.concatenate([[0], np.cumsum([len(found) for found in of_chunks])]).astype(np.int64)]
+                decoded = [b"".join([known.tokens[x] for x in ids[i:j].tolist()]) for i, j in zip(first[:-1], first[1:])]
+                at = np.concatenate([[0], np.cumsum([len(own) for own in of_docs])]).astype(np.int64)
+                for c, d in pieces(at, OUTPUT_CHUNKS):
+                    own = np.concatenate(of_docs[c:d])
+                    places, ends = _ranges(first[own], first[own + 1] - first[own])
+                    parts, cuts = [decoded[x] for x in own.tolist()], (at[c:d + 1] - at[c]).tolist()
                     yield pa.RecordBatch.from_arrays(
-                        [doc_ids.slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends[at], pa.int32()), pa.array(tokens)),
-                         pa.array([b"".join(parts[i:j]) for i, j in zip(at[:-1], at[1:])], pa.binary())],
+                        [batch.column(0).slice(a + c, d - c),
+                         pa.ListArray.from_arrays(pa.array(ends[cuts], pa.int32()), pa.array(ids[places], pa.int32())),
+                         pa.array([b"".join(parts[i:j]) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())],
                         names=["doc_id", "ids", "decoded"])
 
-    blocks = docs.select("doc_id", "text").mapInArrow(
-        split, "doc_ids array<long>, chunks array<array<int>>, pieces array<array<int>>, words array<array<int>>, pairs array<long>")
-    return blocks.select("doc_ids", "chunks", "pieces", F.expr(FOLD).alias("words")).mapInArrow(join, "doc_id long, ids array<int>, decoded binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
+def encode_words(known: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of distinct words one after another, and where each word's ids begin and end."""
+    raw = [word.encode() for word in words]
+    whole = np.array([known.ranks.get(x, -1) for x in raw], np.int64)
+    rest = np.flatnonzero(whole < 0)
+    data = np.frombuffer(b"".join([raw[k] for k in rest.tolist()]), np.uint8)
+    folded, cuts = known.fold(data, np.concatenate([[0], np.cumsum([len(raw[k]) for k in rest.tolist()])]).astype(np.int64))
+    sizes, begins = np.ones(len(words), np.int64), np.arange(len(words)) + len(folded)
+    sizes[rest], begins[rest] = np.diff(cuts), cuts[:-1]
+    places, ends = _ranges(begins, sizes)
+    return np.concatenate([folded, whole])[places], ends
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

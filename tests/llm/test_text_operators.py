@@ -232,16 +232,27 @@ def test_token_files_round_trip(odd, odd_rows, empty, tokenizer, tmp_path):
     assert token_files.read_tokens(token_files.write_tokens(empty.select("doc_id", "text"), folder, wordpieces.tokenizer_path()), folder).count() == 0
 
 
-def test_byte_pairs_equal_tiktoken(odd, odd_rows, empty):
+@pytest.fixture(scope="module")
+def plain():
     ranks = byte_pairs.vocabulary(byte_pairs.ranks_path()).ranks
-    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    docs = odd.where("doc_id IS NULL OR doc_id != 9").select("doc_id", "text").na.fill("", ["text"])
-    rows = byte_pairs.encode(docs, byte_pairs.ranks_path()).collect()
-    assert sorted((bytes(r.decoded), r.ids) for r in rows) == sorted(
-        ((t or "").encode(), plain.encode_ordinary(t or "")) for i, t, *_ in odd_rows if i != 9)
+    return tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_byte_pairs_equal_tiktoken(plain, odd, odd_rows, empty):
+    rows = byte_pairs.encode(odd, byte_pairs.ranks_path()).collect()
+    assert sorted((bytes(r.decoded), r.ids) for r in rows) == sorted(((t or "").encode(), plain.encode_ordinary(t or "")) for _, t, *_ in odd_rows)
     assert byte_pairs.encode(empty, byte_pairs.ranks_path()).count() == 0
 
 
+def test_byte_pairs_of_runs_without_spaces(spark, plain):
+    draw = random.Random(8)
+    runs = ["".join(draw.choices("etaoinshrdlu", k=100_000)), "ab" * 20_000 + "a", "a" * 9_999, "日本語" * 3_000]
+    runs += ["".join(draw.choices("etaoin", k=k % 90)) for k in range(900)] + ["x" * k for k in range(200)]
+    rows = byte_pairs.encode(spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string"), byte_pairs.ranks_path()).collect()
+    for r in rows:
+        assert r.ids == plain.encode_ordinary(runs[r.doc_id]) and r.decoded == runs[r.doc_id].encode()
+
+
 def test_components(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (50, 51), (51, 50)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
