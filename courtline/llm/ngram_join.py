@@ -44,6 +44,8 @@ SLICE_BYTES = 1 << 20
 COUNTED_SHINGLES, COMMON = 4_000_000, 4
 #: The most common shingles that the order knows, 16 bytes each; all others count as rare.
 KNOWN_COMMON = 1 << 18
+#: Region keys that are searched for repeated ones at a time, about.
+KEYS_TOGETHER = 1_000_000
 #: A block has about so many documents, and about so many shingles, at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
 
@@ -155,6 +157,43 @@ def shingle_summary(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>")
 
 
+def repeated_keys(lists: DataFrame) -> tuple[DataFrame, int]:
+    """What the keys that occur more than once in ``regions`` begin with (``start``), and how many bits that is.
+
+    Tasks send the keys in packed form, 4 bytes each, by their first bits, and
+    of equal keys that they hold together two at most. Few other keys begin alike.
+    """
+    total = lists.agg(F.sum(F.size("regions"))).first()[0] or 0
+    bits = max(1, (total // KEYS_TOGETHER).bit_length())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys = np.sort(np.concatenate([*held, np.zeros(0, np.uint64)]) >> np.uint64(32 - bits))
+            keys = keys[np.append(np.ones(min(len(keys), 2), bool), keys[2:] != keys[:-2])]
+            part = (keys >> np.uint64(32)).astype(np.int32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(keys) else np.zeros(0, np.int64)
+            low = keys.astype(np.uint32)
+            return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array([x.tobytes() for x in np.split(low, starts[1:])][:len(starts)], pa.binary())],
+                                              names=["part", "keys"])
+
+        for batch in batches:
+            held.append(batch.column(0).flatten().to_numpy().view(np.uint64))
+            size += len(held[-1])
+            if size > COUNTED_SHINGLES:
+                yield packed()
+                held, size = [], 0
+        yield packed()
+
+    def repeated(table: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32))
+        again = np.unique(keys[1:][keys[1:] == keys[:-1]])
+        return pa.table({"start": again.astype(np.int64) + (table["part"][0].as_py() << 32)})
+
+    return lists.select("regions").mapInArrow(pack, "part int, keys binary").groupBy("part").applyInArrow(repeated, "start long"), bits + 32
+
+
 def pivot_regions(members: DataFrame) -> DataFrame:
     """``pivot, node``: regions (``region, node``) under the smallest of their documents, those with the same one merged."""
     pivots = members.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
@@ -279,10 +318,10 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")).where("size > 1"))
     copies = written(same.drop("size"))
 
-    # Most keys occur once. Counting them needs no document ids, so little is shuffled.
-    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b")
-    shared = written(keyed.groupBy("region").count().where("count > 1").select("region"))
-    members = keep_matching(keyed, shared, ["region"]).join(copies, ["set_a", "set_b"], "left")
+    # Most keys occur once and lead nowhere.
+    starts, bits = repeated_keys(documents)
+    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b").withColumn("start", F.shiftrightunsigned("region", 64 - bits))
+    members = keep_matching(keyed, written(starts), ["start"]).join(copies, ["set_a", "set_b"], "left")
     members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node")))
     components = linked_documents(members, docs, words, similarity)
 

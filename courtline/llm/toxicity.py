@@ -140,14 +140,15 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The toxic share of all text is taken from the labels; documents labelled
-    clean serve for nothing else. The sample is drawn by hash of the ids.
+    The toxic share of all text is taken from the labels. All documents,
+    labelled or not, may serve as unlabelled text. The sample is drawn by hash
+    of the ids.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     draw = F.xxhash64("doc_id")
     toxic = known.where("toxic = 1").orderBy(draw).limit(TOXIC_DOCUMENTS).select("doc_id", F.lit(1).alias("toxic"))
-    others = (docs.select("doc_id").join(known, "doc_id", "left_anti").where("doc_id IS NOT NULL")
+    others = (docs.select("doc_id").where("doc_id IS NOT NULL")
               .orderBy(draw).limit(UNLABELLED_DOCUMENTS).select("doc_id", F.lit(0).alias("toxic")))
     sample = docs.join(F.broadcast(toxic.unionByName(others)), "doc_id").select("toxic", plain_words(F.col("text")).alias("words"))
     rows: dict[int, list[str]] = {0: [], 1: []}

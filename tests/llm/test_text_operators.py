@@ -291,3 +291,20 @@ def test_near_copies_with_repeated_ids(spark):
     rows = [(1, first), (5, first + " end"), (5, other), (None, third), (None, third + " end"), (7, prose(4, 200))]
     kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "").collect()
     assert {(r.doc_id, r.text) for r in kept} == {rows[k] for k in (0, 2, 3, 5)}
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    """Further columns named like those that the stages add come out unchanged."""
+    toxic = ["vile scum " + prose(k, 40) for k in range(30)]
+    rows = [(k, text, "en", f"s{k}", k * 2, f"r{k}", f"p{k}") for k, text in enumerate(toxic + [prose(100 + k, 60) for k in range(60)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, Score string, tree int, region string, LANG_PRED string")
+    spark.createDataFrame([(k, int(k < 30)) for k in range(90)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    found = {tuple(r) for r in kept.collect()}
+    # Every document is labelled here, and the toxic ones are still told apart.
+    assert found == {r for r in rows if r[0] >= 30}
+    packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == set(range(30, 90))
