@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.tables import keep_matching, read_documents, texts, written
+from courtline.llm.tables import keep_matching, read_documents, texts, written, written_for_now
 from courtline.llm.textarrays import WordHasher, mix, pieces, shingle_sets, text_bytes
 
 SLICE_BYTES = 1 << 20
@@ -313,16 +313,18 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: int = 80) ->
     component_id``, the smallest id that links lead to. A row without an id
     joins the group of an equal set, if there is one.
     """
-    documents = written(shingle_summary(docs, words, similarity))
+    described, delete = written_for_now(shingle_summary(docs, words, similarity))
+    documents = written(described.drop("regions"))
     same = (documents.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")).where("size > 1"))
     copies = written(same.drop("size"))
 
     # Most keys occur once and lead nowhere.
-    starts, bits = repeated_keys(documents)
-    keyed = documents.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b").withColumn("start", F.shiftrightunsigned("region", 64 - bits))
+    starts, bits = repeated_keys(described)
+    keyed = described.select(F.explode("regions").alias("region"), "doc_id", "set_a", "set_b").withColumn("start", F.shiftrightunsigned("region", 64 - bits))
     members = keep_matching(keyed, written(starts), ["start"]).join(copies, ["set_a", "set_b"], "left")
     members = written(members.select("region", F.coalesce("first_id", "doc_id").alias("node")))
+    delete()
     components = linked_documents(members, docs, words, similarity)
 
     # All three are written tables, so Spark can split the rows of a large group over several tasks.

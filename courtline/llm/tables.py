@@ -7,7 +7,7 @@ columns they name, so further columns, whatever they are called, do no harm.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,23 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def written_for_now(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """Like ``written``, for a large table of which little is needed later, and a function that deletes it.
+
+    Call that once everything computed from the table has been written itself.
+    """
+    table = written(df)
+    spark = df.sparkSession
+    files = table.inputFiles()
+
+    def delete() -> None:
+        if files:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return table, delete
+
+
 def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``on`` occur in ``keys`` (``left_anti``: don't), a written table of a few numbers a row.
 
