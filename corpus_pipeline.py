@@ -20,20 +20,25 @@ MIN_PHRASE_BYTES = 2.8
 
 
 def beside(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the whole row as ``document``, so that columns that a stage adds can't clash with others."""
-    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    """``text`` and all other columns as ``others``, so that columns that a stage adds can't clash with them."""
+    return docs.select("text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("others"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from rows made by ``beside``."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that ``lang`` names; texts that are null or without letters go."""
     found = language.identify(beside(docs), language.fit_languages(docs))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("phrase_bytes") >= MIN_PHRASE_BYTES)).select("document.*")
+    return restored(found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("phrase_bytes") >= MIN_PHRASE_BYTES)), docs)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     model = toxicity.fit_toxicity(texts(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(beside(docs), model).where("score < 0.5").select("document.*")
+    return restored(toxicity.score_toxicity(beside(docs), model).where("score < 0.5"), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
