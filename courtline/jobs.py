@@ -264,10 +264,14 @@ def net_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_info_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the match descriptions into a keyed table; the latest load wins."""
+    """Merge the match descriptions into a keyed table; the latest load wins.
+
+    Descriptions that are merged already are not merged again.
+    """
     target = output_for(spark, "match_info_current", data_dir)
-    return sinks.merge_versioned(spark, match_info_table(spark, data_dir), target,
-                                 info.merge_current)
+    path = readers.stored_path(spark, readers.table_path(data_dir, "match_info"))
+    return sinks.merge_versioned(spark, match_info_table(spark, data_dir), target, info.merge_current,
+                                 source=snapshots.table_key(spark, [path]))
 
 
 def clean_points_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,13 +57,15 @@ def current_match_info(match_info: DataFrame) -> DataFrame:
         "best_of", "ingested_at")
 
 
+def latest_current(rows: DataFrame) -> DataFrame:
+    """The current rows among those of several ``current_match_info`` tables; the latest load wins."""
+    return latest_rows(rows, "match_id", "ingested_at", "match_info").select(*MATCH_INFO_CURRENT_COLUMNS)
+
+
 def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Merge raw match_info rows into a current table; the latest load wins."""
     fresh = current_match_info(updates)
-    if current is None:
-        return fresh
-    return latest_rows(current.unionByName(fresh), "match_id", "ingested_at", "match_info") \
-        .select(*MATCH_INFO_CURRENT_COLUMNS)
+    return fresh if current is None else latest_current(current.unionByName(fresh))
 
 
 def surface_outcome_means(features: DataFrame, info_current: DataFrame) -> DataFrame:

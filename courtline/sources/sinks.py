@@ -63,16 +63,20 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
-def merge_versioned(spark: SparkSession, updates: DataFrame, path: str, combine) -> DataFrame:
+def merge_versioned(spark: SparkSession, updates: DataFrame, path: str, combine, source: str | None = None) -> DataFrame:
     """Write ``combine(current, updates)`` as the next version and return it.
 
     ``combine`` receives the current table (or None) and the new rows and
     returns the merged table. Every attempt writes to a folder of its own, so
-    what an aborted one leaves is never read and never in the way.
+    what an aborted one leaves is never read and never in the way. ``source``
+    names the state of the updates: once merged, the same state isn't merged
+    again, and nothing is written.
     """
     versions = table_versions(spark, path)
+    if source and any(version.split("-")[1] == source for version in versions):
+        return read_current(spark, path)
     number = int(versions[-1][len(VERSION_PREFIX):].split("-")[0]) + 1 if versions else 1
     merged = combine(read_current(spark, path), updates)
-    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:06d}-{source or 'rows'}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -79,6 +79,11 @@ def completed_copy(spark: SparkSession, base: str, key: str) -> str | None:
     return None
 
 
+def table_key(spark: SparkSession, inputs: Sequence[str]) -> str:
+    """A name for what the present code computes from the present state of ``inputs``."""
+    return hashlib.sha256((input_state(spark, inputs) + code_state()).encode()).hexdigest()[:24]
+
+
 def ensure_written(spark: SparkSession, base: str, inputs: Sequence[str],
                    write: Callable[[str], None]) -> str:
     """Folder of a complete copy, for the current state of ``inputs``, of what ``write`` writes.
@@ -86,7 +91,7 @@ def ensure_written(spark: SparkSession, base: str, inputs: Sequence[str],
     ``write(folder)`` runs only when no complete copy exists, and then into a
     new folder of its own, so no earlier output is ever replaced or removed.
     """
-    key = hashlib.sha256((input_state(spark, inputs) + code_state()).encode()).hexdigest()[:24]
+    key = table_key(spark, inputs)
     folder = completed_copy(spark, base, key)
     if folder is None:
         folder = f"{base.rstrip('/')}/{key}-{uuid.uuid4().hex[:12]}"

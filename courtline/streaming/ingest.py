@@ -12,10 +12,9 @@ no row is added twice and nothing is removed. The
 point table is read back with the load rule applied across batches: a
 repeated (match_id, point_seq) keeps the row loaded last.
 
-Match descriptions are merged: each micro-batch is folded into a versioned
-table keyed by match_id (see ``courtline.sources.sinks``), latest load wins.
-Replaying a batch merges the same rows again, which changes nothing, so
-the result is exactly-once even though the write is repeated.
+Match descriptions are appended in the same way, one row per match and batch.
+Reading the table picks the row of each match that was loaded last, so no
+batch rewrites what earlier ones have written.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtline.plans.match_info import MATCH_INFO_CURRENT_SQL, merge_current
-from courtline.sources import readers, sinks
+from courtline.plans import match_info
+from courtline.sources import readers
 from courtline.sources.schemas import MATCH_INFO_SCHEMA, POINTS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -131,11 +130,11 @@ def quarantined_points(spark: SparkSession, target: str) -> DataFrame:
 
 def upsert_match_info(spark: SparkSession, source: str, target: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start (or resume) merging match descriptions into the keyed table ``target``."""
+    """Start (or resume) adding match descriptions to ``target``, which ``current_match_info`` reads."""
     stream = file_stream(spark, source, MATCH_INFO_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_versioned(batch.sparkSession, batch, target, merge_current)
+        _write_batch_once(match_info.current_match_info(batch), _batch_folder(target, batch_id))
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -148,11 +147,8 @@ def upsert_match_info(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def current_match_info(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of the keyed match description table."""
-    current = sinks.read_current(spark, target)
-    if current is None:
-        raise FileNotFoundError(f"no version of {target} has been written")
-    return current
+    """The current description of every match that ``upsert_match_info`` has added."""
+    return match_info.latest_current(_read_batches(spark, target))
 
 
 # The same results in SQL ---------------------------------------------------------
@@ -165,4 +161,4 @@ def current_match_info(spark: SparkSession, target: str) -> DataFrame:
 POINTS_STREAM_INGEST_SQL = readers.POINTS_LOAD_SQL
 
 MATCH_INFO_STREAM_UPSERT_SQL = ("SELECT match_id, surface, ingested_at FROM ("
-                                + MATCH_INFO_CURRENT_SQL + ")")
+                                + match_info.MATCH_INFO_CURRENT_SQL + ")")

@@ -79,6 +79,14 @@ def test_late_arriving_older_description_does_not_replace(spark):
     ingest.upsert_match_info(spark, folder, out + "/table", out + "/checkpoint")
     rows = ingest.current_match_info(spark, out + "/table").collect()
     assert [(r["surface"], r["ingested_at"].year) for r in rows] == [("Clay", 2020)]
+    # Each batch has added its own folder and left the other alone.
+    assert sorted(os.listdir(out + "/table")) == ["batch_id=0", "batch_id=1"]
+
+
+def test_merged_descriptions_are_not_merged_again(spark, odd_dir):
+    first = jobs.match_info_current(spark, odd_dir)
+    again = jobs.match_info_current(spark, odd_dir)
+    assert first.inputFiles() == again.inputFiles() and again.count() == first.count()
 
 
 def test_clean_points_snapshot_matches_sql(spark, sf001):
