@@ -453,6 +453,11 @@ def surface_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.surface_errors(spark, _match_table(spark, data_dir), _info_current(spark, data_dir))
 
 
+def logistic_fit_existence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the final logistic model has no finite fit, overall and per surface, and why."""
+    return modelling.fit_existence(spark, _match_table(spark, data_dir), _info_current(spark, data_dir))
+
+
 def _split(spark: SparkSession, data_dir: str, which: str = "difference") -> modelling.Split:
     return modelling.prepare(_match_table(spark, data_dir), which, written=True)
 

@@ -131,11 +131,13 @@ class LogisticFit:
 
 
 def _partials_fn(label: str, features: Sequence[str],
-                 specs: list[tuple[int, list[int], list[float], list[float], int]]):
+                 specs: list[tuple[int, list[int], list[float], list[float], int]],
+                 scales: dict[int, tuple[list[float], list[float]]]):
     """Per-task accumulator over Arrow batches for every model in ``specs``.
 
     ``specs`` holds (model id, column indices into [intercept] + features,
-    current coefficients, the step that led to them, the model's group of rows). Only plain lists cross to the tasks, and the task
+    current coefficients, the step that led to them, the model's group of rows),
+    ``scales`` the mean and standard deviation of each column in each group. Only plain lists cross to the tasks, and the task
     function refers to nothing of this package, so executors need only
     NumPy and PyArrow.
     """
@@ -156,7 +158,11 @@ def _partials_fn(label: str, features: Sequence[str],
                                .to_numpy(zero_copy_only=False), dtype=float) for c in names]
             of_row = batch.column(batch.schema.get_field_index("_group")).to_numpy()
             all_x = np.column_stack([np.ones_like(cols[0])] + cols[1:])
-            parts = {g: (cols[0][of_row == g], all_x[of_row == g]) for g in set(groups.values())}
+            parts = {}
+            for g in set(groups.values()):
+                centre, spread = map(np.asarray, scales[g])
+                x = all_x[of_row == g] - centre
+                parts[g] = cols[0][of_row == g], np.divide(x, spread, out=np.zeros_like(x), where=spread > 0)
             for m, idx, beta, step, group in specs:
                 y, x = parts[group]
                 if not len(y):
@@ -190,10 +196,11 @@ def _partials_fn(label: str, features: Sequence[str],
 
 
 def _newton_pass(data: DataFrame, label: str, features: Sequence[str],
-                 specs: list[tuple[int, list[int], list[float], list[float], int]]) -> dict[int, tuple]:
+                 specs: list[tuple[int, list[int], list[float], list[float], int]],
+                 scales: dict[int, tuple[list[float], list[float]]]) -> dict[int, tuple]:
     """Information matrix, gradient and deviance of every model in ``specs``, and the
     most by which its last step moved a row's linear predictor."""
-    sums = (data.mapInArrow(_partials_fn(label, features, specs), PARTIAL_SCHEMA)
+    sums = (data.mapInArrow(_partials_fn(label, features, specs, scales), PARTIAL_SCHEMA)
             .groupBy("model", "pos").agg(F.sum("value").alias("value"), F.max("value").alias("most"))
             .collect())
     packed: dict[int, dict[int, float]] = {}
@@ -245,9 +252,9 @@ def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Se
 
     Returns for each its fit or the reason why there is none.
     """
-    heads = {r["_group"]: r for r in rows.groupBy("_group").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s")).collect()}
-    overall = rows.agg(F.array(*[F.avg(c) for c in features]).alias("mean"),
-                       F.array(*[F.stddev_pop(c) for c in features]).alias("spread")).first()
+    heads = {r["_group"]: r for r in rows.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"), F.array(*[F.avg(c) for c in features]).alias("mean"),
+        F.array(*[F.stddev_pop(c) for c in features]).alias("spread")).collect()}
     out: dict[int, LogisticFit | Exception] = {}
     share = {}
     for m, (_, group) in enumerate(models):
@@ -262,10 +269,11 @@ def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Se
         return [out[m] for m in range(len(models))]
 
     # Steps are taken on centred and scaled predictors, so that their units don't matter.
-    centre, spread = np.array([0.0, *overall["mean"]]), np.array([1.0, *overall["spread"]])
-    spread[spread <= CONSTANT * np.abs(centre)] = 0.0
-    rows = rows.select("_group", label, *[((F.col(c) - float(a)) / float(s)).alias(c) if s else F.lit(0.0).alias(c)
-                                          for c, a, s in zip(features, centre[1:], spread[1:])])
+    scales = {}
+    for g, head in heads.items():
+        centre, spread = np.array([0.0, *head["mean"]]), np.array([1.0, *head["spread"]])
+        spread[spread <= CONSTANT * np.abs(centre)] = 0.0
+        scales[g] = centre.tolist(), spread.tolist()
     index = {c: i + 1 for i, c in enumerate(features)}
     cols = {m: [0] + [index[c] for c in models[m][0]] for m in active}
     beta = {m: np.zeros(len(cols[m])) for m in active}
@@ -274,7 +282,7 @@ def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Se
 
     def finished(m: int, info: np.ndarray, dev: float, steps: int) -> LogisticFit:
         """The fit with coefficients and information for the predictors as they were."""
-        own, scale = centre[cols[m]], spread[cols[m]]
+        own, scale = (np.array(part)[cols[m]] for part in scales[models[m][1]])
         slopes = np.divide(beta[m], scale, out=np.zeros_like(beta[m]), where=scale > 0)
         slopes[0] -= slopes @ own
         back = np.diag(scale)
@@ -287,17 +295,22 @@ def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Se
     basis: dict[int, np.ndarray] = {}
     step = {m: np.zeros(len(cols[m])) for m in active}
     exists: set[int] = set()
-    settled = dict.fromkeys(active, 0)
+    settled, halved = dict.fromkeys(active, 0), dict.fromkeys(active, 1)
     for it in range(1, max_iter + FURTHER_STEPS + 2):
         specs = [(m, cols[m], beta[m].tolist(), step[m].tolist(), models[m][1]) for m in active]
-        for m, (info, grad, dev, moved) in _newton_pass(rows, label, features, specs).items():
+        for m, (info, grad, dev, moved) in _newton_pass(rows, label, features, specs, scales).items():
             names = ", ".join(models[m][0])
             if dev < 2 * math.log(2):  # Every row is on the right side.
                 out[m] = Separated(f"{names} separate the classes")
                 continue
-            if it > 1 and moved < PROVING_STEP:
+            if it > 1 and moved * halved[m] < PROVING_STEP:
                 exists.add(m)
             prev = last_dev.get(m)
+            if prev is not None and it <= max_iter and not dev <= prev + tol * (prev + 0.1):
+                # The step went too far: take back half of it.
+                step[m], halved[m] = step[m] / 2, halved[m] * 2
+                beta[m] = beta[m] - step[m]
+                continue
             if prev is not None and abs(dev - prev) / (abs(dev) + 0.1) < tol:
                 if m in exists:
                     out[m] = finished(m, info, dev, it - 1)
@@ -318,7 +331,7 @@ def _fit_models(rows: DataFrame, label: str, features: Sequence[str], models: Se
             except np.linalg.LinAlgError:
                 out[m] = Separated(f"{names} separate the classes")
                 continue
-            beta[m] = beta[m] + step[m]
+            beta[m], halved[m] = beta[m] + step[m], 1
         active = [m for m in active if m not in out]
         if not active:
             break

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
-from courtline.ml import discriminant, dominance, logistic, selection, tree
+from courtline.ml import discriminant, dominance, logistic, selection, separation, tree
 from courtline.ml.moments import class_moments, moments
 from courtline.operators.sampling import exact_split
 from courtline.plans.match_info import UNKNOWN_SURFACE
@@ -253,24 +253,42 @@ SIZED_ERRORS_SCHEMA = StructType([*ERRORS_SCHEMA.fields[:-1], StructField("n_tra
                                   StructField("n_test", LongType(), False)])
 
 
-def surface_errors(spark: SparkSession, table: DataFrame, info_current: DataFrame,
-                   predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
-    """Test-set errors of the four classifiers fitted on each court surface by itself.
+def split_by_surface(table: DataFrame, info_current: DataFrame) -> tuple[Split, list[str]]:
+    """The shared split with the number of each match's court surface as ``_group``, and the surfaces' names.
 
-    All surfaces share one split. A match without a description or a surface
-    counts as ``Unknown``.
+    A match without a description or a surface counts as ``Unknown``.
     """
     surfaces = info_current.select("match_id", "surface")
     features = difference_features(table).join(surfaces, "match_id", "left").fillna(UNKNOWN_SURFACE, ["surface"])
     split = split_features(features, train_test_split(table))
     names = sorted(r[0] for r in split.train.select("surface").union(split.test.select("surface")).distinct().collect())
-    number = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("surface")).cast("int") - 1
-    numbered = Split(split.train.withColumn("_group", number), split.test.withColumn("_group", number))
-    errors = grouped_errors(numbered, predictors, "_group", len(names)) if names else []
+    number = F.array_position(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.col("surface")).cast("int") - 1
+    return Split(split.train.withColumn("_group", number), split.test.withColumn("_group", number)), names
+
+
+def surface_errors(spark: SparkSession, table: DataFrame, info_current: DataFrame,
+                   predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
+    """Test-set errors of the four classifiers fitted on each court surface by itself; all surfaces share one split."""
+    split, names = split_by_surface(table, info_current)
+    errors = grouped_errors(split, predictors, "_group", len(names)) if names else []
     schema = StructType([StructField("surface", StringType(), False), *SIZED_ERRORS_SCHEMA.fields])
     return spark.createDataFrame([(n, *[e[f.name] for f in SIZED_ERRORS_SCHEMA.fields]) for n, e in zip(names, errors)], schema)
 
 
+EXISTENCE_SCHEMA = "scope string, n_train long, separation string, dependent boolean, has_fit boolean"
+
+
+def fit_existence(spark: SparkSession, table: DataFrame, info_current: DataFrame,
+                  predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
+    """Whether the logistic model has a finite fit on all training rows and on those of each court surface, and if not, why."""
+    split, names = split_by_surface(table, info_current)
+    train = split.train.dropna(subset=[LABEL, *predictors]).select("_group", LABEL, *predictors)
+    # Every row counts for its surface and for the whole.
+    scoped = train.withColumn("_group", F.explode(F.array(F.lit(0), F.col("_group") + 1)))
+    found = separation.fit_existence(scoped, LABEL, predictors, "_group", len(names) + 1)
+    return spark.createDataFrame([(scope, e.n, e.separation, e.dependent, e.has_fit) for scope, e in zip(["all", *names], found)], EXISTENCE_SCHEMA)
+
+
 def split_in_order(df: DataFrame, day: str, key: str, fraction: float = TRAIN_FRACTION) -> Split:
     """The first ``floor(fraction * n)`` rows in order of ``day``, then ``key``, train; the later ones test.
 
