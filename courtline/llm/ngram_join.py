@@ -44,7 +44,7 @@ SLICE_BYTES = 1 << 20
 COUNTED_SHINGLES, COMMON = 4_000_000, 4
 #: The most common shingles that the order knows, 16 bytes each; all others count as rare.
 KNOWN_COMMON = 1 << 18
-#: Region keys that are searched for repeated ones at a time, about.
+#: Region keys that a task packs, or searches for repeated ones, at a time, about.
 KEYS_TOGETHER = 1_000_000
 #: A block has about so many documents, and about so many shingles, at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
@@ -181,7 +181,7 @@ def repeated_keys(lists: DataFrame) -> tuple[DataFrame, int]:
         for batch in batches:
             held.append(batch.column(0).flatten().to_numpy().view(np.uint64))
             size += len(held[-1])
-            if size > COUNTED_SHINGLES:
+            if size > KEYS_TOGETHER:
                 yield packed()
                 held, size = [], 0
         yield packed()
