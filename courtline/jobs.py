@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import quality
 from courtline.operators.sampling import sample_rows
-from courtline.plans import cleaning, exploration, games, lineage, modelling, players, statistics
+from courtline.plans import cleaning, exploration, games, history, lineage, modelling, players, statistics
 from courtline.plans import match_info as info
 from courtline.plans.match_table import match_features
 from courtline.plans.net import net_missing_side as _net_missing_side
@@ -99,6 +99,24 @@ def match_point_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.match_point_profile(points_table(spark, data_dir))
 
 
+def match_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each match entered or left the clean set as its points were loaded."""
+    return history.match_status_history(points_table(spark, data_dir))
+
+
+def score_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded scores that contradict the points played, per match, and what they do to its cleaning status.
+
+    The points with a wrong score are written beside the expected one, once per state of the point log.
+    """
+    inputs = [readers.stored_path(spark, readers.table_path(data_dir, "points"))]
+    replayed = snapshots.reuse_or_write(spark, output_for(spark, "points_replayed", data_dir), inputs,
+                                        lambda: games.replayed_points(points_table(spark, data_dir)))
+    snapshots.ensure_written(spark, output_for(spark, "points_wrong_score", data_dir), inputs,
+                             lambda folder: sinks.save_table(replayed.where(games.wrong_score()).drop("retired"), folder))
+    return games.score_replay_audit(replayed)
+
+
 # Match statistics ----------------------------------------------------------
 
 def _block(spark: SparkSession, data_dir: str, block) -> DataFrame:
@@ -417,6 +435,11 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_strength(match_winner(spark, data_dir), _info_current(spark, data_dir))
 
 
+def player_serve_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's serve and return with the strength of the opponents taken out."""
+    return players.player_serve_return(points_table(spark, data_dir), _info_current(spark, data_dir))
+
+
 def prematch_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final predictors of each match from both players' earlier matches."""
     return players.prematch_form(match_table_saved(spark, data_dir), _info_current(spark, data_dir))
@@ -476,6 +499,11 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.path_frame(spark, path, with_added=True)
 
 
+def forward_selection_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What greedy selection over the 26 per-side predictors loses against the best subset of each size."""
+    return modelling.selection_loss(spark, _split(spark, data_dir, "individual").train)
+
+
 def select_by_bic(spark: SparkSession, data_dir: str, path: str = "exhaustive") -> DataFrame:
     """Least-squares coefficients of the lowest-BIC model on a selection path."""
     which, candidates = (("difference", modelling.DIFFERENCE_PREDICTORS) if path == "exhaustive"
@@ -545,6 +573,11 @@ def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_fit(spark, data_dir).select(*modelling.FINAL_REPORT_COLUMNS)
 
 
+def export_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's verdict on each clean match of the CSV exports, which it was not fitted on."""
+    return modelling.new_match_predictions(_split(spark, data_dir).train, points_csv_ingest(spark, data_dir))
+
+
 def predictor_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """General dominance of the six final predictors, ranked."""
     return modelling.dominance_ranking(spark, _split(spark, data_dir).train)

@@ -91,6 +91,11 @@ class LogisticFit:
             return np.full(len(self.coefficients), np.nan)
         return np.sqrt(np.clip(np.diag(cov), 0.0, None))
 
+    @property
+    def unique(self) -> bool:
+        """Whether no other coefficients fit as well, as they do where predictors depend on each other."""
+        return _directions(self.information).shape[1] == len(self.coefficients)
+
     @property
     def aic(self) -> float:
         return self.deviance + 2.0 * len(self.coefficients)

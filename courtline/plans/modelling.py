@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
-from courtline.ml import discriminant, dominance, logistic, selection, separation, tree
+from courtline.ml import discriminant, dominance, logistic, selection, separation, subsets, tree
 from courtline.ml.moments import class_moments, moments
 from courtline.operators.sampling import exact_split
 from courtline.plans.match_info import UNKNOWN_SURFACE
 from courtline.plans.match_table import MATCH_TABLE_SQL
+from courtline.plans.statistics import final_blocks, match_statistics
 from courtline.session import materialize
 
 LABEL = "label"
@@ -178,6 +179,24 @@ def coefficient_frame(spark: SparkSession, step: selection.Step,
     return spark.createDataFrame([(t, step.k, float(v)) for t, v in coefs.items()], COEF_SCHEMA)
 
 
+LOSS_SCHEMA = "k int, r2_best double, r2_forward double, best_predictors array<string>"
+
+
+def selection_loss(spark: SparkSession, train: DataFrame, candidates: Sequence[str] = INDIVIDUAL_PREDICTORS) -> DataFrame:
+    """For each size, R² of the truly best subset of the candidates beside that of the greedy forward path."""
+    m = moments(train.dropna(subset=[LABEL, *candidates]), [*candidates, LABEL])
+    corr = subsets.correlations(m.scatter)
+    if corr[-1, -1] == 0:  # No rows, or all of one class.
+        return spark.createDataFrame([(k, None, None, list(candidates[:k])) for k in range(1, len(candidates) + 1)], LOSS_SCHEMA)
+    path = m.index(selection.forward_selection(m, LABEL, candidates)[-1].predictors)
+    rows, least = [], 0.0
+    for k, chosen in enumerate(subsets.best_of_each_size(corr, path), 1):
+        forward = subsets.r_squared(corr, path[:k])
+        least = max(least, forward, subsets.r_squared(corr, chosen))  # Rounding must not let R² fall.
+        rows.append((k, least, forward, [candidates[i] for i in chosen]))
+    return spark.createDataFrame(rows, LOSS_SCHEMA)
+
+
 # Classifiers ---------------------------------------------------------------------
 
 ERRORS_SCHEMA = StructType([
@@ -358,6 +377,20 @@ def logistic_predictions(split: Split, predictors: Sequence[str]) -> DataFrame:
     return model.transform(data.test).select("match_id", LABEL, "probability", "prediction")
 
 
+def new_match_predictions(train: DataFrame, points: DataFrame, predictors: Sequence[str] = FINAL_PREDICTORS) -> DataFrame:
+    """What the logistic model fitted on ``train`` says about the clean matches of another point log.
+
+    Their predictors come from ``points`` alone. Probability and prediction are
+    null where a predictor is, and everywhere if the model has no unique finite fit.
+    """
+    matches = with_label(match_statistics(points, final_blocks(), require_all=False)).select("match_id", LABEL, *predictors)
+    model = logistic.fit_groups(train.dropna(subset=[LABEL, *predictors]).withColumn("_group", F.lit(0)), LABEL, predictors, "_group", 1)[0]
+    if model is None or not model.unique:
+        return matches.select("match_id", LABEL, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in predictors])
+    return model.transform(matches).select("match_id", LABEL, *[F.when(complete, F.col(c)).alias(c) for c in ("probability", "prediction")])
+
+
 TREE_ERROR_SCHEMA = StructType([
     StructField("predictors", ArrayType(StringType(), False), False),
     StructField("n_train", LongType(), False),

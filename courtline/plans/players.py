@@ -1,4 +1,4 @@
-"""Players across matches: form before a match and strength from results.
+"""Players across matches: form before a match, strength from results, and serve and return ratings.
 
 Players are known by the names in the current match descriptions, trimmed and
 otherwise compared exactly.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.ranking import with_place
+from courtline.plans.cleaning import clean_condition, in_scope, last_point_flag_aggs
 from courtline.plans.match_info import MATCH_INFO_CURRENT_SQL
 from courtline.plans.match_table import MATCH_TABLE_SQL
 from courtline.plans.modelling import LABEL, with_label
@@ -104,6 +105,63 @@ def player_strength(winners: DataFrame, info_current: DataFrame) -> DataFrame:
     return ranked.select("player", "n_matches", (F.col("n_matches") - F.col("n_lost")).alias("n_wins"), "strength", F.col("rank").cast("int").alias("rank"))
 
 
+# Weight of the squared effects against the squared errors of single points.
+EFFECT_PENALTY = 100.0
+# Largest relative error of a returned share, with a margin to the promised 0.01%.
+SHARE_ERROR = 5e-5
+
+
+def served_points(points: DataFrame, info_current: DataFrame) -> DataFrame:
+    """Points served and won in clean matches for every pair of ``server`` and ``receiver``."""
+    sides = {f"{name}{i}": F.count_if((F.col("Svr") == i) & test) for i in (1, 2)
+             for name, test in (("n", F.lit(True)), ("won", F.col("PtWinner") == i))}
+    matches = (points.where(in_scope()).groupBy("match_id").agg(*last_point_flag_aggs(), *[f.alias(name) for name, f in sides.items()])
+               .where(clean_condition()).join(player_names(info_current).where("player1 != player2"), "match_id"))
+    served = [matches.select(F.col(f"player{i}").alias("server"), F.col(f"player{3 - i}").alias("receiver"),
+                             F.col(f"n{i}").alias("n"), F.col(f"won{i}").alias("won")) for i in (1, 2)]
+    return served[0].unionByName(served[1]).where("n > 0").groupBy("server", "receiver").agg(F.sum("n").alias("n"), F.sum("won").alias("won"))
+
+
+def player_serve_return(points: DataFrame, info_current: DataFrame) -> DataFrame:
+    """The share of points each player should win on serve and on return against an average opponent.
+
+    The share a server wins is modelled as the mean plus the server's effect
+    minus the receiver's; squared effects are penalised. The best effects solve linear equations with
+    one row per player and role, which conjugate gradients solve with one join over pairs of players a step.
+    In each equation the player's own coefficient exceeds the others together by
+    the penalty, so no effect is further off than the largest residual divided by it.
+    """
+    pairs = materialize(served_points(points, info_current))
+    total = pairs.agg(F.sum("n").alias("n"), F.sum("won").alias("won")).first()
+    mean = total["won"] / total["n"] if total["n"] else 0.0
+    surplus = F.col("won") - mean * F.col("n")
+    links = materialize(pairs.select(F.col("server").alias("player"), F.lit(True).alias("serves"), F.col("receiver").alias("other"), "n", surplus.alias("surplus"))
+                        .unionByName(pairs.select(F.col("receiver").alias("player"), F.lit(False).alias("serves"), F.col("server").alias("other"), "n",
+                                                  (-surplus).alias("surplus"))))
+    start = links.groupBy("player", "serves").agg(F.sum("n").alias("n"), F.sum("surplus").alias("residual"))
+    state = start.select("player", "serves", "n", (F.col("n") + EFFECT_PENALTY).alias("own"), F.lit(0.0).alias("effect"), "residual") \
+        .withColumn("step", F.col("residual") / F.col("own"))
+    share = F.when(F.col("serves"), mean + F.col("effect")).otherwise(1 - mean + F.col("effect"))
+    while total["n"]:
+        state = materialize(state)
+        others = state.select(F.col("player").alias("other"), (~F.col("serves")).alias("serves"), F.col("step").alias("theirs"))
+        taken = links.join(others, ["other", "serves"]).groupBy("player", "serves").agg(F.sum(F.col("n") * F.col("theirs")).alias("taken"))
+        state = materialize(state.join(taken, ["player", "serves"]).withColumn("change", F.col("own") * F.col("step") - F.col("taken")).drop("taken"))
+        sums = {"rr": "residual * residual / own", "rc": "residual * change / own", "cc": "change * change / own", "sc": "step * change"}
+        row = state.agg(*[F.sum(F.expr(e)).alias(name) for name, e in sums.items()], F.max(F.abs("residual")).alias("off"), F.min(F.abs(share)).alias("least")).first()
+        if row["off"] / EFFECT_PENALTY <= max(SHARE_ERROR * row["least"], 1e-12):
+            break
+        length = row["rr"] / row["sc"]
+        kept = max(row["rr"] - 2 * length * row["rc"] + length ** 2 * row["cc"], 0.0) / row["rr"]
+        state = state.withColumns({"effect": F.col("effect") + length * F.col("step"), "residual": F.col("residual") - length * F.col("change")}) \
+            .withColumn("step", F.col("residual") / F.col("own") + kept * F.col("step")).drop("change")
+    serving = F.col("serves")
+    found = state.groupBy("player").agg(*[F.coalesce(F.max(F.when(role, F.col(c))), F.lit(none)).alias(name) for name, role, c, none in (
+        ("n_served", serving, "n", 0), ("n_returned", ~serving, "n", 0), ("serve", serving, "effect", 0.0), ("return", ~serving, "effect", 0.0))])
+    return found.select("player", F.col("n_served").cast("long").alias("n_served"), F.col("n_returned").cast("long").alias("n_returned"),
+                        (100 * (mean + F.col("serve"))).alias("serve_pct"), (100 * (1 - mean + F.col("return"))).alias("return_pct"))
+
+
 # The form of each match as a DuckDB statement over the views ``points``, ``net_stats`` and ``match_info``.
 PREMATCH_FORM_SQL = f"""
 WITH mt AS ({MATCH_TABLE_SQL}), info AS ({MATCH_INFO_CURRENT_SQL}),

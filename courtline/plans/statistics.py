@@ -236,6 +236,12 @@ def point_blocks(mode: str = "original") -> list[Block]:
             match_winner_block()]
 
 
+def final_blocks() -> list[Block]:
+    """The blocks that hold the predictors of the final model, and the winner."""
+    return [first_serve_in_block(), second_serve_won_block(), winners_errors_block(), forced_points_block(),
+            unreturnable_serves_block(), match_winner_block()]
+
+
 def derived_layers(derived: Sequence[tuple[str, Column]]) -> list[dict[str, Column]]:
     """Group derived columns into layers that can each be added in one step.
 
