@@ -3,8 +3,8 @@
 Documents are tokenized, ended by a separator and, only if longer than a
 sequence, cut. The plan is made from the histogram of lengths alone: all
 patterns of up to three lengths that fill a sequence are enumerated, a
-non-negative least-squares fit says how often to repeat each (Krell et al.,
-2021), the counts are rounded down, and what is left is packed by best fit.
+non-negative least-squares fit says how often to repeat the most useful ones
+(Krell et al., 2021), the counts are rounded down, and what is left is packed by best fit.
 So the plan costs the same for any number of documents. Then every document
 finds its place by its rank among those of its length.
 """
@@ -25,18 +25,18 @@ from courtline.llm.wordpieces import encoder, tokenizer_path
 
 SEQUENCE = 2048
 SEPARATOR = 0
-#: The plan counts lengths in units of so many tokens, rounded up: 256 units fill a sequence.
-UNIT = 8
+#: Patterns that the fit may use, which bounds its time; best fit places what they leave.
+FITTED_PATTERNS = 100
 
 
 def tokenized_pieces(docs: DataFrame, path: str, length: int = SEQUENCE) -> DataFrame:
     """Columns ``doc_id, piece, start, length, ids_crc32`` and the piece's number ``nth`` among those
-    of its size (``units``) in one ``task``."""
-    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, units int, task int, nth long")
+    of its length in one ``task``."""
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task = encoder(path), TaskContext.get().partitionId()
-        seen = np.zeros(length // UNIT + 2, np.int64)
+        seen = np.zeros(length + 1, np.int64)
         end = np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             rows = []
@@ -44,13 +44,13 @@ def tokenized_pieces(docs: DataFrame, path: str, length: int = SEQUENCE) -> Data
                 ids = words.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
-                    units = -(-len(part) // (4 * UNIT))
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part), units, task, seen[units]))
-                    seen[units] += 1
-            columns = list(zip(*rows)) or [()] * 8
-            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int32(), pa.int64()]
+                    size = len(part) // 4
+                    rows.append((doc_id, piece, at // 4, size, crc32(part), task, seen[size]))
+                    seen[size] += 1
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32", "units", "task", "nth"])
+                                             names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
     return docs.mapInArrow(cut, schema)
 
@@ -63,28 +63,34 @@ def full_patterns(size: int) -> np.ndarray:
     return np.stack([a[fits], b[fits], c[fits]], axis=1)
 
 
-def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The x >= 0 that minimises ``|a x - b|`` (active-set method of Lawson and Hanson)."""
-    x, used = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    tolerance = 1e-9 * max(np.abs(a.T @ b).max(initial=0), 1)
-    for _ in range(3 * a.shape[1]):
-        gain = np.where(used, -np.inf, a.T @ (b - a @ x))
+def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> dict[int, float]:
+    """How often to repeat which patterns so that they use each size about as often as it counts.
+
+    Non-negative least squares by active sets (Lawson and Hanson), with errors
+    multiplied by each size's ``weight``. Patterns join the fit by how much they
+    improve it, ``FITTED_PATTERNS`` at most.
+    """
+    target, used = counts * weight, np.zeros(0, np.int64)
+    x, own = np.zeros(0), np.zeros((len(counts), 0))
+    tolerance = 1e-9 * max(np.abs(target).max(initial=0), 1)
+    for _ in range(FITTED_PATTERNS):
+        gain = ((target - own @ x) * weight)[patterns].sum(axis=1)
+        gain[used] = -np.inf
         if gain.max(initial=-np.inf) <= tolerance:
             break
-        used[gain.argmax()] = True
+        used, x = np.append(used, gain.argmax()), np.append(x, 0.0)
+        column = np.bincount(patterns[used[-1]], minlength=len(counts)) * weight
+        own = np.column_stack([own, column])
         while True:
-            best = np.zeros_like(x)
-            own = a[:, used]
-            best[used] = np.linalg.solve(own.T @ own + 1e-9 * np.eye(own.shape[1]), own.T @ b)
-            low = used & (best <= 0)
+            best = np.linalg.solve(own.T @ own + 1e-9 * np.eye(len(used)), own.T @ target)
+            low = best <= 0
             if not low.any():
                 break
-            step = (x[low] / np.maximum(x[low] - best[low], 1e-300)).min()
-            x += step * (best - x)
-            used &= x > 1e-12 * max(x.max(), 1)
-            x[~used] = 0
+            x = x + (x[low] / np.maximum(x[low] - best[low], 1e-300)).min() * (best - x)
+            stays = x > 1e-12 * max(x.max(), 1)
+            used, x, own = used[stays], x[stays], own[:, stays]
         x = best
-    return x
+    return dict(zip(used.tolist(), x.tolist()))
 
 
 def pack_sizes(counts: np.ndarray) -> list[tuple[list[int], int]]:
@@ -96,20 +102,15 @@ def pack_sizes(counts: np.ndarray) -> list[tuple[list[int], int]]:
         left[size] = 0
     patterns = full_patterns(size)
     patterns = patterns[((left[patterns] > 0) | (patterns == 0)).all(axis=1)]
-    uses = np.zeros((size + 1, len(patterns)))
-    for place in range(3):
-        np.add.at(uses, (patterns[:, place], np.arange(len(patterns))), 1)
-    if len(patterns):
-        # Errors count by size: small pieces left over find room more easily than large ones.
-        weight = np.arange(1, size + 1) / size
-        repeats = non_negative_least_squares(uses[1:] * weight[:, None], left[1:] * weight)
-        for k in np.argsort(-repeats, kind="stable"):
-            sizes = [int(s) for s in patterns[k] if s]
-            need = {s: sizes.count(s) for s in sizes}
-            if n := int(min([repeats[k] + 1e-6, *(left[s] // m for s, m in need.items())])):
-                plan.append((sizes, n))
-                for s, m in need.items():
-                    left[s] -= m * n
+    # Errors count by size: small pieces left over find room more easily than large ones.
+    repeats = fitted_repeats(patterns, left, np.arange(size + 1) / size)
+    for k, repeat in sorted(repeats.items(), key=lambda item: (-item[1], item[0])):
+        sizes = [int(s) for s in patterns[k] if s]
+        need = {s: sizes.count(s) for s in sizes}
+        if n := int(min([repeat + 1e-6, *(left[s] // m for s, m in need.items())])):
+            plan.append((sizes, n))
+            for s, m in need.items():
+                left[s] -= m * n
     # Best fit for the rest, largest first, all sequences of one pattern at a time.
     rooms: dict[int, list[tuple[list[int], int]]] = {}
     for s in range(size, 0, -1):
@@ -148,25 +149,25 @@ def pack(docs: DataFrame, path: str, length: int = SEQUENCE) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     An empty text is a separator alone. Rows that repeat an id are packed
-    each. ``length`` must be a multiple of ``UNIT``.
+    each. A null text must have been made an empty one (see ``tables.texts``).
     """
     pieces = written(tokenized_pieces(docs, path, length))
-    counts = np.zeros(length // UNIT + 1, np.int64)
-    for row in pieces.groupBy("units").count().collect():
-        counts[row["units"]] = row["count"]
+    counts = np.zeros(length + 1, np.int64)
+    for row in pieces.groupBy("length").count().collect():
+        counts[row["length"]] = row["count"]
     table = docs.sparkSession.sparkContext.broadcast(places(pack_sizes(counts)))
-    before = Window.partitionBy("units").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = pieces.groupBy("units", "task").count()
-    first = tasks.select("units", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    ranked = pieces.join(first, ["units", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "units", (F.col("first") + F.col("nth")).alias("rank"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = pieces.groupBy("length", "task").count()
+    first = tasks.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    ranked = pieces.join(first, ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, start, sequence, slot = table.value.T
         keys = (size << 48) + start
         for batch in batches:
-            units, rank = batch.column(5).to_numpy().astype(np.int64), batch.column(6).to_numpy()
-            at = np.searchsorted(keys, (units << 48) + rank, "right") - 1
+            own, rank = batch.column(3).to_numpy(), batch.column(5).to_numpy()
+            at = np.searchsorted(keys, (own << 48) + rank, "right") - 1
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence[at] + rank - start[at]), pa.array(slot[at])],
                                              names=[*batch.schema.names[:5], "sequence_id", "slot"])
 

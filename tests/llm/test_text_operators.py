@@ -9,6 +9,7 @@ import hashlib
 import io
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -184,7 +185,7 @@ def test_words_encode_as_in_whole_texts(odd_rows, tokenizer):
         assert np.frombuffer(words.encode(text or ""), "<u4").tolist() == ids
 
 
-def test_packing(odd, empty):
+def test_packing(odd, odd_rows, empty, tokenizer):
     rows = packing.pack(odd.select("doc_id", "text").na.fill(""), wordpieces.tokenizer_path()).collect()
     sequences = {}
     for r in rows:
@@ -192,6 +193,11 @@ def test_packing(odd, empty):
     for parts in sequences.values():
         ends = np.cumsum([n for _, n in sorted(parts)])
         assert ends[-1] <= 2048 and [at for at, _ in sorted(parts)] == [0, *ends[:-1]]
+    want = []
+    for i, text, *_ in odd_rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        want += [(i or -1, at // 2048, at, len(ids[at:at + 2048]), zlib.crc32(ids[at:at + 2048].tobytes())) for at in range(0, len(ids), 2048)]
+    assert sorted((r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == sorted(want)
     assert len({(r.doc_id, r.piece) for r in rows if r.doc_id == 9}) == sum(r.doc_id == 9 for r in rows) > 1
     assert packing.pack(empty.select("doc_id", "text"), wordpieces.tokenizer_path()).count() == 0
 
@@ -211,6 +217,14 @@ def test_every_size_gets_a_place(seed):
     assert sum(n for _, n in plan) <= 1.02 * least + 3
 
 
+def test_short_pieces_fill_sequences():
+    counts = np.zeros(2049, int)
+    counts[1] = 4000
+    assert sum(n for _, n in packing.pack_sizes(counts)) == 2
+    counts[[1020, 1028]] = 50  # They only fit each other exactly.
+    assert sum(n for _, n in packing.pack_sizes(counts)) == 52
+
+
 def test_token_files_give_any_range():
     ids = np.random.default_rng(0).choice([1, 255, 256, 65_535, 65_536, 2**31], 5000).astype(np.uint32)
     ends = np.array([0, 10, 2000, 2000, 5000])
