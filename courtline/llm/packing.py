@@ -51,6 +51,7 @@ def tokenized_pieces(docs: DataFrame, path: str, length: int = SEQUENCE) -> Data
             kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+        words.forget()
 
     return docs.mapInArrow(cut, schema)
 

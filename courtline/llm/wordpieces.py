@@ -28,7 +28,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes]
+        self.forget()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -38,9 +39,13 @@ class WordEncoder:
             self._learn({word for word, ids in zip(words, found) if ids is None})
             found = list(map(self.known.__getitem__, words))
             if len(self.known) > KNOWN_WORDS:
-                self.known = {"": b""}
+                self.forget()
         return b"".join(found)
 
+    def forget(self) -> None:
+        """Free the memory of the words learned; a worker may go on to other work."""
+        self.known = {"": b""}
+
     def _learn(self, words: set[str]) -> None:
         rest = []
         for word in words:
