@@ -24,6 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for col in out.columns:
+        if pd.api.types.infer_dtype(out[col], skipna=True) == "date":
+            out[col] = pd.to_datetime(out[col])
         if isinstance(out[col].dtype, pd.DatetimeTZDtype):
             out[col] = out[col].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[col]):

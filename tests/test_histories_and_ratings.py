@@ -20,11 +20,7 @@ from tests.test_players_and_games import described, duck
     ("score_replay_audit", games.SCORE_REPLAY_AUDIT_SQL, ["match_id"])])
 def test_jobs_equal_their_sql(spark, odd_dir, sf001, name, sql, key):
     for folder in (odd_dir, sf001):
-        found = getattr(jobs, name)(spark, folder)
-        if "valid_from" in found.columns:
-            found, sql = found.withColumn("valid_from", F.col("valid_from").cast("string")), \
-                sql.replace("day AS valid_from", "CAST(day AS VARCHAR) AS valid_from")
-        assert_matches_sql(found, sql, folder, key)
+        assert_matches_sql(getattr(jobs, name)(spark, folder), sql, folder, key)
 
 
 def test_history_follows_the_days_of_loading(spark):
