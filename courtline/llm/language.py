@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.tables import in_fold, read_documents, texts
+from courtline.llm.tables import in_fold, keep_matching, read_documents, texts, written
 from courtline.llm.textarrays import pieces, text_bytes
 
-#: The training text: so many labelled documents a language, and so many characters of each.
+#: The training text: so many different labelled texts a language, and so many characters from somewhere in each.
 SAMPLE_DOCUMENTS = 40
 SAMPLE_CHARACTERS = 1_000
 UNDETERMINED = "und"
@@ -74,30 +75,41 @@ class LanguageModel:
 
     ``tables[l][state + c]`` is twice the next state, plus one if a new
     phrase begins with ``c``; states are numbered by their place in the table.
+    Most entries begin a phrase, so the model holds a language's number of
+    states, its steps that begin a phrase, and place and value of all others.
     """
 
     languages: list[str]
     classes: np.ndarray
-    tables: list[np.ndarray]
+    automata: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]
     cost: np.ndarray
 
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        """The tables in full. They take many times the room, so each worker fills in its own."""
+        tables = []
+        for states, begin, places, values in self.automata:
+            table = np.tile(begin, states)
+            table[places] = values
+            tables.append(table)
+        return tables
+
     @classmethod
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
         """Learn from one lower-case text a language."""
         data = {k: np.frombuffer(v.encode(), np.uint8) for k, v in sorted(samples.items())}
         letters = [b for b in np.unique(np.concatenate([*data.values(), np.zeros(0, np.uint8)])) if b >= 128 or chr(b).isalpha()]
-        width, tables = len(letters) + 2, []  # Class 0 is for all but letters, the last for letters not learned.
+        width, automata = len(letters) + 2, []  # Class 0 is for all but letters, the last for letters not learned.
         classes = np.array([width - 1 if b >= 128 or chr(b).isalpha() else 0 for b in range(256)], np.int32)
         classes[letters] = np.arange(1, len(letters) + 1)
         for text in data.values():
             steps = suffix_automaton(classes[text].tolist())
-            table = np.zeros((len(steps), width), np.int32)
-            table[:] = [2 * width * steps[0].get(c, 0) + 1 for c in range(width)]
-            for state, known in enumerate(steps):
-                table[state, list(known)] = [2 * width * x for x in known.values()]
-            tables.append(table.ravel())
+            begin = np.array([2 * width * steps[0].get(c, 0) + 1 for c in range(width)], np.int32)
+            places = np.array([state * width + c for state, known in enumerate(steps) for c in known], np.int32)
+            values = np.array([2 * width * x for known in steps for x in known.values()], np.int32)
+            automata.append((len(steps), begin, places, values))
         cost = np.log([max(len(x), 2) for x in data.values()])
-        return cls(list(data), classes, tables, cost)
+        return cls(list(data), classes, automata, cost)
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases of each text (rows) in each language (columns)."""
@@ -130,14 +142,22 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel:
-    """Learn from up to ``SAMPLE_DOCUMENTS`` rows of each non-null language, drawn by hash of their text."""
-    order = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = (docs.select(docs[lang].alias("lang"), letters_only(F.substring(docs[text], 1, SAMPLE_CHARACTERS)).alias("text"),
-                        F.xxhash64(docs[text]).alias("draw"))
-            .where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCUMENTS))
+    """Learn from up to ``SAMPLE_DOCUMENTS`` different texts of each non-null language, drawn by their hash.
+
+    Of a longer text the characters come from a place that its hash chooses.
+    Copies count once, and texts without letters don't count.
+    """
+    rows = docs.select(docs[lang].alias("lang"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("draw"))
+    # The least hash of each of several parts: different texts, found without sorting or sending any.
+    parts = (rows.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+             .groupBy("lang", F.pmod("draw", F.lit(8 * SAMPLE_DOCUMENTS)).alias("part")).agg(F.min("draw").alias("draw")))
+    drawn = (parts.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+             .where(F.col("nth") <= SAMPLE_DOCUMENTS).select("lang", "draw"))
+    chosen = keep_matching(rows, written(drawn), ["lang", "draw"]).withColumn("text", letters_only(F.col("text")))
+    place = F.pmod("draw", F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    chosen = chosen.select("lang", "draw", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in rows.select("lang", "text").orderBy("lang", "nth").collect():
+    for row in chosen.distinct().orderBy("lang", "draw").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return LanguageModel.fit({k: "\n".join(v) for k, v in samples.items()})
 

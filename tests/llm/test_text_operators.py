@@ -87,6 +87,16 @@ def test_boilerplate_lines(spark, odd, empty):
     assert line_dedup.remove_boilerplate(empty, min_sites=5).count() == 0
 
 
+def test_copied_documents_and_short_lines_are_no_boilerplate(spark):
+    rows = [(f"A notice on every site.\nAnd so.\nOwn line {k}.", f"site{k}") for k in range(40)]
+    rows += [("One document that was copied.\nIts second line.", f"site{k}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "text string, source string")
+    assert line_dedup.site_threshold(docs) == 5
+    found = line_dedup.remove_boilerplate(docs, 5, min_words=3).groupBy("text").count().collect()
+    assert {r["text"]: r["count"] for r in found} == {
+        "One document that was copied.\nIts second line.": 40, **{f"And so.\nOwn line {k}.": 1 for k in range(40)}}
+
+
 def test_fingerprints(spark, odd):
     old = "First part, same.\nSecond line. With two, or three clauses.\n\nNew section."
     docs = spark.createDataFrame([(old, old.replace("two", "2")), (old, old), (None, ""), ("a\nb", "a b")], "old string, new string")
@@ -135,6 +145,17 @@ def test_language(spark, odd, empty):
     assert language.identify(empty, model).count() == 0
 
 
+def test_languages_are_learned_from_whole_texts_and_not_from_copies(spark):
+    # Each text opens with more digits than are learned of it, and most rows are copies of one text.
+    garden = "der hund und die katze im garten hinter dem haus "
+    rows = [("de", "0123456789 " * 200 + garden * k) for k in range(1, 60)] + [("en", "a copied text")] * 300 + [("en", prose(k, 60)) for k in range(20)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    model = language.fit_languages(docs)
+    assert model.languages == ["de", "en"]
+    asked = spark.createDataFrame([("de", "die katze und der hund"), ("en", prose(99, 30))], "lang string, text string")
+    assert language.identify(asked, model).where("lang != lang_pred").isEmpty()
+
+
 def test_only_known_languages_stay(spark):
     # All texts are made up for the test.
     foreign = ["Старый рыбак смотрел, как туман поднимается над водой.", "Ο γέρος ψαράς κοίταζε την ομίχλη πάνω από το νερό.",
