@@ -32,7 +32,9 @@ def _lines(docs: DataFrame, site: str, text: str, min_words: int) -> DataFrame:
                         F.xxhash64(docs[text]).alias("text_a"), F.xxhash64(F.lit(1), docs[text]).alias("text_b"),
                         F.posexplode(F.split(docs[text], "\n")).alias("place", "line"))
     line = F.lower(F.trim(F.regexp_replace("line", r"[\x09\x0B-\x0D]", " ")))
-    return (lines.withColumn("line", line).where("line != ''").where(F.size(F.split("line", " +")) >= min_words)
+    # One test of the raw line, since Spark would normalise a line again for each test of the result.
+    enough = F.col("line").rlike(rf"^\s*+\S++(?:\s++\S++){{{min_words - 1}}}")
+    return (lines.where(enough).withColumn("line", line)
             .select("site", "text_a", "text_b", "place", F.xxhash64("line").alias("line_a"),
                     F.xxhash64(F.lit(1), "line").alias("line_b")))
 
