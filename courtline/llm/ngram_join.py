@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.tables import keep_matching, read_documents, texts, written, written_for_now
+from courtline.llm.tables import BROADCAST_ROWS, keep_matching, read_documents, texts, written, written_for_now
 from courtline.llm.textarrays import WordHasher, mix, pieces, shingle_sets, text_bytes
 
 SLICE_BYTES = 1 << 20
@@ -200,6 +200,18 @@ def pivot_regions(members: DataFrame) -> DataFrame:
     return members.join(pivots.select("region", "pivot"), "region").where("node != pivot").select("pivot", "node").distinct()
 
 
+def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``pivot, node``, a written table, with the ``text`` of the node.
+
+    Up to ``BROADCAST_ROWS`` pairs go to the texts, which are then shuffled
+    only once, to their pivots; beyond that Spark shuffles them here too.
+    """
+    nodes = docs.select(F.col("doc_id").alias("node"), "text")
+    if pairs.count() <= BROADCAST_ROWS:
+        return nodes.join(F.broadcast(pairs), "node")
+    return keep_matching(nodes, written(pairs.select("node").distinct()), ["node"]).join(pairs, "node")
+
+
 def compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """Pairs ``pivot, node`` with ``n``, the size of the document's set, ``shared`` and ``joint``, the sizes of the
     intersection and the union, and ``differing``, the shingles that only one of the two has.
@@ -224,8 +236,7 @@ def compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 at += len(sets)
 
     pivots = keep_matching(docs, written(pairs.select(F.col("pivot").alias("doc_id")).distinct()), ["doc_id"])
-    nodes = keep_matching(docs, written(pairs.select(F.col("node").alias("doc_id")).distinct()), ["doc_id"])
-    both = (pairs.join(nodes.select(F.col("doc_id").alias("node"), "text"), "node")
+    both = (with_texts(pairs, docs)
             .join(pivots.select(F.col("doc_id").alias("pivot"), F.col("text").alias("of_pivot")), "pivot"))
     return both.select("pivot", "node", "text", "of_pivot").mapInArrow(
         compare, "pivot long, node long, n long, shared long, joint long, differing array<long>")

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from courtline.llm import (byte_pairs, components, exact_dedup, fingerprints, language, line_dedup, ngram_join,
                            packing, quality, token_files, toxicity, wordpieces)
+from courtline.llm.tables import written
 
 SCHEMA = "doc_id long, text string, source string, score double, region string, size long"
 WORDS = "the river bends past old mills and quiet farms where people trade wool bread salt tin glass rope".split()
@@ -294,6 +295,21 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 50: 50, 51: 50}
 
 
+def test_texts_stay_in_place_for_few_pairs(spark, monkeypatch):
+    docs = written(spark.createDataFrame([(k, f"text {k}") for k in range(9)], "doc_id long, text string"))
+    pairs = written(spark.createDataFrame([(0, 3), (0, 5), (1, 5), (2, 99)], "pivot long, node long"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = ngram_join.with_texts(pairs, docs)
+        assert "hashpartitioning" not in few._jdf.queryExecution().toString()
+        monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", 0)
+        many = ngram_join.with_texts(pairs, docs)
+        for found in (few, many):
+            assert sorted(found.select("pivot", "node", "text").collect()) == [(0, 3, "text 3"), (0, 5, "text 5"), (1, 5, "text 5")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("words,similarity", [(3, 90), (5, 80)])
 def test_similar_documents_equal_brute_force(spark, empty, monkeypatch, words, similarity):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 3)  # So that regions of a few documents take several blocks.
