@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,12 @@ def match_status_history(points: DataFrame) -> DataFrame:
     put in order, so a very long match is sorted as at most one row a day.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / SECONDS_A_DAY).cast("int"))
-    last = F.struct("point_seq", retired_flag().alias("retired"), finished_flag().alias("finished"))
-    days = points.groupBy("match_id", day.alias("valid_from")).agg(F.max(last).alias("last"), F.count(F.lit(1)).alias("n"))
+    place = F.coalesce("point_seq", F.lit(-2**63))
+    kinds = {f"last_{k}": (F.lit(retired), F.lit(finished)) for k, (retired, finished) in enumerate(product((False, True), repeat=2))}
+    latest = [F.max(F.when((retired_flag() == retired) & (finished_flag() == finished), place)).alias(name) for name, (retired, finished) in kinds.items()]
+    last = F.greatest(*[F.struct(F.col(name).alias("point_seq"), retired.alias("retired"), finished.alias("finished"))
+                        for name, (retired, finished) in kinds.items()])
+    days = points.groupBy("match_id", day.alias("valid_from")).agg(*latest, F.count(F.lit(1)).alias("n")).withColumn("last", last)
     in_order = Window.partitionBy("match_id").orderBy("valid_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = days.select("match_id", "valid_from", F.max("last").over(so_far).alias("last"), F.sum("n").over(so_far).alias("n_points"))

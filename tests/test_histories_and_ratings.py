@@ -40,6 +40,11 @@ def test_history_follows_the_days_of_loading(spark):
     assert found == {("A", 1): ("kept", 1), ("A", 2): ("unfinished", 2), ("A", 4): ("kept", 3), ("A", 7): ("retired", 7), ("B", 1): ("out_of_years", 1)}
 
 
+def test_history_does_not_sort_all_points(spark, sf001):
+    plan = jobs.match_status_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_rules_of_a_game():
     usual, no_ad = games.scores_after(False), games.scores_after(True)
     assert len(usual) == 36 and len(no_ad) == 32
