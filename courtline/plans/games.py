@@ -23,13 +23,15 @@ def with_previous(points: DataFrame, columns: list[str], name: str, stretch: int
 
     A match may hold a large share of all points, so its points are sorted in
     stretches of ``stretch`` numbers; the last point of each stretch is carried
-    over to the next. ``points`` is read twice and should be a written table.
+    over to the next. The few rows carried over are joined by a hash table, so
+    points are sorted once and not for the join too. ``points`` is read twice
+    and should be a written table.
     """
     rows = points.withColumns({"_stretch": F.floor(F.col("point_seq") / stretch), "_own": F.struct(*columns)})
     ends = rows.groupBy("match_id", "_stretch").agg(F.max_by("_own", "point_seq").alias("_end"))
     carried = ends.select("match_id", "_stretch", F.lag("_end").over(Window.partitionBy("match_id").orderBy("_stretch")).alias("_carried"))
     order = Window.partitionBy("match_id", "_stretch").orderBy("point_seq")
-    return (rows.join(carried, ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.lag("_own").over(order), F.col("_carried")))
+    return (rows.join(carried.hint("shuffle_hash"), ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.lag("_own").over(order), F.col("_carried")))
             .drop("_stretch", "_own", "_carried"))
 
 

@@ -40,11 +40,24 @@ def test_history_follows_the_days_of_loading(spark):
     assert found == {("A", 1): ("kept", 1), ("A", 2): ("unfinished", 2), ("A", 4): ("kept", 3), ("A", 7): ("retired", 7), ("B", 1): ("out_of_years", 1)}
 
 
-def test_history_does_not_sort_all_points(spark, sf001):
-    plan = jobs.match_status_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+def made_up_points(spark):
+    rows = spark.range(40).selectExpr("concat('2017-match-', id % 3) AS match_id", "id AS point_seq", "0 AS TB", "1 AS Svr", "1 AS PtWinner",
+                                      "'15-0' AS PtsAfter", "'' AS Notes", "timestamp_seconds(id * 9000) AS ingested_at")
+    return rows.localCheckpoint()
+
+
+def test_history_does_not_sort_all_points(spark):
+    plan = history.match_status_history(made_up_points(spark))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_points_are_not_sorted_to_join_what_stretches_carry(spark):
+    points = made_up_points(spark)
+    for found in (games.replayed_points(points, 4),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
 def test_rules_of_a_game():
     usual, no_ad = games.scores_after(False), games.scores_after(True)
     assert len(usual) == 36 and len(no_ad) == 32
