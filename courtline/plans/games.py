@@ -49,7 +49,7 @@ def with_runs(points: DataFrame, state: list[str], name: str, stretch: int = STR
     earlier = Window.partitionBy("match_id").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     open_ = last.select("match_id", "_stretch", F.max("_last").over(earlier).alias("_open"))
     so_far = Window.partitionBy("match_id", "_stretch").orderBy("point_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (marked.join(open_, ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.max("_start").over(so_far), F.col("_open")))
+    return (marked.join(open_.hint("shuffle_hash"), ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.max("_start").over(so_far), F.col("_open")))
             .drop("_stretch", "_start", "_open"))
 
 

@@ -53,7 +53,7 @@ def test_history_does_not_sort_all_points(spark):
 
 def test_points_are_not_sorted_to_join_what_stretches_carry(spark):
     points = made_up_points(spark)
-    for found in (games.replayed_points(points, 4),):
+    for found in (games.replayed_points(points, 4), games.with_runs(points, ["TB"], "game", 4)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
