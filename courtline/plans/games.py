@@ -16,6 +16,22 @@ POINT_SCORES = ("0", "15", "30", "40")
 GAME_SCORES = tuple(f"{a}-{b}" for a in POINT_SCORES for b in POINT_SCORES) + ("40-AD", "AD-40")
 # Point numbers that one stretch of a match covers.
 STRETCH = 4096
+# Points that one task sorts, about.
+POINTS_TOGETHER = 1 << 18
+
+
+def _stretches(points: DataFrame, columns: list[str], name: str, stretch: int) -> DataFrame:
+    """``with_previous``, with the ``_stretch`` of each point; the points of a stretch are together and in order."""
+    rows = points.withColumn("_stretch", F.floor(F.col("point_seq") / stretch))
+    # Columns are taken one by one, since numbers, unlike structs, can be aggregated without sorting.
+    ends = materialize(rows.groupBy("match_id", "_stretch").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max_by(c, "point_seq").alias(f"_end{k}") for k, c in enumerate(columns)]))
+    end = F.struct(*[F.col(f"_end{k}").alias(c) for k, c in enumerate(columns)])
+    carried = ends.select("match_id", "_stretch", F.lag(end).over(Window.partitionBy("match_id").orderBy("_stretch")).alias("_carried"))
+    parts = max(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), (ends.agg(F.sum("n")).first()[0] or 0) // POINTS_TOGETHER)
+    order = Window.partitionBy("match_id", "_stretch").orderBy("point_seq")
+    return (rows.repartition(parts, "match_id", "_stretch").join(carried.hint("shuffle_hash"), ["match_id", "_stretch"])
+            .withColumn(name, F.coalesce(F.lag(F.struct(*columns)).over(order), F.col("_carried"))).drop("_carried"))
 
 
 def with_previous(points: DataFrame, columns: list[str], name: str, stretch: int = STRETCH) -> DataFrame:
@@ -24,15 +40,11 @@ def with_previous(points: DataFrame, columns: list[str], name: str, stretch: int
     A match may hold a large share of all points, so its points are sorted in
     stretches of ``stretch`` numbers; the last point of each stretch is carried
     over to the next. The few rows carried over are joined by a hash table, so
-    points are sorted once and not for the join too. ``points`` is read twice
-    and should be a written table.
+    points are sorted once and not for the join too. The number of tasks grows
+    with the points, so that none sorts many more than ``POINTS_TOGETHER``.
+    ``points`` is read twice and should be a written table.
     """
-    rows = points.withColumns({"_stretch": F.floor(F.col("point_seq") / stretch), "_own": F.struct(*columns)})
-    ends = rows.groupBy("match_id", "_stretch").agg(F.max_by("_own", "point_seq").alias("_end"))
-    carried = ends.select("match_id", "_stretch", F.lag("_end").over(Window.partitionBy("match_id").orderBy("_stretch")).alias("_carried"))
-    order = Window.partitionBy("match_id", "_stretch").orderBy("point_seq")
-    return (rows.join(carried.hint("shuffle_hash"), ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.lag("_own").over(order), F.col("_carried")))
-            .drop("_stretch", "_own", "_carried"))
+    return _stretches(points, columns, name, stretch).drop("_stretch")
 
 
 def with_runs(points: DataFrame, state: list[str], name: str, stretch: int = STRETCH) -> DataFrame:
@@ -43,13 +55,13 @@ def with_runs(points: DataFrame, state: list[str], name: str, stretch: int = STR
     """
     before = F.col("_before")
     starts = before.isNull() | ~before.eqNullSafe(F.struct(*state))
-    marked = materialize(with_previous(points, state, "_before", stretch).withColumns(
-        {"_stretch": F.floor(F.col("point_seq") / stretch), "_start": F.when(starts, F.col("point_seq"))}).drop("_before"))
+    so_far = Window.partitionBy("match_id", "_stretch").orderBy("point_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = materialize(_stretches(points, state, "_before", stretch)
+                         .withColumn("_start", F.max(F.when(starts, F.col("point_seq"))).over(so_far)).drop("_before"))
     last = marked.groupBy("match_id", "_stretch").agg(F.max("_start").alias("_last"))
     earlier = Window.partitionBy("match_id").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     open_ = last.select("match_id", "_stretch", F.max("_last").over(earlier).alias("_open"))
-    so_far = Window.partitionBy("match_id", "_stretch").orderBy("point_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (marked.join(open_.hint("shuffle_hash"), ["match_id", "_stretch"]).withColumn(name, F.coalesce(F.max("_start").over(so_far), F.col("_open")))
+    return (marked.join(open_.hint("shuffle_hash"), ["match_id", "_stretch"]).withColumn(name, F.coalesce("_start", "_open"))
             .drop("_stretch", "_start", "_open"))
 
 
@@ -113,10 +125,12 @@ def hold_share_by_score(points: DataFrame) -> DataFrame:
     """
     columns = ["match_id", "point_seq", "TB", "Set1", "Set2", "Gm1", "Gm2", "Svr", "PtWinner", "PtsAfter"]
     clean = materialize(clean_points(points).select(*columns))
-    score = F.when(F.col("PtsAfter").isin(*GAME_SCORES), F.col("PtsAfter"))
+    # A bit for each score, since numbers can be aggregated without sorting.
+    bit = F.try_element_at(F.create_map(*[x for k, score in enumerate(GAME_SCORES) for x in (F.lit(score), F.lit(1 << k))]), F.col("PtsAfter"))
     games = (with_runs(clean, ["TB", "Set1", "Set2", "Gm1", "Gm2"], "game").where("TB = 0").groupBy("match_id", "game")
-             .agg(F.max_by(F.col("PtWinner") == F.col("Svr"), "point_seq").alias("held"), F.collect_set(score).alias("scores")))
-    return (games.select(F.col("match_id").contains(NO_AD_MARKER).alias("no_ad"), F.explode("scores").alias("score"), "held")
+             .agg(F.max_by(F.col("PtWinner") == F.col("Svr"), "point_seq").alias("held"), F.bit_or(bit).alias("bits")))
+    scores = F.array_compact(F.array(*[F.when(F.col("bits").bitwiseAND(1 << k) != 0, F.lit(score)) for k, score in enumerate(GAME_SCORES)]))
+    return (games.select(F.col("match_id").contains(NO_AD_MARKER).alias("no_ad"), F.explode(scores).alias("score"), "held")
             .groupBy("no_ad", "score").agg(F.count(F.lit(1)).alias("n_games"), F.count_if("held").alias("n_held"))
             .withColumn("hold_share", F.col("n_held") / F.col("n_games")))
 

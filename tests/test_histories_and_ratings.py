@@ -58,6 +58,18 @@ def test_points_are_not_sorted_to_join_what_stretches_carry(spark):
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
+def test_tasks_that_sort_points_grow_in_number(spark, monkeypatch):
+    points = spark.range(400).selectExpr("'20150101-M-A' AS match_id", "id AS point_seq", "int(id / 9) AS TB")
+    monkeypatch.setattr(games, "POINTS_TOGETHER", 10)
+    plan = games.with_previous(points, ["TB"], "before", 4)._jdf.queryExecution().executedPlan().toString()
+    assert ", 40), REPARTITION_BY_NUM" in plan
+
+
+def test_scores_of_games_are_collected_without_sorting(spark):
+    plan = games.hold_share_by_score(made_up_points(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_rules_of_a_game():
     usual, no_ad = games.scores_after(False), games.scores_after(True)
     assert len(usual) == 36 and len(no_ad) == 32
