@@ -279,12 +279,23 @@ def spanning_links(n: np.ndarray, sets: list[np.ndarray], similarity: int) -> li
     return links
 
 
-def block_links(rings: DataFrame, near: DataFrame, similarity: int) -> DataFrame:
-    """Links ``a, b`` within each region (``region, pivot, node, size``), found by joining its documents block by block."""
-    sizes = rings.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = rings.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+def in_rings(near: DataFrame, similarity: int) -> DataFrame:
+    """Compared documents in each of their two rings: ``region``, and whether the ring is their ``own``."""
+    ring = F.floor((1 - F.col("shared") / F.col("joint")) / ((100 - similarity) / 100 + 1e-9))
+    return near.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "region", F.xxhash64("pivot", F.when(F.col("own"), ring).otherwise(ring + 1)))
+
+
+def block_links(near: DataFrame, regions: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a, b`` within each of the ``regions`` (``region, blocks``, a written table), found by joining its documents block by block.
+
+    The regions go to the documents, as there are far fewer of them, so what tells documents apart is shuffled only once.
+    """
+    if regions.count() <= BROADCAST_ROWS:
+        regions = F.broadcast(regions)
+    dealt = in_rings(near, similarity).join(regions, "region").withColumn("mine", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "pivot", "node")
+    dealt = dealt.select("region", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "n", "differing")
 
     def join(block: pa.Table) -> pa.Table:
         nodes, lists = block["node"].to_numpy(), block["differing"].combine_chunks()
@@ -292,8 +303,7 @@ def block_links(rings: DataFrame, near: DataFrame, similarity: int) -> DataFrame
         pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (dealt.join(near.select("pivot", "node", "n", "differing"), ["pivot", "node"])
-            .groupBy("region", "i", "j").applyInArrow(join, "a long, b long"))
+    return dealt.groupBy("region", "i", "j").applyInArrow(join, "a long, b long")
 
 
 def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -303,15 +313,13 @@ def linked_documents(members: DataFrame, docs: DataFrame, words: int, similarity
     links = near.where(F.col("shared") * 100 >= F.col("joint") * similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     components = connected_components(links)
 
-    ring = F.floor((1 - F.col("shared") / F.col("joint")) / ((100 - similarity) / 100 + 1e-9))
-    rings = (near.select("pivot", "node", F.size("differing").alias("size"), ring.alias("own")).join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")).withColumn("ring", F.explode(F.array("own", F.col("own") + 1)))
-             .withColumn("region", F.xxhash64("pivot", "ring")))
-    rings = written(rings)
-    unsettled = (rings.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.expr("own = ring")).alias("needed"))
-                 .where("needed AND low < high").select("region"))
-    rest = written(rings.join(unsettled, "region", "left_semi").groupBy("region", "pivot", "node").agg(F.max("size").alias("size")))
-    more = written(block_links(rest, near, similarity))
+    component = F.coalesce("component", "node")
+    light = near.select("pivot", "node", "shared", "joint", F.size("differing").alias("size")).join(components, "node", "left")
+    found = in_rings(light, similarity).groupBy("region").agg(
+        F.min(component).alias("low"), F.max(component).alias("high"), F.max("own").alias("needed"),
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    unsettled = written(found.where("needed AND low < high").select("region", "blocks"))
+    more = written(block_links(near, unsettled, similarity))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 

@@ -310,6 +310,19 @@ def test_texts_stay_in_place_for_few_pairs(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_what_tells_documents_apart_is_shuffled_once(spark):
+    rows = [(0, 1, 10, 9, 11, [1, 11]), (0, 2, 10, 9, 11, [1, 11]), (0, 3, 10, 9, 11, [2, 12])]
+    near = written(spark.createDataFrame(rows, "pivot long, node long, n long, shared long, joint long, differing array<long>"))
+    regions = written(ngram_join.in_rings(near, 80).where("own").selectExpr("region", "1L AS blocks").distinct())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = ngram_join.block_links(near, regions, 80)
+        assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert [{r.a, r.b} for r in links.collect()] == [{1, 2}]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("words,similarity", [(3, 90), (5, 80)])
 def test_similar_documents_equal_brute_force(spark, empty, monkeypatch, words, similarity):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 3)  # So that regions of a few documents take several blocks.
