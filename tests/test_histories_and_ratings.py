@@ -66,7 +66,8 @@ def test_tasks_that_sort_points_grow_in_number(spark, monkeypatch):
 
 
 def test_scores_of_games_are_collected_without_sorting(spark):
-    plan = games.hold_share_by_score(made_up_points(spark))._jdf.queryExecution().executedPlan().toString()
+    points = made_up_points(spark).selectExpr("*", "0 AS Set1", "0 AS Set2", "0 AS Gm1", "0 AS Gm2")
+    plan = games.hold_share_by_score(points)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
